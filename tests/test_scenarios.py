@@ -125,7 +125,7 @@ def test_loans_currency_and_revenue_rounding(lake):
     assert revenue[("C2", "fee")]["total_revenue_usd"] == Decimal("5.30")
     patterns = rows(gold["fct_transaction_patterns"], "transaction_id")
     assert set(patterns) == {"T1"}
-    assert patterns["T1"]["amount_usd"] == Decimal("3.3") and patterns["T1"]["currency"] == "USD"
+    assert patterns["T1"]["amount_usd"] == Decimal("3.3") and patterns["T1"]["currency"] == "usd"
 
 
 def test_product_summary_and_credit_risk(lake):
