@@ -13,12 +13,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeledger.plans import analytics as AN
 from lakeledger.plans import checks as C
+from lakeledger.plans import models as M
 from lakeledger.plans import profiling as P
 from lakeledger.plans import records as REC
 from lakeledger.plans import reports as R
 from lakeledger.plans.pipeline import lakehouse, row_counts
 from lakeledger.schemas import STAGING_COLUMNS
+from lakeledger.sources import landing
+from lakeledger.streaming.landing import LandingStream
 
 
 def _silver(spark, source_dir):
@@ -323,3 +327,76 @@ def customer_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def profile_json_paths(spark: SparkSession, source_dir: str) -> DataFrame:
     return REC.json_paths(lakehouse(spark, source_dir).bronze())
+
+
+# -- estimates and models ----------------------------------------------------------------
+
+def approx_distinct_merchants(spark: SparkSession, source_dir: str) -> DataFrame:
+    return AN.approx_distinct_merchants(_gold(spark, source_dir)["fct_transaction_patterns"])
+
+
+def transaction_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return AN.transaction_amount_quantiles(_silver(spark, source_dir)["fct_transactions"])
+
+
+def approx_column_cardinality(spark: SparkSession, source_dir: str) -> DataFrame:
+    return AN.approx_column_cardinality(_staging(spark, source_dir))
+
+
+def shared_contact_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    return AN.shared_contact_groups(_silver(spark, source_dir)["dim_customer"])
+
+
+def loan_delinquency_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Train the delinquency model, save it with its held-out AUC, and score every loan."""
+    lh = lakehouse(spark, source_dir)
+    gold, silver = lh.gold(), lh.silver()
+    features = M.loan_features(gold["fct_loan_portfolio"], gold["fct_credit_risk"], silver["dim_customer"])
+    model, scored, auc = M.fit_loan_model(features)
+    model.write().overwrite().save(lh.warehouse.path("models", "loan_delinquency"))
+    lh.warehouse.write("models", "loan_delinquency_metrics", spark.createDataFrame(
+        [("held_out_roc_auc", auc)], "metric string, value double"))
+    return lh.warehouse.write("models", "loan_delinquency_scores", scored)
+
+
+def customer_behavior_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Segment customers by holdings, activity and digital engagement with k-means."""
+    lh = lakehouse(spark, source_dir)
+    features = M.behaviour_features(R.customer_360(lh.silver(), lh.gold()), lh.silver()["dim_digital_engagement"])
+    model, assigned = M.fit_clusters(features)
+    model.write().overwrite().save(lh.warehouse.path("models", "customer_clusters"))
+    return lh.warehouse.write("models", "customer_clusters", assigned)
+
+
+# -- streaming -----------------------------------------------------------------------------
+
+_STREAMS: dict[str, LandingStream] = {}
+
+
+def _landing_stream(spark: SparkSession, source_dir: str) -> LandingStream:
+    """The session's landing stream over the folder's landed_records files, run to the end of what has landed."""
+    lh = lakehouse(spark, source_dir)
+    key = lh.warehouse.root
+    if key not in _STREAMS:
+        folder = source_dir.rstrip("/")
+        _STREAMS[key] = LandingStream(
+            spark, f"{folder}/{landing.LANDED}[*].parquet".replace("[*]", "*"), lh.warehouse,
+            landing.label_map(spark, source_dir), landing.usd_rates(spark, source_dir), base_path=folder)
+    stream = _STREAMS[key]
+    stream.run()
+    return stream
+
+
+def landing_stream_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _landing_stream(spark, source_dir).bronze()
+
+
+def staging_merge_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    stream = _landing_stream(spark, source_dir)
+    for table in ("stg_accounts", "stg_loans", "stg_transactions"):
+        stream.staging(table)
+    return stream.staging("stg_customers")
+
+
+def stream_transaction_daily_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _landing_stream(spark, source_dir).daily_totals()

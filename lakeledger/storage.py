@@ -66,3 +66,21 @@ class Warehouse:
         jsc = self.spark.sparkContext._jsc
         p = jvm.org.apache.hadoop.fs.Path(self.path(layer, name) + "/_SUCCESS")
         return p.getFileSystem(jsc.hadoopConfiguration()).exists(p)
+
+
+def completed_versions(spark: SparkSession, folder: str, prefix: str = "v=") -> list[int]:
+    """Numbers of the ``<prefix><n>`` sub-folders of ``folder`` that hold a finished write."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(conf)
+    if not fs.exists(root):
+        return []
+    found = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix):
+            done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
+            if fs.exists(done):
+                found.append(int(name[len(prefix):]))
+    return sorted(found)
