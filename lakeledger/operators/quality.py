@@ -9,8 +9,9 @@ Every check yields rows of (table_name, check_name, column_name, failures).
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 REPORT_COLUMNS = ["table_name", "check_name", "column_name", "failures"]
@@ -18,45 +19,61 @@ REPORT_COLUMNS = ["table_name", "check_name", "column_name", "failures"]
 
 @dataclass(frozen=True)
 class RowCheck:
-    """A check that fails row by row: ``fails`` is true for an offending row."""
+    """A check that fails row by row: ``fails`` is a SQL predicate, true for an offending row.
+
+    Checks are SQL text so that a table's whole set of checks becomes one
+    aggregate and one ``stack`` built in a couple of calls, however many
+    checks there are.
+    """
 
     name: str
     column: str | None
-    fails: Column
+    fails: str
+
+
+def sql_literal(value) -> str:
+    if isinstance(value, bool):
+        return "true" if value else "false"
+    if isinstance(value, (int, float)):
+        return repr(value)
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def ident(column: str) -> str:
+    return "`" + column.replace("`", "``") + "`"
 
 
 def row_checks(table: str, df: DataFrame, checks: list[RowCheck]) -> DataFrame | None:
     """Count the offending rows of every check in one scan of ``df``."""
     if not checks:
         return None
-    counts = df.agg(*[F.count_if(F.coalesce(c.fails, F.lit(False))).alias(f"c{i}") for i, c in enumerate(checks)])
-    rows = [
-        F.struct(F.lit(c.name).alias("check_name"), F.lit(c.column).cast("string").alias("column_name"),
-                 F.col(f"c{i}").cast("long").alias("failures"))
-        for i, c in enumerate(checks)
-    ]
-    return counts.select(F.explode(F.array(*rows)).alias("r")).select(
-        F.lit(table).alias("table_name"), "r.check_name", "r.column_name", "r.failures")
+    counts = df.selectExpr(*[f"count_if(coalesce({c.fails}, false)) AS c{i}" for i, c in enumerate(checks)])
+    triples = ", ".join(
+        f"{sql_literal(c.name)}, {sql_literal(c.column) if c.column else 'CAST(NULL AS STRING)'}, CAST(c{i} AS BIGINT)"
+        for i, c in enumerate(checks))
+    return counts.selectExpr(
+        f"{sql_literal(table)} AS table_name",
+        f"stack({len(checks)}, {triples}) AS (check_name, column_name, failures)")
 
 
 def not_null(column: str) -> RowCheck:
-    return RowCheck("not_null", column, F.col(column).isNull())
+    return RowCheck("not_null", column, f"{ident(column)} IS NULL")
 
 
 def accepted_values(column: str, values: list) -> RowCheck:
     """NULL passes; any other value outside ``values`` fails."""
-    return RowCheck("accepted_values", column, F.col(column).isNotNull() & ~F.col(column).isin(values))
+    listed = ", ".join(sql_literal(v) for v in values) or "NULL"
+    return RowCheck("accepted_values", column, f"{ident(column)} IS NOT NULL AND NOT ({ident(column)} IN ({listed}))")
 
 
 def in_range(name: str, column: str, lo=None, hi=None) -> RowCheck:
     """Inclusive bounds; NULL passes."""
-    c = F.col(column)
-    fails = F.lit(False)
+    tests = []
     if lo is not None:
-        fails = fails | (c < F.lit(lo))
+        tests.append(f"{ident(column)} < {sql_literal(lo)}")
     if hi is not None:
-        fails = fails | (c > F.lit(hi))
-    return RowCheck(name, column, fails)
+        tests.append(f"{ident(column)} > {sql_literal(hi)}")
+    return RowCheck(name, column, " OR ".join(tests) or "false")
 
 
 def unique(table: str, df: DataFrame, column: str) -> DataFrame:
@@ -75,26 +92,39 @@ def grain(table: str, df: DataFrame, name: str, columns: list[str]) -> DataFrame
         F.lit(",".join(columns)).alias("column_name"), "failures")
 
 
-def orphans(child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    """Child rows whose non-NULL key matches no parent key: (orphans, distinct_orphans)."""
-    keys = parent.select(F.col(parent_column).alias("_parent_key")).distinct()
-    missing = child.where(F.col(column).isNotNull()).join(
-        keys, F.col(column) == F.col("_parent_key"), "left_anti")
-    return missing.agg(F.count(F.lit(1)).cast("long").alias("orphans"),
-                       F.count_distinct(F.col(column)).cast("long").alias("distinct_orphans"))
-
-
-def relationship(table: str, child: DataFrame, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
-    return orphans(child, column, parent, parent_column).select(
-        F.lit(table).alias("table_name"), F.lit("relationships").alias("check_name"),
-        F.lit(column).alias("column_name"), F.col("orphans").alias("failures"))
+def orphans(parent: DataFrame, parent_column: str, children: list[tuple[str, DataFrame, str]]) -> DataFrame:
+    """Foreign keys that match no parent key, for several children of one parent at once.
+
+    ``children`` are (table name, table, column).  Their non-NULL keys are
+    stacked and anti-joined with the parent's keys in a single join, so one
+    parent costs one shuffle however many tables point at it.  Returns one
+    row per child: (table_name, column_name, orphans, distinct_orphans),
+    zero counts included.
+    """
+    spark = parent.sparkSession
+    stacked = None
+    for table, df, column in children:
+        part = df.where(F.col(column).isNotNull()).select(
+            F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
+            F.col(column).cast("string").alias("value"))
+        stacked = part if stacked is None else stacked.unionByName(part)
+    keys = parent.select(F.col(parent_column).cast("string").alias("_parent_key"))
+    missing = stacked.join(keys, F.col("value") == F.col("_parent_key"), "left_anti")
+    found = missing.groupBy("table_name", "column_name").agg(
+        F.count(F.lit(1)).cast("long").alias("orphans"),
+        F.count_distinct("value").cast("long").alias("distinct_orphans"))
+    pairs = ", ".join(f"{sql_literal(t)}, {sql_literal(c)}" for t, _, c in children)
+    listed = spark.range(1).selectExpr(f"stack({len(children)}, {pairs}) AS (table_name, column_name)",
+                                       "0L AS orphans", "0L AS distinct_orphans")
+    return listed.unionByName(found).groupBy("table_name", "column_name").agg(
+        F.sum("orphans").cast("long").alias("orphans"), F.sum("distinct_orphans").cast("long").alias("distinct_orphans"))
+
+
+def relationships(parent: DataFrame, parent_column: str, children: list[tuple[str, DataFrame, str]]) -> DataFrame:
+    return orphans(parent, parent_column, children).select(
+        "table_name", F.lit("relationships").alias("check_name"), "column_name", F.col("orphans").alias("failures"))
 
 
 def union_reports(parts: list[DataFrame | None]) -> DataFrame:
-    out = None
-    for p in parts:
-        if p is None:
-            continue
-        p = p.select(*REPORT_COLUMNS)
-        out = p if out is None else out.unionByName(p)
-    return out
+    kept = [p.select(*REPORT_COLUMNS) for p in parts if p is not None]
+    return reduce(DataFrame.union, kept)

@@ -118,17 +118,18 @@ def _accepted(table: str, column: str, vocab: dict[str, list[str]]) -> list:
     return BOOLEANS
 
 
-def _parent(column: str, silver: dict[str, DataFrame]) -> tuple[DataFrame, str, str]:
+def _parent(column: str) -> tuple[str, str]:
     if column.endswith("_date_key"):
-        return silver["dim_date"], "dim_date", "date_key"
+        return "dim_date", "date_key"
     if column == "account_id":
-        return silver["fct_account"], "fct_account", "account_id"
-    return silver["dim_customer"], "dim_customer", "customer_id"
+        return "fct_account", "account_id"
+    return "dim_customer", "customer_id"
 
 
 def declared_checks(spec: dict[str, str], tables: dict[str, DataFrame], silver: dict[str, DataFrame],
                     vocab: dict[str, list[str]]) -> DataFrame:
     parts = []
+    foreign: dict[tuple[str, str], list] = {}
     for table, columns in spec.items():
         df = tables[table]
         row = []
@@ -141,34 +142,34 @@ def declared_checks(spec: dict[str, str], tables: dict[str, DataFrame], silver:
             if "U" in marks:
                 parts.append(Q.unique(table, df, column))
             if "R" in marks:
-                parent, _, parent_column = _parent(column, silver)
-                parts.append(Q.relationship(table, df, column, parent, parent_column))
+                foreign.setdefault(_parent(column), []).append((table, df, column))
         parts.append(Q.row_checks(table, df, row))
+    for (parent, parent_column), children in foreign.items():
+        parts.append(Q.relationships(silver[parent], parent_column, children))
     return Q.union_reports(parts)
 
 
 def silver_rules(silver: dict[str, DataFrame]) -> DataFrame:
     """The 13 hand-written silver rules; NULL values pass."""
-    c = F.col
     rules = {
         "dim_customer": [
             Q.in_range("age_range", "age", 0, 120),
             Q.in_range("latitude_range", "lat", -90, 90),
             Q.in_range("longitude_range", "lon", -180, 180),
             Q.in_range("risk_score_range", "risk_score", 0, 100),
-            Q.RowCheck("tenure_non_negative", "tenure", c("tenure") < 0),
+            Q.RowCheck("tenure_non_negative", "tenure", "tenure < 0"),
         ],
         "dim_credit_info": [
             Q.in_range("credit_score_range", "credit_score", 350, 850),
             Q.in_range("utilization_pct_range", "utilization_pct", 0, 100),
-            Q.RowCheck("credit_used_vs_limit", "total_used", c("total_used") > c("total_limit")),
+            Q.RowCheck("credit_used_vs_limit", "total_used", "total_used > total_limit"),
         ],
-        "fct_account": [Q.RowCheck("balance_non_negative", "balance", c("balance") < 0)],
-        "fct_transactions": [Q.RowCheck("amount_positive", "amount", c("amount") <= 0)],
+        "fct_account": [Q.RowCheck("balance_non_negative", "balance", "balance < 0")],
+        "fct_transactions": [Q.RowCheck("amount_positive", "amount", "amount <= 0")],
         "fct_loans": [
-            Q.RowCheck("principal_positive", "principal", c("principal") <= 0),
+            Q.RowCheck("principal_positive", "principal", "principal <= 0"),
             Q.in_range("interest_rate_range", "interest_rate", 0, 100),
-            Q.RowCheck("dates_consistency", "start_date", c("start_date") > c("end_date")),
+            Q.RowCheck("dates_consistency", "start_date", "start_date > end_date"),
         ],
     }
     return Q.union_reports([Q.row_checks(t, silver[t], checks) for t, checks in rules.items()])
@@ -176,18 +177,15 @@ def silver_rules(silver: dict[str, DataFrame]) -> DataFrame:
 
 def gold_rules(gold: dict[str, DataFrame]) -> DataFrame:
     """The 7 hand-written gold rules; NULL comparisons never fail except in the grain check."""
-    c = F.col
-    dpd = c("days_past_due")
-    bucket = c("dpd_bucket")
     dpd_fails = (
-        ((dpd == 0) & (bucket != "current"))
-        | (dpd.between(1, 30) & (bucket != "1-30 days"))
-        | (dpd.between(31, 60) & (bucket != "31-60 days"))
-        | (dpd.between(61, 90) & (bucket != "61-90 days"))
-        | ((dpd > 90) & (bucket != "90+ days"))
+        "(days_past_due = 0 AND dpd_bucket != 'current')"
+        " OR (days_past_due BETWEEN 1 AND 30 AND dpd_bucket != '1-30 days')"
+        " OR (days_past_due BETWEEN 31 AND 60 AND dpd_bucket != '31-60 days')"
+        " OR (days_past_due BETWEEN 61 AND 90 AND dpd_bucket != '61-90 days')"
+        " OR (days_past_due > 90 AND dpd_bucket != '90+ days')"
     )
-    delinquent = c("loan_status").isin("Delinquent", "Default")
-    delinquency_fails = (c("is_delinquent") & ~delinquent) | (~c("is_delinquent") & delinquent)
+    delinquent = "loan_status IN ('Delinquent', 'Default')"
+    delinquency_fails = f"(is_delinquent AND NOT {delinquent}) OR (NOT is_delinquent AND {delinquent})"
     parts = [
         Q.row_checks("fct_credit_risk", gold["fct_credit_risk"],
                      [Q.in_range("credit_score_range", "credit_score", 350, 850)]),
@@ -198,9 +196,9 @@ def gold_rules(gold: dict[str, DataFrame]) -> DataFrame:
             Q.RowCheck("loan_delinquency_consistency", "is_delinquent", delinquency_fails),
         ]),
         Q.row_checks("fct_product_summary", gold["fct_product_summary"],
-                     [Q.RowCheck("product_count_positive", "total_product_count", c("total_product_count") < 1)]),
+                     [Q.RowCheck("product_count_positive", "total_product_count", "total_product_count < 1")]),
         Q.row_checks("fct_revenue", gold["fct_revenue"],
-                     [Q.RowCheck("revenue_non_negative", "total_revenue_usd", c("total_revenue_usd") < 0)]),
+                     [Q.RowCheck("revenue_non_negative", "total_revenue_usd", "total_revenue_usd < 0")]),
         Q.grain("fct_revenue", gold["fct_revenue"], "revenue_grain_unique", ["customer_id", "channel"]),
     ]
     return Q.union_reports(parts)
@@ -236,11 +234,15 @@ SILVER_RELATIONSHIPS = [
 
 
 def orphan_report(silver: dict[str, DataFrame]) -> DataFrame:
-    out = None
+    """One row per declared silver foreign key: orphan rows and distinct orphan values."""
+    by_parent: dict[tuple[str, str], list] = {}
     for child, column, parent, parent_column in SILVER_RELATIONSHIPS:
-        one = Q.orphans(silver[child], column, silver[parent], parent_column).select(
-            F.lit(child).alias("child_table"), F.lit(column).alias("child_column"),
+        by_parent.setdefault((parent, parent_column), []).append((child, silver[child], column))
+    out = None
+    for (parent, parent_column), children in by_parent.items():
+        part = Q.orphans(silver[parent], parent_column, children).select(
+            F.col("table_name").alias("child_table"), F.col("column_name").alias("child_column"),
             F.lit(parent).alias("parent_table"), F.lit(parent_column).alias("parent_column"),
             "orphans", "distinct_orphans")
-        out = one if out is None else out.unionByName(one)
+        out = part if out is None else out.unionByName(part)
     return out

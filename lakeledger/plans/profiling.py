@@ -112,13 +112,16 @@ def profile_distinct_values(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+# Leading and trailing whitespace, Unicode blanks such as the no-break space included.
+_EDGE_BLANKS = r"(?U)^\s+|\s+$"
+
+
 def reads_as_number(c):
-    stripped = F.regexp_replace(c, r"^\s+|\s+$", "")
-    return stripped.rlike(NUMBER_TEXT)
+    return F.regexp_replace(c, _EDGE_BLANKS, "").rlike(NUMBER_TEXT)
 
 
 def number_or_null(c):
-    stripped = F.regexp_replace(c, r"^\s+|\s+$", "")
+    stripped = F.regexp_replace(c, _EDGE_BLANKS, "")
     return F.when(stripped.rlike(NUMBER_TEXT), stripped.try_cast("double"))
 
 
