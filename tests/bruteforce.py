@@ -71,3 +71,57 @@ def staging_tables(landed_rows):
     out = {"stg_customers": list(customers.values())}
     out.update({t: list(v.values()) for t, v in children.items()})
     return out
+
+
+def parse_kind(text):
+    """(kind, value): kind is 'object', 'array', 'scalar', 'null' or None for text that is not JSON."""
+    try:
+        value = json.loads(text, parse_float=str, parse_int=str, parse_constant=_reject)
+    except (ValueError, TypeError):
+        return None, None
+    if isinstance(value, dict):
+        return "object", value
+    if isinstance(value, list):
+        return "array", value
+    if value is None:
+        return "null", value
+    return "scalar", value
+
+
+def key_candidates(landed_rows):
+    """(entity, key, bronze id) for every customer id of an object record and every keyed child."""
+    out = []
+    for bid, data in bronze_rows(landed_rows):
+        kind, rec = parse_kind(data)
+        if kind != "object":
+            continue
+        out.append(("customer", as_text(rec.get("customer_id")), bid))
+        for table, array in CHILD_ARRAYS.items():
+            entity = table[len("stg_"):-1]
+            elements = rec.get(array)
+            if not isinstance(elements, list):
+                continue
+            for el in elements:
+                if isinstance(el, dict) and el.get(STAGING_KEYS[table]) is not None:
+                    out.append((entity, as_text(el.get(STAGING_KEYS[table])), bid))
+    return out
+
+
+def json_paths(landed_rows):
+    counts = {}
+
+    def walk(obj, prefix, seen):
+        for k, v in obj.items():
+            path = prefix + k
+            seen.add(path)
+            if isinstance(v, dict):
+                walk(v, path + ".", seen)
+
+    for _, data in bronze_rows(landed_rows):
+        kind, rec = parse_kind(data)
+        if kind == "object":
+            seen = set()
+            walk(rec, "", seen)
+            for p in seen:
+                counts[p] = counts.get(p, 0) + 1
+    return counts
