@@ -81,8 +81,9 @@ def category_spend_ranking(patterns: DataFrame, k: int | None = None) -> DataFra
 
 
 def _share_of_total(value_col: str, partition: list[str] | None = None):
+    """value / total of the partition, as a double (dividing decimals would round to 6 places)."""
     total = F.sum(value_col).over(Window.partitionBy(*(partition or [])))
-    return F.when(total != 0, (F.col(value_col) / total).cast("double"))
+    return F.when(total != 0, F.col(value_col).cast("double") / total.cast("double"))
 
 
 def interest_by_loan_type(portfolio: DataFrame) -> DataFrame:
@@ -223,3 +224,127 @@ def customer_360(silver: dict[str, DataFrame], gold: dict[str, DataFrame]) -> Da
         F.coalesce("total_revenue_usd", F.lit(0).cast("decimal(38,2)")).alias("total_revenue_usd"),
         F.coalesce("has_delinquent_loan", F.lit(False)).alias("has_delinquent_loan"),
     )
+
+
+# -- the reports as SQL over the marts (tables named like the marts), used to cross-check the jobs ----
+
+BALANCE_BY_COUNTRY_SQL = """
+SELECT country, count(*) AS account_count, sum(balance_usd) AS total_balance_usd
+FROM fct_product_summary GROUP BY country"""
+
+TRANSACTIONS_BY_WEEKDAY_SQL = """
+SELECT day_of_week_num, max(rtrim(day_of_week)) AS day_name, count(*) AS transaction_count,
+       count(*) / sum(count(*)) OVER () AS share
+FROM fct_transaction_patterns GROUP BY day_of_week_num"""
+
+PRODUCT_MIX_SQL = """
+SELECT account_type, count(*) AS account_count FROM fct_product_summary GROUP BY account_type"""
+
+CUSTOMERS_BY_RISK_TIER_SQL = """
+SELECT risk_tier, count(*) AS customer_count FROM fct_customer_profile GROUP BY risk_tier"""
+
+PRODUCTS_PER_CUSTOMER_SQL = """
+WITH per_customer AS (
+  SELECT customer_id, min(customer_segment) AS customer_segment, min(total_product_count) AS total_product_count
+  FROM fct_product_summary GROUP BY customer_id)
+SELECT customer_segment, count(DISTINCT customer_id) AS customers, avg(total_product_count) AS avg_products
+FROM per_customer GROUP BY customer_segment"""
+
+CHANNEL_PREFERENCE_BY_AGE_SQL = """
+SELECT age_bucket, count(*) FILTER (WHERE channel_preference = 'digital') AS digital,
+       count(*) FILTER (WHERE channel_preference = 'branch/other') AS branch_other
+FROM fct_digital_engagement GROUP BY age_bucket"""
+
+TRANSACTIONS_BY_CHANNEL_SQL = """
+SELECT channel, count(*) AS transaction_count, avg(CAST(amount_usd AS DOUBLE)) AS avg_amount_usd
+FROM fct_transaction_patterns GROUP BY channel"""
+
+CATEGORY_SPEND_RANKING_SQL = """
+WITH per AS (SELECT category, sum(amount_usd) AS total_usd, count(*) AS transaction_count
+             FROM fct_transaction_patterns GROUP BY category)
+SELECT row_number() OVER (ORDER BY total_usd DESC NULLS LAST, category ASC NULLS LAST) AS spend_rank,
+       category, total_usd, transaction_count FROM per"""
+
+INTEREST_BY_LOAN_TYPE_SQL = """
+WITH per AS (SELECT loan_type, count(*) AS loan_count, sum(monthly_interest_income) AS monthly_interest_usd
+             FROM fct_loan_portfolio GROUP BY loan_type)
+SELECT loan_type, loan_count, monthly_interest_usd,
+       CASE WHEN sum(monthly_interest_usd) OVER () <> 0
+            THEN CAST(monthly_interest_usd AS DOUBLE) / CAST(sum(monthly_interest_usd) OVER () AS DOUBLE) END AS share
+FROM per"""
+
+REVENUE_BY_SEGMENT_SQL = """
+SELECT customer_segment, count(DISTINCT customer_id) AS customers, sum(total_revenue_usd) AS total_revenue_usd,
+       CAST(sum(total_revenue_usd) AS DOUBLE) / count(DISTINCT customer_id) AS revenue_per_customer
+FROM fct_revenue GROUP BY customer_segment"""
+
+REVENUE_BY_SOURCE_SQL = """
+SELECT channel, sum(total_revenue_usd) AS total_revenue_usd, sum(transaction_count) AS transaction_count,
+       count(DISTINCT customer_id) AS customers
+FROM fct_revenue GROUP BY channel"""
+
+FEE_REVENUE_BY_CHANNEL_SQL = """
+SELECT channel, count(*) AS fee_count, sum(amount_usd) AS fee_usd
+FROM fct_transaction_patterns WHERE type = 'fee' AND status = 'Completed' GROUP BY channel"""
+
+MOBILE_ADOPTION_SQL = """
+SELECT customer_segment, count(*) AS customers, count(*) FILTER (WHERE is_mobile_user) AS mobile_users,
+       count(*) FILTER (WHERE is_mobile_user) / count(*) AS adoption_rate
+FROM fct_digital_engagement GROUP BY customer_segment"""
+
+TRANSACTION_FAILURE_RATE_SQL = """
+SELECT channel, count(*) AS total, count(*) FILTER (WHERE is_failed) AS failed,
+       count(*) FILTER (WHERE is_failed) / count(*) AS failure_rate
+FROM fct_transaction_patterns GROUP BY channel"""
+
+CREDIT_BANDS_BY_COUNTRY_SQL = """
+SELECT country, credit_score_bucket, count(*) AS customer_count
+FROM fct_credit_risk GROUP BY country, credit_score_bucket"""
+
+UTILIZATION_VS_DELINQUENCY_SQL = """
+SELECT utilization_bucket, count(*) AS customers, avg(CAST(utilization_pct AS DOUBLE)) AS avg_utilization_pct,
+       count(*) FILTER (WHERE has_delinquent_loan) AS delinquent_customers
+FROM fct_credit_risk GROUP BY utilization_bucket"""
+
+DELINQUENCY_BY_SEGMENT_SQL = """
+SELECT customer_segment, count(*) AS customers, count(*) FILTER (WHERE has_delinquent_loan) AS delinquent_customers,
+       count(*) FILTER (WHERE has_delinquent_loan) / count(*) AS delinquency_rate
+FROM fct_credit_risk GROUP BY customer_segment"""
+
+PORTFOLIO_BY_STATUS_SQL = """
+WITH per AS (SELECT loan_type, loan_status, count(*) AS loan_count, sum(outstanding_balance_usd) AS outstanding_usd
+             FROM fct_loan_portfolio GROUP BY loan_type, loan_status)
+SELECT loan_type, loan_status, loan_count, outstanding_usd,
+       CASE WHEN sum(outstanding_usd) OVER (PARTITION BY loan_type) <> 0
+            THEN CAST(outstanding_usd AS DOUBLE) / CAST(sum(outstanding_usd) OVER (PARTITION BY loan_type) AS DOUBLE)
+       END AS share_within_type
+FROM per"""
+
+LOAN_AGING_SQL = """
+SELECT dpd_bucket, loan_type, count(*) AS loan_count, sum(outstanding_balance_usd) AS outstanding_usd
+FROM fct_loan_portfolio GROUP BY dpd_bucket, loan_type"""
+
+NEW_CUSTOMERS_BY_MONTH_SQL = """
+SELECT registration_month, count(*) AS customer_count FROM fct_customer_profile GROUP BY registration_month"""
+
+CUSTOMERS_BY_CITY_SQL = """
+SELECT city, count(*) AS customer_count FROM fct_customer_profile GROUP BY city"""
+
+CUSTOMER_STATUS_SHARE_SQL = """
+SELECT status, count(*) AS customer_count, count(*) / sum(count(*)) OVER () AS share
+FROM fct_customer_profile GROUP BY status"""
+
+SEGMENTS_BY_AGE_SQL = """
+SELECT customer_segment, age_bucket, count(*) AS customer_count
+FROM fct_customer_profile GROUP BY customer_segment, age_bucket"""
+
+KYC_BY_COUNTRY_SQL = """
+SELECT country, kyc_status, count(*) AS customer_count FROM fct_customer_profile GROUP BY country, kyc_status"""
+
+CUSTOMERS_BY_COUNTRY_SQL = """
+SELECT country, count(*) AS customer_count FROM fct_customer_profile GROUP BY country"""
+
+MONTHLY_TRANSACTION_VOLUME_SQL = """
+SELECT customer_country, strftime(transaction_date, '%Y-%m') AS year_month, count(*) AS transaction_count,
+       sum(amount_usd) AS volume_usd, count(*) FILTER (WHERE status = 'Completed') AS completed_count
+FROM fct_transaction_patterns GROUP BY customer_country, strftime(transaction_date, '%Y-%m')"""
