@@ -21,3 +21,14 @@ def keep_latest(df: DataFrame, keys: list[str], order_cols: list[str]) -> DataFr
         .agg(F.max_by(F.struct(*[F.col(c) for c in payload]), order).alias("_kept"))
         .select(*keys, *[F.col(f"_kept.{c}").alias(c) for c in payload])
     )
+
+
+def keep_first(df: DataFrame, keys: list[str], order_cols: list[str]) -> DataFrame:
+    """Keep, per key, the row with the smallest ``order_cols`` (the first occurrence)."""
+    payload = [c for c in df.columns if c not in keys]
+    order = F.struct(*[F.col(c) for c in order_cols])
+    return (
+        df.groupBy(*keys)
+        .agg(F.min_by(F.struct(*[F.col(c) for c in payload]), order).alias("_kept"))
+        .select(*keys, *[F.col(f"_kept.{c}").alias(c) for c in payload])
+    )

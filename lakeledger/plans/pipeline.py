@@ -10,6 +10,7 @@ later calls in the same session; :func:`full_refresh` rebuilds all of them.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,6 +51,17 @@ class Lakehouse:
         self._tables[(layer, name)] = stored
         return stored
 
+    def _write_all(self, layer: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+        """Write independent tables of one layer as concurrent Spark jobs.
+
+        Each table is its own job; submitting them together lets the
+        scheduler fill the executors when single tables are small, and
+        changes nothing when each job already uses the whole cluster.
+        """
+        with ThreadPoolExecutor(max_workers=max(1, len(tables))) as pool:
+            futures = {name: pool.submit(self._write, layer, name, df) for name, df in tables.items()}
+            return {name: f.result() for name, f in futures.items()}
+
     def table(self, layer: str, name: str) -> DataFrame:
         return self._tables[(layer, name)]
 
@@ -66,7 +78,7 @@ class Lakehouse:
     def build_staging(self) -> dict[str, DataFrame]:
         # Parse every record once; the four tables read the stored parse.
         parsed = self._write("staging", "parsed_records", parse_bronze(self.bronze()))
-        return {name: self._write("staging", name, df) for name, df in stage_all(parsed).items()}
+        return self._write_all("staging", stage_all(parsed))
 
     def parsed_records(self) -> DataFrame:
         self.staging()
@@ -90,14 +102,13 @@ class Lakehouse:
         maps = self.lookups()
         rates = landing.usd_rates(self.spark, self.source_dir)
         cc = landing.country_currency(self.spark, self.source_dir)
-        out = {}
-        out["dim_customer"] = self._write("silver", "dim_customer", S.dim_customer(stg["stg_customers"], maps, self.as_of))
-        out["dim_credit_info"] = self._write("silver", "dim_credit_info", S.dim_credit_info(stg["stg_customers"]))
-        out["dim_digital_engagement"] = self._write(
-            "silver", "dim_digital_engagement", S.dim_digital_engagement(stg["stg_customers"]))
-        out["fct_account"] = self._write("silver", "fct_account", S.fct_account(stg["stg_accounts"], maps, rates))
-        out["fct_transactions"] = self._write(
-            "silver", "fct_transactions", S.fct_transactions(stg["stg_transactions"], maps, rates))
+        out = self._write_all("silver", {
+            "dim_customer": S.dim_customer(stg["stg_customers"], maps, self.as_of),
+            "dim_credit_info": S.dim_credit_info(stg["stg_customers"]),
+            "dim_digital_engagement": S.dim_digital_engagement(stg["stg_customers"]),
+            "fct_account": S.fct_account(stg["stg_accounts"], maps, rates),
+            "fct_transactions": S.fct_transactions(stg["stg_transactions"], maps, rates),
+        })
         out["fct_loans"] = self._write(
             "silver", "fct_loans", S.fct_loans(stg["stg_loans"], out["dim_customer"], maps, rates, cc))
         out["dim_date"] = self._write("silver", "dim_date", S.dim_date(
@@ -122,7 +133,7 @@ class Lakehouse:
             "fct_credit_risk": G.fct_credit_risk(s["dim_credit_info"], cust, loans),
             "fct_digital_engagement": G.fct_digital_engagement(s["dim_digital_engagement"], cust),
         }
-        return {n: self._write("gold", n, df) for n, df in marts.items()}
+        return self._write_all("gold", marts)
 
     def gold(self) -> dict[str, DataFrame]:
         if ("gold", "fct_digital_engagement") not in self._tables:

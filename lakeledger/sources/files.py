@@ -72,3 +72,12 @@ def read_json_array_files(spark: SparkSession, folder: str,
             yield pd.DataFrame({"file_name": names, "record_pos": positions, "data": texts})
 
     return files.mapInPandas(split, SCAN_SCHEMA)
+
+
+def read_json_records(spark: SparkSession, path: str, schema) -> DataFrame:
+    """Typed read of export files holding one top-level JSON array each: one row per object element.
+
+    For parsing with a fixed schema (every leaf text keeps malformed values);
+    :func:`read_json_array_files` keeps the exact source text instead.
+    """
+    return spark.read.schema(schema).option("multiLine", True).option("mode", "PERMISSIVE").json(path)

@@ -33,3 +33,21 @@ def country_currency(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def usd_rates(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, USD_RATES)
+
+
+def read_lookup_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
+    """A lookup delivered as header CSV files, every column read as text.
+
+    Label maps arrive as two-column files (raw value, normalised value); the
+    ``seq`` that decides between spellings equal after lower-casing is the
+    row's position in its file, 1-based.
+    """
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in columns])
+    raw = spark.read.option("header", True).schema(schema).csv(path).select(
+        "*", F.col("_metadata.file_name").alias("source_file"), F.monotonically_increasing_id().alias("_order"))
+    position = F.row_number().over(Window.partitionBy("source_file").orderBy("_order"))
+    return raw.withColumn("seq", position.cast("int")).drop("_order")

@@ -51,12 +51,15 @@ class Warehouse:
             os.makedirs(target.replace("file:", ""), exist_ok=True)
 
     def write(self, layer: str, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+        """Replace the table whole, register it as the view ``<layer>_<name>`` and return a scan of it."""
         self.ensure_layer(layer)
         writer = df.write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(layer, name))
-        return self.read(layer, name)
+        stored = self.read(layer, name)
+        stored.createOrReplaceTempView(f"{layer}_{name}")
+        return stored
 
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, name))

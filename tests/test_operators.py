@@ -57,3 +57,18 @@ def test_connected_components(spark):
     df = spark.createDataFrame(edges, "entity string, attribute string")
     got = {r["entity"]: r["component"] for r in connected_components(df).collect()}
     assert got == want
+
+
+def test_keep_first(spark):
+    from lakeledger.operators.dedup import keep_first
+    rows = [("k1", 1, "a"), ("k1", 2, "b"), (None, 3, "n2"), (None, 1, "n1")]
+    df = spark.createDataFrame(rows, "k string, id long, v string")
+    assert {r["k"]: r["v"] for r in keep_first(df, ["k"], ["id"]).collect()} == {"k1": "a", None: "n1"}
+
+
+def test_lookup_csv(spark, tmp_path):
+    from lakeledger.sources.landing import read_lookup_csv
+    # A made-up two-column label map.
+    (tmp_path / "loan_status.csv").write_text("raw_value,normalized_value\nlate,Delinquent\nLATE,Default\n")
+    rows = read_lookup_csv(spark, str(tmp_path), ["raw_value", "normalized_value"]).orderBy("seq").collect()
+    assert [(r["raw_value"], r["seq"]) for r in rows] == [("late", 1), ("LATE", 2)]
