@@ -73,20 +73,20 @@ def profile_table(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def profile_sentinels(tables: dict[str, DataFrame]) -> DataFrame:
+    """Placeholder tokens per column by exact match, NULL included as its own token.
+
+    Each table is unpivoted to (column, value) pairs, only the pairs holding a
+    token survive the filter, and they are counted per (column, token) with a
+    map-side combined aggregate.
+    """
     out = None
     for name, df in tables.items():
         cols = STAGING_COLUMNS[name]
-        tokens = PLACEHOLDER_TOKENS + [None]
-        aggs, rows = [], []
-        for i, c in enumerate(cols):
-            for j, tok in enumerate(tokens):
-                hit = F.col(c).isNull() if tok is None else (F.col(c) == F.lit(tok))
-                alias = f"c{i}_{j}"
-                aggs.append(F.count_if(hit).alias(alias))
-                rows.append(F.struct(F.lit(name).alias("table_name"), F.lit(c).alias("column_name"),
-                                     F.lit(tok).cast("string").alias("token"),
-                                     F.col(alias).cast("long").alias("occurrences")))
-        part = _unpivot_struct_rows(df.agg(*aggs), rows).where("occurrences > 0")
+        pairs = df.select(F.explode(F.array(*[
+            F.struct(F.lit(c).alias("column_name"), F.col(c).alias("token")) for c in cols])).alias("p"))
+        hits = pairs.where(F.col("p.token").isNull() | F.col("p.token").isin(PLACEHOLDER_TOKENS))
+        part = hits.groupBy(F.lit(name).alias("table_name"), "p.column_name", "p.token").agg(
+            F.count(F.lit(1)).cast("long").alias("occurrences"))
         out = part if out is None else out.unionByName(part)
     return out
 

@@ -84,3 +84,14 @@ def test_delinquency_model_scores_every_loan(spark, source):
     assert len(rows) == loans.count()
     assert all(0.0 <= r["delinquency_probability"] <= 1.0 for r in rows)
     assert all(r["held_out"] == r["loan_id"].endswith("0") for r in rows)
+
+
+def test_contact_groups_on_made_up_customers(spark):
+    from lakeledger.plans.analytics import shared_contact_groups
+    # Made-up customers: A-B share an email, B-C a phone, D-E a phone; F's shared email is not valid.
+    rows = [("A", "a@x.co", True, None), ("B", "a@x.co", True, "+100000000001"), ("C", None, False, "+100000000001"),
+            ("D", "d@x.co", True, "+100000000002"), ("E", "e@x.co", True, "+100000000002"),
+            ("F", "bad", False, None), ("G", "bad", False, None), (None, "a@x.co", True, None), ("H", "h@x.co", True, None)]
+    df = spark.createDataFrame(rows, "customer_id string, email string, is_email_valid boolean, phone_number string")
+    got = {r["customer_id"]: (r["group_id"], r["group_size"]) for r in shared_contact_groups(df).collect()}
+    assert got == {"A": ("A", 3), "B": ("A", 3), "C": ("A", 3), "D": ("D", 2), "E": ("D", 2)}
