@@ -6,11 +6,13 @@ arrival (modification) order.  Each micro-batch, in ``foreachBatch``:
 1. gets bronze ids: the batch's own arrival ranks plus the number of rows of
    all earlier batches, and is written to ``bronze/batch=<n>``;
 2. is parsed once and merged into the four staging tables by business key,
-   the newest arrival winning; each merge writes a new version
-   ``<table>/v=<n>`` from version ``n-1`` and the batch;
-3. refreshes the daily transaction totals from the merged transactions,
-   written as ``daily_totals/v=<n>``; superseded transaction versions drop
-   out of the merge, so their amounts are retracted.
+   the newest arrival winning.  Staging state is split into hash buckets of
+   the key; a batch rewrites only the buckets it touches, as
+   ``<table>/v=<n>/bucket=<b>``, from each bucket's latest earlier version;
+3. updates the daily transaction totals by a delta: the transactions whose
+   winning version changed are added in their new version and subtracted in
+   the version they replace, so a superseded amount is retracted.  Totals
+   are one row per date and channel, small enough to rewrite per batch.
 
 Every write is keyed by the batch number and replaces only that batch's
 folder, and each step reads only finished earlier versions, so re-running a
@@ -34,27 +36,40 @@ from lakeledger.schemas import CHILD_ARRAYS, STAGING_COLUMNS, STAGING_KEYS
 from lakeledger.storage import Warehouse, completed_versions
 
 LANDED_COLUMNS = ["file_name", "record_pos", "arrived_at", "data"]
+TOTAL_KEYS = ["date", "channel"]
 
 
 def daily_transaction_totals(transactions: DataFrame) -> DataFrame:
     """Counts, completed counts and exact US-dollar volume per transaction date and channel."""
-    return transactions.groupBy("date", "channel").agg(
+    return transactions.groupBy(*TOTAL_KEYS).agg(
         F.count(F.lit(1)).cast("long").alias("transaction_count"),
         F.count_if(F.col("status") == "Completed").cast("long").alias("completed_count"),
         F.sum("amount_usd").cast("decimal(38,10)").alias("volume_usd"),
     )
 
 
+def _signed_totals(transactions: DataFrame, sign: int) -> DataFrame:
+    """Contributions of transactions to the totals, with ``sign`` +1 (added) or -1 (retracted)."""
+    s = F.lit(sign)
+    return transactions.groupBy(*TOTAL_KEYS).agg(
+        (F.count(F.lit(1)) * s).alias("transaction_count"),
+        (F.count_if(F.col("status") == "Completed") * s).alias("completed_count"),
+        (F.coalesce(F.sum("amount_usd"), F.lit(0)) * s).cast("decimal(38,10)").alias("volume_sum"),
+        (F.count("amount_usd") * s).alias("volume_rows"),
+    )
+
+
 class LandingStream:
     """A restartable stream from a landing folder into bronze, staging and daily totals."""
 
     def __init__(self, spark: SparkSession, landing_path: str, warehouse: Warehouse,
                  label_map: DataFrame, usd_rates: DataFrame, base_path: str | None = None,
-                 files_per_batch: int = 1):
+                 files_per_batch: int = 1, buckets: int = 64):
         self.spark = spark
         self.landing_path = landing_path
         self.base_path = base_path
         self.files_per_batch = files_per_batch
+        self.buckets = buckets
         self.warehouse = warehouse
         self.label_map = label_map
         self.usd_rates = usd_rates
@@ -63,18 +78,38 @@ class LandingStream:
     def _path(self, *parts: str) -> str:
         return "/".join([self.root, *parts])
 
-    def _latest_before(self, table: str, batch_id: int) -> DataFrame | None:
-        done = [v for v in completed_versions(self.spark, self._path(table)) if v < batch_id]
-        if not done:
+    # -- bucketed staging state -------------------------------------------------------
+    def _bucket_paths(self, table: str, before: int | None = None) -> dict[int, str]:
+        """Latest finished version of every bucket of ``table`` (written before batch ``before``)."""
+        latest: dict[int, str] = {}
+        for v in completed_versions(self.spark, self._path(table)):
+            if before is not None and v >= before:
+                continue
+            folder = self._path(table, f"v={v}")
+            for b in _sub_folders(self.spark, folder, "bucket="):
+                latest[b] = f"{folder}/bucket={b}"
+        return latest
+
+    def _state(self, table: str, buckets: list[int] | None = None, before: int | None = None) -> DataFrame | None:
+        paths = self._bucket_paths(table, before)
+        chosen = [p for b, p in sorted(paths.items()) if buckets is None or b in buckets]
+        if not chosen:
             return None
-        return self.spark.read.parquet(self._path(table, f"v={max(done)}"))
+        # Read from the table root so that partition discovery restores the bucket column.
+        return self.spark.read.option("basePath", self._path(table)).parquet(*chosen).drop("v")
+
+    def _bucket(self, key: str):
+        return F.pmod(F.xxhash64(F.col(key)), F.lit(self.buckets)).cast("int")
 
     def _bronze_offset(self, batch_id: int) -> int:
         earlier = [v for v in completed_versions(self.spark, self._path("bronze"), "batch=") if v < batch_id]
         if not earlier:
             return 0
-        paths = [self._path("bronze", f"batch={v}") for v in earlier]
-        return self.spark.read.parquet(*paths).count()
+        return self.spark.read.parquet(*[self._path("bronze", f"batch={v}") for v in earlier]).count()
+
+    def _typed_transactions(self, staged: DataFrame) -> DataFrame:
+        return S.fct_transactions(staged.select(*STAGING_COLUMNS["stg_transactions"]),
+                                  lookup_maps(self.label_map), self.usd_rates)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.spark
@@ -92,17 +127,56 @@ class LandingStream:
         candidates = {"stg_customers": customer_candidates(parsed).drop("is_object").withColumn("pos", F.lit(0))}
         for table in CHILD_ARRAYS:
             candidates[table] = child_candidates(parsed, table)
+        previous_txn = None
         for table, fresh in candidates.items():
-            fresh = fresh.select("id", "pos", *STAGING_COLUMNS[table])
-            previous = self._latest_before(table, batch_id)
+            key = STAGING_KEYS[table]
+            fresh = fresh.select("id", "pos", *STAGING_COLUMNS[table]).withColumn("bucket", self._bucket(key))
+            # Bucket numbers are bounded by the bucket count, so collecting them is safe.
+            touched = sorted(r["bucket"] for r in fresh.select("bucket").distinct().collect())
+            previous = self._state(table, touched, before=batch_id)
             union = fresh if previous is None else previous.unionByName(fresh)
-            merged = keep_latest(union, [STAGING_KEYS[table]], ["id", "pos"])
-            merged.write.mode("overwrite").parquet(self._path(table, f"v={batch_id}"))
-
-        transactions = spark.read.parquet(self._path("stg_transactions", f"v={batch_id}"))
-        typed = S.fct_transactions(transactions.select(*STAGING_COLUMNS["stg_transactions"]),
-                                   lookup_maps(self.label_map), self.usd_rates)
-        daily_transaction_totals(typed).write.mode("overwrite").parquet(self._path("daily_totals", f"v={batch_id}"))
+            merged = keep_latest(union, [key], ["id", "pos"])
+            merged.write.mode("overwrite").partitionBy("bucket").parquet(self._path(table, f"v={batch_id}"))
+            if table == "stg_transactions":
+                previous_txn = previous
+
+        self._update_totals(batch_id, candidates["stg_transactions"], previous_txn)
+
+    def _update_totals(self, batch_id: int, fresh: DataFrame, previous: DataFrame | None) -> None:
+        """Totals of version n = totals of n-1 + new winners - the versions they replaced."""
+        key = STAGING_KEYS["stg_transactions"]
+        keys = fresh.select(key).distinct()
+        current = self.spark.read.parquet(self._path("stg_transactions", f"v={batch_id}"))
+        now = current.join(keys, key, "left_semi")
+        if previous is None:
+            changed_new, changed_old = now, None
+        else:
+            before = previous.join(keys, key, "left_semi")
+            pairs = now.alias("n").join(before.alias("o"), key, "left")
+            moved = pairs.where(F.col("o.id").isNull() | (F.col("o.id") != F.col("n.id")) | (F.col("o.pos") != F.col("n.pos")))
+            changed_new = moved.select("n.*")
+            changed_old = moved.where(F.col("o.id").isNotNull()).select("o.*")
+        parts = [_signed_totals(self._typed_transactions(changed_new), 1)]
+        if changed_old is not None:
+            parts.append(_signed_totals(self._typed_transactions(changed_old), -1))
+        earlier = [v for v in completed_versions(self.spark, self._path("daily_totals")) if v < batch_id]
+        if earlier:
+            kept = self.spark.read.parquet(self._path("daily_totals", f"v={max(earlier)}"))
+            parts.append(kept.select(*TOTAL_KEYS, "transaction_count", "completed_count",
+                                     F.coalesce("volume_usd", F.lit(0)).cast("decimal(38,10)").alias("volume_sum"),
+                                     "volume_rows"))
+        stacked = parts[0]
+        for p in parts[1:]:
+            stacked = stacked.unionByName(p)
+        totals = stacked.groupBy(*TOTAL_KEYS).agg(
+            F.sum("transaction_count").cast("long").alias("transaction_count"),
+            F.sum("completed_count").cast("long").alias("completed_count"),
+            F.sum("volume_sum").cast("decimal(38,10)").alias("volume_sum"),
+            F.sum("volume_rows").cast("long").alias("volume_rows"),
+        ).where("transaction_count > 0").select(
+            *TOTAL_KEYS, "transaction_count", "completed_count",
+            F.when(F.col("volume_rows") > 0, F.col("volume_sum")).alias("volume_usd"), "volume_rows")
+        totals.write.mode("overwrite").parquet(self._path("daily_totals", f"v={batch_id}"))
 
     def run(self) -> None:
         """Process every file that has landed so far, then stop."""
@@ -122,9 +196,19 @@ class LandingStream:
         return self.spark.read.parquet(self._path("bronze")).select("id", "data", "load_timestamp")
 
     def staging(self, table: str) -> DataFrame:
-        versions = completed_versions(self.spark, self._path(table))
-        return self.spark.read.parquet(self._path(table, f"v={max(versions)}")).select(*STAGING_COLUMNS[table])
+        return self._state(table).select(*STAGING_COLUMNS[table])
 
     def daily_totals(self) -> DataFrame:
         versions = completed_versions(self.spark, self._path("daily_totals"))
-        return self.spark.read.parquet(self._path("daily_totals", f"v={max(versions)}"))
+        return self.spark.read.parquet(self._path("daily_totals", f"v={max(versions)}")).select(
+            *TOTAL_KEYS, "transaction_count", "completed_count", "volume_usd")
+
+
+def _sub_folders(spark: SparkSession, folder: str, prefix: str) -> list[int]:
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    return sorted(int(s.getPath().getName()[len(prefix):]) for s in fs.listStatus(root)
+                  if s.isDirectory() and s.getPath().getName().startswith(prefix))

@@ -47,8 +47,8 @@ def _set(df, cols):
 
 @pytest.fixture(scope="module")
 def streamed(spark, data_dir):
-    source = f"{data_dir}/sf0.001"
-    folder, paths = _split_landing(source, 3)
+    source = f"{data_dir}/sf0.01"
+    folder, paths = _split_landing(source, 4)
     wh = Warehouse(spark)
     stream = LandingStream(spark, folder, wh, landing.label_map(spark, source), landing.usd_rates(spark, source))
     # Only the first file has landed: process it, then "restart" with a new stream object.
