@@ -380,7 +380,7 @@ def _landing_stream(spark: SparkSession, source_dir: str) -> LandingStream:
     if key not in _STREAMS:
         folder = source_dir.rstrip("/")
         _STREAMS[key] = LandingStream(
-            spark, f"{folder}/{landing.LANDED}[*].parquet".replace("[*]", "*"), lh.warehouse,
+            spark, f"{folder}/{landing.LANDED}*.parquet", lh.warehouse,
             landing.label_map(spark, source_dir), landing.usd_rates(spark, source_dir), base_path=folder)
     stream = _STREAMS[key]
     stream.run()

@@ -64,12 +64,6 @@ class Warehouse:
     def read(self, layer: str, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(layer, name))
 
-    def exists(self, layer: str, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        jsc = self.spark.sparkContext._jsc
-        p = jvm.org.apache.hadoop.fs.Path(self.path(layer, name) + "/_SUCCESS")
-        return p.getFileSystem(jsc.hadoopConfiguration()).exists(p)
-
 
 def completed_versions(spark: SparkSession, folder: str, prefix: str = "v=") -> list[int]:
     """Numbers of the ``<prefix><n>`` sub-folders of ``folder`` that hold a finished write."""
