@@ -79,22 +79,22 @@ def customer_version_history(parsed: DataFrame) -> DataFrame:
 def json_paths(bronze: DataFrame, max_depth: int = 32) -> DataFrame:
     """Dotted field paths in the object records with the number of records holding each.
 
-    Objects are expanded level by level; each level is persisted and the loop
-    stops at the first level without nested objects.
+    Objects are expanded level by level; each level of nested objects is
+    checkpointed to the shared checkpoint folder (cutting the lineage and
+    surviving a lost executor) and the loop stops at the first level
+    without nested objects.
     """
     objects = bronze.select("id", F.try_parse_json("data").alias("v")).where(
         F.schema_of_variant("v").startswith("OBJECT"))
     level = objects.selectExpr("id", "'' as prefix", "v")
     found = None
-    kept = []
     for _ in range(max_depth):
         fields = F.explode(F.col("v").cast("map<string,variant>")).alias("key", "value")
         entries = level.select("id", "prefix", fields).selectExpr("id", "concat(prefix, key) as path", "value")
         paths = entries.select("id", "path")
         found = paths if found is None else found.unionByName(paths)
         nested = entries.where(F.schema_of_variant("value").startswith("OBJECT")).selectExpr(
-            "id", "concat(path, '.') as prefix", "value as v").persist()
-        kept.append(nested)
+            "id", "concat(path, '.') as prefix", "value as v").checkpoint()
         if nested.isEmpty():
             break
         level = nested
