@@ -23,6 +23,7 @@ records which batches are done; a restart resumes after the last one.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -127,20 +128,25 @@ class LandingStream:
         candidates = {"stg_customers": customer_candidates(parsed).drop("is_object").withColumn("pos", F.lit(0))}
         for table in CHILD_ARRAYS:
             candidates[table] = child_candidates(parsed, table)
-        previous_txn = None
-        for table, fresh in candidates.items():
-            key = STAGING_KEYS[table]
-            fresh = fresh.select("id", "pos", *STAGING_COLUMNS[table]).withColumn("bucket", self._bucket(key))
-            # Bucket numbers are bounded by the bucket count, so collecting them is safe.
-            touched = sorted(r["bucket"] for r in fresh.select("bucket").distinct().collect())
-            previous = self._state(table, touched, before=batch_id)
-            union = fresh if previous is None else previous.unionByName(fresh)
-            merged = keep_latest(union, [key], ["id", "pos"])
-            merged.write.mode("overwrite").partitionBy("bucket").parquet(self._path(table, f"v={batch_id}"))
-            if table == "stg_transactions":
-                previous_txn = previous
-
-        self._update_totals(batch_id, candidates["stg_transactions"], previous_txn)
+        # The four merges are independent: submit them as concurrent Spark jobs.
+        with ThreadPoolExecutor(max_workers=len(candidates)) as pool:
+            futures = {t: pool.submit(self._merge, t, fresh, batch_id) for t, fresh in candidates.items()}
+            previous = {t: f.result() for t, f in futures.items()}
+        self._update_totals(batch_id, candidates["stg_transactions"], previous["stg_transactions"])
+
+    def _merge(self, table: str, fresh: DataFrame, batch_id: int) -> DataFrame | None:
+        """Merge a batch's candidates into the touched buckets of a staging table; return the prior state read."""
+        key = STAGING_KEYS[table]
+        fresh = fresh.select("id", "pos", *STAGING_COLUMNS[table]).withColumn("bucket", self._bucket(key))
+        # Bucket numbers are bounded by the bucket count, so collecting them is safe.
+        touched = sorted(r["bucket"] for r in fresh.select("bucket").distinct().collect())
+        previous = self._state(table, touched, before=batch_id)
+        union = fresh if previous is None else previous.unionByName(fresh)
+        # Partitioning by bucket also satisfies the grouping by (bucket, key), so the merge
+        # needs no further shuffle and each bucket is written by a single task, as one file.
+        merged = keep_latest(union.repartition(self.buckets, "bucket"), ["bucket", key], ["id", "pos"])
+        merged.write.mode("overwrite").partitionBy("bucket").parquet(self._path(table, f"v={batch_id}"))
+        return previous
 
     def _update_totals(self, batch_id: int, fresh: DataFrame, previous: DataFrame | None) -> None:
         """Totals of version n = totals of n-1 + new winners - the versions they replaced."""
