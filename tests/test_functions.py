@@ -1,4 +1,4 @@
-"""Value-level rules checked on literal edge cases."""
+"""Value-level rules checked on literal edge cases; every value here is made up for the test."""
 
 import datetime as dt
 from decimal import Decimal
