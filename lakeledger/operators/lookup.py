@@ -58,3 +58,10 @@ def convert_to_usd(df: DataFrame, rates: DataFrame, currency: str, amounts: dict
     for target, amount in amounts.items():
         out = out.withColumn(target, (F.col(amount) * F.col(rate)).cast("decimal(28,10)"))
     return out.drop(code, rate)
+
+
+# The deduplicated lookups as SQL over label_map, used to cross-check lookup_maps.
+LOOKUP_MAPS_SQL = """
+SELECT lookup_name, lower(raw_value) AS raw_key, arg_min(normalized_value, seq) AS normalized_value
+FROM label_map
+GROUP BY lookup_name, lower(raw_value)"""

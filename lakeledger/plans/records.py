@@ -99,3 +99,21 @@ def json_paths(bronze: DataFrame, max_depth: int = 32) -> DataFrame:
             break
         level = nested
     return found.groupBy("path").agg(F.count(F.lit(1)).cast("long").alias("records"))
+
+
+# The quarantine as SQL over landed_records, used to cross-check validation_reasons.  It relies on a
+# strict JSON validator; inputs with bare NaN or duplicate keys are judged differently by some engines.
+QUARANTINE_REASONS_SQL = """
+WITH distinct_rows AS (SELECT DISTINCT file_name, record_pos, arrived_at, data FROM landed_records),
+judged AS (
+  SELECT file_name, record_pos, arrived_at,
+         CASE WHEN NOT json_valid(data) THEN 'not_json'
+              WHEN json_type(data) <> 'OBJECT' THEN 'not_object'
+              WHEN json_extract(data, '$.customer_id') IS NULL
+                   OR json_type(json_extract(data, '$.customer_id')) = 'NULL'
+                   OR (json_type(json_extract(data, '$.customer_id')) = 'VARCHAR'
+                       AND trim(json_extract_string(data, '$.customer_id'), ' ') = '') THEN 'no_customer_id'
+         END AS reason
+  FROM distinct_rows)
+SELECT file_name, record_pos, CAST(arrived_at AS TIMESTAMP) AS arrived_at, reason
+FROM judged WHERE reason IS NOT NULL"""
