@@ -47,7 +47,7 @@ def parse_record(text: Column, schema: T.StructType) -> Column:
 
     A field of the wrong shape gives NULL for that field only.  Spark's reader
     can return the leading fields of truncated text, so ``_corrupt_text`` is
-    set whenever the text was not read cleanly; :func:`object_or_null` uses it
+    set whenever the text was not read cleanly; :func:`is_json_object` uses it
     to decide which rows need a strict check.
     """
     with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
@@ -67,20 +67,3 @@ def is_json_object(text: Column, parsed: Column) -> Column:
     """
     suspect = parsed[CORRUPT].isNotNull() | ~text.rlike(r"\}[ \t\n\r]*$")
     return F.when(suspect, F.coalesce(json_kind(text) == "object", F.lit(False))).otherwise(F.lit(True))
-
-
-def object_or_null(text: Column, parsed: Column) -> Column:
-    """The parsed struct without its corrupt-text field, NULL unless the text is a JSON object."""
-    return F.when(is_json_object(text, parsed), parsed.dropFields(CORRUPT))
-
-
-def json_kind(text: Column) -> Column:
-    """'object', 'array', 'scalar', 'null' or NULL when the text is not strict JSON."""
-    first = F.regexp_extract(text, r"^[ \t\n\r]*(.)", 1)
-    return (
-        F.when(F.try_parse_json(text).isNull(), F.lit(None).cast("string"))
-        .when(first == "{", F.lit("object"))
-        .when(first == "[", F.lit("array"))
-        .when(first == "n", F.lit("null"))
-        .otherwise(F.lit("scalar"))
-    )

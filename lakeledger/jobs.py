@@ -20,7 +20,6 @@ from lakeledger.plans import profiling as P
 from lakeledger.plans import records as REC
 from lakeledger.plans import reports as R
 from lakeledger.plans.pipeline import lakehouse, row_counts
-from lakeledger.schemas import STAGING_COLUMNS
 from lakeledger.sources import landing
 from lakeledger.streaming.landing import LandingStream
 

@@ -6,7 +6,6 @@ import tempfile
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import functions as F
 
 from lakeledger.plans import silver as S
 from lakeledger.operators.lookup import lookup_maps
