@@ -35,3 +35,17 @@ def test_bronze_ids_follow_arrival_order(spark, data_dir):
     assert [g[0] for g in got] == list(range(1, len(want) + 1))
     # Identical re-delivered rows may swap ids; compare the texts in id order.
     assert [g[1] for g in got] == [w[1] for w in want]
+
+
+def test_staging_does_not_depend_on_partitioning(spark, data_dir):
+    source = f"{data_dir}/sf0.001"
+    bronze = bronze_records(landed_records(spark, source), dt.datetime(2026, 1, 1))
+    before = {n: sorted(map(tuple, df.collect()), key=_key) for n, df in stage_all(parse_bronze(bronze)).items()}
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        bronze = bronze_records(landed_records(spark, source).repartition(5), dt.datetime(2026, 1, 1))
+        after = {n: sorted(map(tuple, df.collect()), key=_key) for n, df in stage_all(parse_bronze(bronze)).items()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    assert before == after
