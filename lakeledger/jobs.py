@@ -362,8 +362,10 @@ def customer_behavior_clusters(spark: SparkSession, source_dir: str) -> DataFram
     """Segment customers by holdings, activity and digital engagement with k-means."""
     lh = lakehouse(spark, source_dir)
     features = M.behaviour_features(R.customer_360(lh.silver(), lh.gold()), lh.silver()["dim_digital_engagement"])
-    model, assigned = M.fit_clusters(features)
+    model, assigned, silhouette = M.fit_clusters(features)
     model.write().overwrite().save(lh.warehouse.path("models", "customer_clusters"))
+    lh.warehouse.write("models", "customer_clusters_metrics", spark.createDataFrame(
+        [("silhouette", silhouette)], "metric string, value double"))
     return lh.warehouse.write("models", "customer_clusters", assigned)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.evaluation import BinaryClassificationEvaluator, ClusteringEvaluator
 from pyspark.ml.feature import Imputer, OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -96,14 +96,15 @@ def behaviour_features(customer_360: DataFrame, engagement: DataFrame) -> DataFr
     ).fillna(0.0, subset=["digital"])
 
 
-def fit_clusters(features: DataFrame, k: int = 5, seed: int = 7) -> tuple[PipelineModel, DataFrame]:
-    """K-means on standardised behaviour features; one cluster per customer."""
+def fit_clusters(features: DataFrame, k: int = 5, seed: int = 7) -> tuple[PipelineModel, DataFrame, float]:
+    """K-means on standardised behaviour features; one cluster per customer, and the silhouette score."""
     pipeline = Pipeline(stages=[
         VectorAssembler(inputCols=BEHAVIOUR_FEATURES, outputCol="raw_features"),
         StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True),
         KMeans(featuresCol="features", predictionCol="cluster", k=k, seed=seed, maxIter=40),
     ])
     model = pipeline.fit(features)
-    assigned = model.transform(features).select("customer_id", F.col("cluster").cast("int").alias("cluster"),
-                                                *BEHAVIOUR_FEATURES)
-    return model, assigned
+    transformed = model.transform(features)
+    silhouette = ClusteringEvaluator(featuresCol="features", predictionCol="cluster").evaluate(transformed)
+    assigned = transformed.select("customer_id", F.col("cluster").cast("int").alias("cluster"), *BEHAVIOUR_FEATURES)
+    return model, assigned, silhouette

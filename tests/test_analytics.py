@@ -95,3 +95,12 @@ def test_contact_groups_on_made_up_customers(spark):
     df = spark.createDataFrame(rows, "customer_id string, email string, is_email_valid boolean, phone_number string")
     got = {r["customer_id"]: (r["group_id"], r["group_size"]) for r in shared_contact_groups(df).collect()}
     assert got == {"A": ("A", 3), "B": ("A", 3), "C": ("A", 3), "D": ("D", 2), "E": ("D", 2)}
+
+
+def test_clusters_cover_every_customer(spark, source):
+    assigned = jobs.customer_behavior_clusters(spark, source).collect()
+    customers = lakehouse(spark, source).silver()["dim_customer"].where(F.col("customer_id").isNotNull()).count()
+    assert len(assigned) == customers == len({r["customer_id"] for r in assigned})
+    assert {r["cluster"] for r in assigned} <= set(range(5))
+    metrics = lakehouse(spark, source).warehouse.read("models", "customer_clusters_metrics").collect()
+    assert -1.0 <= metrics[0]["value"] <= 1.0
