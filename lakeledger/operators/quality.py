@@ -110,9 +110,11 @@ def orphans(parent: DataFrame, parent_column: str, children: list[tuple[str, Dat
         stacked = part if stacked is None else stacked.unionByName(part)
     keys = parent.select(F.col(parent_column).cast("string").alias("_parent_key"))
     missing = stacked.join(keys, F.col("value") == F.col("_parent_key"), "left_anti")
-    found = missing.groupBy("table_name", "column_name").agg(
-        F.count(F.lit(1)).cast("long").alias("orphans"),
-        F.count_distinct("value").cast("long").alias("distinct_orphans"))
+    # Per value first, then per column: no DISTINCT aggregate funnels one column's values to one task.
+    per_value = missing.groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    found = per_value.groupBy("table_name", "column_name").agg(
+        F.sum("n").cast("long").alias("orphans"),
+        F.count(F.lit(1)).cast("long").alias("distinct_orphans"))
     pairs = ", ".join(f"{sql_literal(t)}, {sql_literal(c)}" for t, _, c in children)
     listed = spark.range(1).selectExpr(f"stack({len(children)}, {pairs}) AS (table_name, column_name)",
                                        "0L AS orphans", "0L AS distinct_orphans")

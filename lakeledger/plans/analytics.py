@@ -57,8 +57,10 @@ def shared_contact_groups(customers: DataFrame) -> DataFrame:
     phones = c.where(F.col("phone_number").isNotNull()).select(
         F.col("customer_id").alias("entity"), F.concat(F.lit("phone:"), F.col("phone_number")).alias("attribute"))
     # Attributes held by one customer only link nothing; drop them before iterating.
-    edges = emails.unionByName(phones)
-    shared = edges.groupBy("attribute").agg(F.count_distinct("entity").alias("n")).where("n >= 2").select("attribute")
+    edges = emails.unionByName(phones).distinct()
+    # Distinct edges first, then a plain count per attribute: a very common attribute is
+    # spread over reducers by the distinct step and combined map-side by the count.
+    shared = edges.groupBy("attribute").agg(F.count(F.lit(1)).alias("n")).where("n >= 2").select("attribute")
     linked = edges.join(shared, "attribute")
     groups = connected_components(linked)
     sizes = groups.groupBy("component").agg(F.count(F.lit(1)).cast("long").alias("group_size"))

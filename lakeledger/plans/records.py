@@ -59,9 +59,16 @@ def profile_duplicates(parsed: DataFrame) -> DataFrame:
 
 
 def duplicate_key_report(parsed: DataFrame) -> DataFrame:
-    per_key = key_candidates(parsed).groupBy("entity", "key").agg(
-        F.count(F.lit(1)).cast("long").alias("occurrences"),
-        F.count_distinct("id").cast("long").alias("records"))
+    """Keys seen at least twice, with their occurrences and the number of records holding them.
+
+    Counted in two grouped steps, (entity, key, record) then (entity, key),
+    rather than with a DISTINCT aggregate: the first step spreads a key held
+    by many records over many reducers, and the second combines map-side.
+    """
+    per_record = key_candidates(parsed).groupBy("entity", "key", "id").agg(F.count(F.lit(1)).alias("n"))
+    per_key = per_record.groupBy("entity", "key").agg(
+        F.sum("n").cast("long").alias("occurrences"),
+        F.count(F.lit(1)).cast("long").alias("records"))
     return per_key.where("occurrences >= 2")
 
 

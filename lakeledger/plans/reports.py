@@ -53,8 +53,9 @@ def products_per_customer(product_summary: DataFrame) -> DataFrame:
     per_customer = product_summary.groupBy("customer_id").agg(
         F.first("customer_segment").alias("customer_segment"),
         F.first("total_product_count").alias("total_product_count"))
+    # One row per customer now, so a plain count is the distinct count (and combines map-side).
     return per_customer.groupBy("customer_segment").agg(
-        F.count_distinct("customer_id").cast("long").alias("customers"),
+        F.count(F.lit(1)).cast("long").alias("customers"),
         F.avg(F.col("total_product_count").cast("double")).alias("avg_products"))
 
 
@@ -94,19 +95,30 @@ def interest_by_loan_type(portfolio: DataFrame) -> DataFrame:
                       _share_of_total("monthly_interest_usd").alias("share"))
 
 
+def _per_customer(revenue: DataFrame, group: str) -> DataFrame:
+    """Revenue rows reduced to one per (group, customer) before counting customers per group.
+
+    Grouping by the customer first spreads a large group over many reducers;
+    counting the reduced rows then combines map-side, where a DISTINCT
+    aggregate would send every customer of a group to one task.
+    """
+    return revenue.groupBy(group, "customer_id").agg(
+        F.sum("total_revenue_usd").alias("revenue"), F.sum("transaction_count").alias("rows"))
+
+
 def revenue_by_segment(revenue: DataFrame) -> DataFrame:
-    per = revenue.groupBy("customer_segment").agg(
-        F.count_distinct("customer_id").cast("long").alias("customers"),
-        _exact_sum("total_revenue_usd", "decimal(38,2)").alias("total_revenue_usd"))
+    per = _per_customer(revenue, "customer_segment").groupBy("customer_segment").agg(
+        F.count("customer_id").cast("long").alias("customers"),
+        F.sum("revenue").cast("decimal(38,2)").alias("total_revenue_usd"))
     return per.select("customer_segment", "customers", "total_revenue_usd",
                       F.try_divide(F.col("total_revenue_usd").cast("double"), F.col("customers")).alias("revenue_per_customer"))
 
 
 def revenue_by_source(revenue: DataFrame) -> DataFrame:
-    return revenue.groupBy("channel").agg(
-        _exact_sum("total_revenue_usd", "decimal(38,2)").alias("total_revenue_usd"),
-        F.sum("transaction_count").cast("long").alias("transaction_count"),
-        F.count_distinct("customer_id").cast("long").alias("customers"))
+    return _per_customer(revenue, "channel").groupBy("channel").agg(
+        F.sum("revenue").cast("decimal(38,2)").alias("total_revenue_usd"),
+        F.sum("rows").cast("long").alias("transaction_count"),
+        F.count("customer_id").cast("long").alias("customers"))
 
 
 def fee_revenue_by_channel(patterns: DataFrame) -> DataFrame:
