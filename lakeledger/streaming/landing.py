@@ -138,6 +138,9 @@ class LandingStream:
         """Merge a batch's candidates into the touched buckets of a staging table; return the prior state read."""
         key = STAGING_KEYS[table]
         fresh = fresh.select("id", "pos", *STAGING_COLUMNS[table]).withColumn("bucket", self._bucket(key))
+        # Latest per key within the batch first: the partial aggregate collapses a key re-sent in
+        # many records map-side, before anything is shuffled by bucket.
+        fresh = keep_latest(fresh, ["bucket", key], ["id", "pos"])
         # Bucket numbers are bounded by the bucket count, so collecting them is safe.
         touched = sorted(r["bucket"] for r in fresh.select("bucket").distinct().collect())
         previous = self._state(table, touched, before=batch_id)
