@@ -9,7 +9,7 @@ import pytest
 import bruteforce
 import bruteforce_gold as BG
 import bruteforce_silver as BS
-from lakeledger.plans.pipeline import Lakehouse
+from lakeledger.plans.pipeline import lakehouse
 
 AS_OF = dt.date(2026, 1, 1)
 KEYS = {"fct_customer_profile": ("customer_id",), "fct_product_summary": ("account_id",),
@@ -29,7 +29,7 @@ def both(request, spark, data_dir):
 
     staging = bruteforce.staging_tables(read("landed_records"))
     lookups = BS.Lookups(read("label_map"), read("usd_rates"), read("country_currency"))
-    return Lakehouse(spark, source, AS_OF).gold(), BG.gold(BS.silver(staging, lookups, AS_OF))
+    return lakehouse(spark, source, AS_OF).gold(), BG.gold(BS.silver(staging, lookups, AS_OF))
 
 
 @pytest.mark.parametrize("table", list(KEYS))
