@@ -307,8 +307,12 @@ def normalize_labels(spark: SparkSession, source_dir: str) -> DataFrame:
 # -- raw-record jobs -------------------------------------------------------------------
 
 def record_validation_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Write the landed records that are not usable customer objects to the quarantine table."""
+    """Write the landed records that are not usable customer objects to the quarantine table.
+
+    The usable rows are passed on unchanged to ``validated/landed_records``.
+    """
     lh = lakehouse(spark, source_dir)
+    lh.warehouse.write("validated", "landed_records", REC.valid_records(lh.landed()))
     return lh.warehouse.write("quarantine", "landed_records", REC.validation_reasons(lh.landed()))
 
 

@@ -90,7 +90,12 @@ class Lakehouse:
         return {n: self.table("staging", n) for n in STAGING_TABLES}
 
     def build_lookups(self) -> DataFrame:
-        return self._write("raw", "label_lookups", lookup_maps(landing.label_map(self.spark, self.source_dir)))
+        """Write the deduplicated lookups to the raw layer, one folder per lookup."""
+        maps = lookup_maps(landing.label_map(self.spark, self.source_dir))
+        stored = self.warehouse.write("raw", "label_lookups", maps, partition_by=["lookup_name"])
+        ordered = stored.select("lookup_name", "raw_key", "normalized_value")
+        self._tables[("raw", "label_lookups")] = ordered
+        return ordered
 
     def lookups(self) -> DataFrame:
         if ("raw", "label_lookups") not in self._tables:

@@ -15,25 +15,33 @@ from lakeledger.schemas import CHILD_ARRAYS, STAGING_KEYS
 ENTITIES = {"stg_accounts": "account", "stg_loans": "loan", "stg_transactions": "transaction"}
 
 
-def validation_reasons(landed: DataFrame) -> DataFrame:
-    """Landed rows that are not usable customer objects, with the first failing reason.
-
-    Distinct rows only: the (few) failing rows are de-duplicated after the
-    filter, so the full record texts are never shuffled.
-    """
+def _judged(landed: DataFrame) -> DataFrame:
     id_only = T.StructType([T.StructField("customer_id", T.StringType())])
-    read = landed.select("file_name", "record_pos", "arrived_at", "data",
-                         parse_record(F.col("data"), id_only).alias("raw"))
+    read = landed.select("*", parse_record(F.col("data"), id_only).alias("_raw"))
     data = F.col("data")
     # Only rows not read cleanly as an object pay for the strict parse.
-    kind = F.when(is_json_object(data, F.col("raw")), F.lit("object")).otherwise(json_kind(data))
-    cid = F.col("raw.customer_id")
+    kind = F.when(is_json_object(data, F.col("_raw")), F.lit("object")).otherwise(json_kind(data))
+    cid = F.col("_raw.customer_id")
     reason = (
         F.when(kind.isNull(), F.lit("not_json"))
         .when(kind != "object", F.lit("not_object"))
         .when(cid.isNull() | (trim_spaces(cid) == ""), F.lit("no_customer_id"))
     )
-    flagged = read.select("file_name", "record_pos", "arrived_at", "data", reason.alias("reason"))
+    return read.withColumn("reason", reason).drop("_raw")
+
+
+def valid_records(landed: DataFrame) -> DataFrame:
+    """The landed rows that are usable customer objects, passed on unchanged."""
+    return _judged(landed).where(F.col("reason").isNull()).drop("reason")
+
+
+def validation_reasons(landed: DataFrame) -> DataFrame:
+    """Landed rows that are not usable customer objects, with the first failing reason.
+
+    Distinct rows only: the (few) failing rows are de-duplicated after the
+    filter, so the full record texts are never shuffled.
+    """
+    flagged = _judged(landed.select("file_name", "record_pos", "arrived_at", "data"))
     return flagged.where(F.col("reason").isNotNull()).dropDuplicates(
         ["file_name", "record_pos", "arrived_at", "data"]).select("file_name", "record_pos", "arrived_at", "reason")
 

@@ -72,3 +72,12 @@ def test_quarantine(spark, source, landed):
     got = [(r["file_name"], r["record_pos"], r["arrived_at"], r["reason"]) for r in rows]
     assert len(got) == len(set(got))
     assert set(got) == want
+
+
+def test_valid_rows_pass_on_unchanged(spark, source, landed):
+    from lakeledger.plans.records import valid_records
+    rows = valid_records(spark.read.parquet(f"{source}/landed_records.parquet")).collect()
+    failing = {(r["file_name"], r["record_pos"]) for r in jobs.record_validation_quarantine(spark, source).collect()}
+    kept = [r for r in landed if (r["file_name"], r["record_pos"]) not in failing]
+    assert sorted(r["data"] for r in rows) == sorted(r["data"] for r in kept)
+    assert rows[0].asDict().keys() == landed[0].keys()
