@@ -61,11 +61,16 @@ def _signed_totals(transactions: DataFrame, sign: int) -> DataFrame:
 
 
 class LandingStream:
-    """A restartable stream from a landing folder into bronze, staging and daily totals."""
+    """A restartable stream from a landing folder into bronze, staging and daily totals.
+
+    ``files_per_batch`` bounds a micro-batch (files are taken oldest first);
+    ``buckets`` is the number of hash buckets of the staging state, which
+    should grow with the data so that a bucket stays a comfortable task.
+    """
 
     def __init__(self, spark: SparkSession, landing_path: str, warehouse: Warehouse,
                  label_map: DataFrame, usd_rates: DataFrame, base_path: str | None = None,
-                 files_per_batch: int = 1, buckets: int = 64):
+                 files_per_batch: int = 64, buckets: int = 64):
         self.spark = spark
         self.landing_path = landing_path
         self.base_path = base_path

@@ -49,13 +49,15 @@ def streamed(spark, data_dir):
     source = f"{data_dir}/sf0.01"
     folder, paths = _split_landing(source, 4)
     wh = Warehouse(spark)
-    stream = LandingStream(spark, folder, wh, landing.label_map(spark, source), landing.usd_rates(spark, source))
+    stream = LandingStream(spark, folder, wh, landing.label_map(spark, source), landing.usd_rates(spark, source),
+                           files_per_batch=1)
     # Only the first file has landed: process it, then "restart" with a new stream object.
     _deliver(paths[0], folder, 1_000_000)
     stream.run()
     for i, p in enumerate(paths[1:], start=1):
         _deliver(p, folder, 1_000_000 + i)
-    restarted = LandingStream(spark, folder, wh, landing.label_map(spark, source), landing.usd_rates(spark, source))
+    restarted = LandingStream(spark, folder, wh, landing.label_map(spark, source), landing.usd_rates(spark, source),
+                              files_per_batch=1)
     restarted.run()
     batch = Lakehouse(spark, source, dt.date(2026, 1, 1))
     return restarted, batch, source
