@@ -39,3 +39,29 @@ def rank_in_groups(df: DataFrame, group: str, order: str, rank_out: str = "rank"
     if size_out:
         ranked = ranked.withColumn(size_out, F.col("_size").cast("long"))
     return ranked.drop("_slice", "_offset", "_size")
+
+
+def global_row_number(df: DataFrame, order: list, out: str = "row_number", partitions: int | None = None) -> DataFrame:
+    """1-based position of every row in a total order, without a window over one partition.
+
+    Rows are range-partitioned by the order (equal keys share a partition and
+    partition i sorts before partition i+1); the partitioned rows are
+    checkpointed so the sampled range bounds, and with them each row's
+    partition, stay fixed; then position = rows in earlier partitions + rank
+    within the partition.  Only one row per partition reaches the offsets
+    window.
+    """
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select(
+        "_part",
+        F.coalesce(F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)),
+                   F.lit(0)).alias("_offset"))
+    within = Window.partitionBy("_part").orderBy(*order)
+    # One row per partition: bounded by the partition count, safe to broadcast.
+    return (
+        ranged.join(F.broadcast(offsets), "_part")
+        .withColumn(out, (F.col("_offset") + F.row_number().over(within)).cast("long"))
+        .drop("_part", "_offset")
+    )

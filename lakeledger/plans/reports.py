@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeledger.operators.ranking import global_row_number
+
 
 def _count():
     return F.count(F.lit(1)).cast("long")
@@ -75,9 +77,10 @@ def category_spend_ranking(patterns: DataFrame, k: int | None = None) -> DataFra
     """Categories ranked by US-dollar volume, NULL totals last, ties by category (binary order)."""
     per = patterns.groupBy("category").agg(
         _exact_sum("amount_usd").alias("total_usd"), _count().alias("transaction_count"))
-    order = Window.orderBy(F.col("total_usd").desc_nulls_last(), F.col("category").asc_nulls_last())
-    ranked = per.select(F.row_number().over(order).cast("int").alias("spend_rank"),
-                        "category", "total_usd", "transaction_count")
+    order = [F.col("total_usd").desc_nulls_last(), F.col("category").asc_nulls_last()]
+    # Categories are free text: rank them without funnelling every category into one task.
+    ranked = global_row_number(per, order, "spend_rank").select(
+        F.col("spend_rank").cast("int").alias("spend_rank"), "category", "total_usd", "transaction_count")
     return ranked.where(F.col("spend_rank") <= k) if k is not None else ranked
 
 

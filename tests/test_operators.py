@@ -72,3 +72,18 @@ def test_lookup_csv(spark, tmp_path):
     (tmp_path / "loan_status.csv").write_text("raw_value,normalized_value\nlate,Delinquent\nLATE,Default\n")
     rows = read_lookup_csv(spark, str(tmp_path), ["raw_value", "normalized_value"]).orderBy("seq").collect()
     assert [(r["raw_value"], r["seq"]) for r in rows] == [("late", 1), ("LATE", 2)]
+
+
+def test_global_row_number(spark):
+    from pyspark.sql import functions as F
+
+    from lakeledger.operators.ranking import global_row_number
+    rng = random.Random(3)
+    rows = [(f"c{i:03d}" if i % 17 else None, rng.choice([None, 1.0, 2.0, 2.0, 3.5, rng.random()])) for i in range(300)]
+    df = spark.createDataFrame(rows, "c string, v double")
+    order = [F.col("v").desc_nulls_last(), F.col("c").asc_nulls_last()]
+    got = [(r["c"], r["v"]) for r in global_row_number(df, order, "n", partitions=7).orderBy("n").collect()]
+    want = sorted(rows, key=lambda r: (r[1] is None, -(r[1] or 0), r[0] is None, r[0] or ""))
+    assert got == want
+    numbers = sorted(r["n"] for r in global_row_number(df, order, "n", partitions=7).collect())
+    assert numbers == list(range(1, 301))
