@@ -1,6 +1,6 @@
 """The declared and hand-written checks of the silver and gold layers.
 
-Declared checks follow each table's column contract: U unique, N not NULL,
+Declared checks follow each table's column declarations: U unique, N not NULL,
 A accepted values, R a foreign key (customer_id to dim_customer, account_id
 to fct_account, any ``*_date_key`` to dim_date).  Hand-written checks are
 business rules.  A report has one row per check with its failure count.
