@@ -15,10 +15,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeledger.storage import shared_root
+
 
 def connected_components(edges: DataFrame, entity: str = "entity", attribute: str = "attribute",
                          max_rounds: int = 1000) -> DataFrame:
     """(entity, component): component is the smallest entity id connected to it."""
+    shared_root(edges.sparkSession)  # checkpoints below go to the shared folder
     edges = edges.select(entity, attribute).distinct().checkpoint()
     labels = edges.select(entity).distinct().withColumn("label", F.col(entity)).checkpoint()
     for _ in range(max_rounds):

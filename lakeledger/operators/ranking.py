@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakeledger.storage import shared_root
+
 
 def rank_in_groups(df: DataFrame, group: str, order: str, rank_out: str = "rank",
                    size_out: str | None = None, slice_width: int = 1 << 16) -> DataFrame:
@@ -51,6 +53,7 @@ def global_row_number(df: DataFrame, order: list, out: str = "row_number", parti
     within the partition.  Only one row per partition reaches the offsets
     window.
     """
+    shared_root(df.sparkSession)  # checkpoints below go to the shared folder
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     ranged = df.repartitionByRange(n, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
     sizes = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))

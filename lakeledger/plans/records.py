@@ -11,6 +11,7 @@ from lakeledger.functions.text import trim_spaces
 from lakeledger.operators.ranking import rank_in_groups
 from lakeledger.plans.staging import child_candidates
 from lakeledger.schemas import CHILD_ARRAYS, STAGING_KEYS
+from lakeledger.storage import shared_root
 
 ENTITIES = {"stg_accounts": "account", "stg_loans": "loan", "stg_transactions": "transaction"}
 
@@ -99,6 +100,7 @@ def json_paths(bronze: DataFrame, max_depth: int = 32) -> DataFrame:
     surviving a lost executor) and the loop stops at the first level
     without nested objects.
     """
+    shared_root(bronze.sparkSession)  # checkpoints below go to the shared folder
     objects = bronze.select("id", F.try_parse_json("data").alias("v")).where(
         F.schema_of_variant("v").startswith("OBJECT"))
     level = objects.selectExpr("id", "'' as prefix", "v")

@@ -15,8 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
-    """Return the shared checkpoint folder, creating a local one only in local mode."""
+    """Return the shared checkpoint folder, creating a local one only in local mode.
+
+    A folder named in the session's settings is also given to the SparkContext, so that
+    ``DataFrame.checkpoint()`` writes there even when the setting was made after start-up.
+    """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if root and not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if root:
