@@ -1,13 +1,11 @@
-"""Connected components of a bipartite graph of entities and shared attributes.
-
-Entities (customers) are linked through attribute nodes (an email, a phone
-number).  Labels start as each entity's own id and are propagated as minima:
-attribute label = min over its entities, entity label = min over its
-attributes and itself.  Both steps are grouped aggregates, so a very common
-attribute is reduced map-side before the shuffle instead of being expanded
-into all pairs of its entities.  Each round's labels are checkpointed to the
-shared checkpoint folder to cut the lineage; the loop ends when no label
-changes.
+"""Connected components of a graph given as links, for graphs of any size and shape.
+
+Every round rewires each node to the smallest neighbour it can see: first each node hangs its larger
+neighbours onto its smallest neighbour, then its smaller ones (star contraction).  Chains halve from round
+to round, so the rounds grow with the logarithm of the longest chain.  Both steps are a grouped minimum,
+combined before the shuffle, and a join that adaptive execution can split for a node with very many
+neighbours; no pairs of neighbours are ever formed.  Each round's links are written to the shared folder,
+which keeps the plan short and lets a lost executor be replaced.
 """
 
 from __future__ import annotations
@@ -15,23 +13,53 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeledger.storage import shared_root
-
-
-def connected_components(edges: DataFrame, entity: str = "entity", attribute: str = "attribute",
-                         max_rounds: int = 1000) -> DataFrame:
-    """(entity, component): component is the smallest entity id connected to it."""
-    shared_root(edges.sparkSession)  # checkpoints below go to the shared folder
-    edges = edges.select(entity, attribute).distinct().checkpoint()
-    labels = edges.select(entity).distinct().withColumn("label", F.col(entity)).checkpoint()
-    for _ in range(max_rounds):
-        attr_labels = edges.join(labels, entity).groupBy(attribute).agg(F.min("label").alias("attr_label"))
-        proposed = edges.join(attr_labels, attribute).groupBy(entity).agg(F.min("attr_label").alias("proposed"))
-        updated = labels.join(proposed, entity, "left").select(
-            entity, F.least(F.col("label"), F.coalesce(F.col("proposed"), F.col("label"))).alias("label"),
-            (F.col("proposed") < F.col("label")).alias("_changed")).checkpoint()
-        changed = updated.where("_changed").limit(1).count()
-        labels = updated.drop("_changed")
-        if changed == 0:
+from lakeledger.storage import store
+
+
+def _rewire(links: DataFrame, larger: bool) -> DataFrame:
+    """One half of a round over (a, b): hang the larger or the smaller neighbours of each node onto its minimum."""
+    if larger:
+        both = links.unionAll(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    else:
+        both = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    lowest = both.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("low", "a"))
+    joined = both.join(lowest, "a")
+    if larger:
+        moved = joined.where(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("low").alias("b"))
+    else:
+        moved = joined.select(F.col("b").alias("a"), F.col("low").alias("b")).unionAll(
+            lowest.select("a", F.col("low").alias("b")))
+    return moved.where(F.col("a") != F.col("b")).distinct()
+
+
+def linked_components(links: DataFrame) -> DataFrame:
+    """(node, component) for every node of the links (a, b): component is the smallest node connected to it.
+
+    Links are undirected and may repeat; links with a NULL end and links of a node to itself are ignored,
+    and a node without other links does not appear.
+    """
+    current = store(links.select("a", "b").where(F.col("a") != F.col("b")).distinct())
+    state = None
+    while True:
+        current = store(_rewire(_rewire(current, larger=True), larger=False))
+        # Once every node hangs on its minimum, a round returns the same links.
+        seen = current.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if seen == state:
             break
-    return labels.withColumnRenamed("label", "component")
+        state = seen
+    return current.select(F.col("a").alias("node"), F.col("b").alias("component")).unionAll(
+        current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+
+
+def connected_components(edges: DataFrame, entity: str = "entity", attribute: str = "attribute") -> DataFrame:
+    """(entity, component) of entities that share attributes, directly or through others.
+
+    Entities of an attribute are linked to its smallest entity, one link each, so an attribute that very
+    many entities share stays linear in their number.
+    """
+    edges = edges.select(entity, attribute).distinct()
+    centres = edges.groupBy(attribute).agg(F.min(entity).alias("b"))
+    components = linked_components(edges.join(centres, attribute).select(F.col(entity).alias("a"), "b"))
+    entities = edges.select(entity).distinct()
+    return entities.join(components.withColumnRenamed("node", entity), entity, "left").select(
+        entity, F.coalesce("component", F.col(entity)).alias("component"))

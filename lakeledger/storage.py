@@ -35,6 +35,17 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
+def store(df: DataFrame) -> DataFrame:
+    """Write ``df`` once as Parquet under the shared folder and return a scan of the written files.
+
+    The result no longer depends on the executors that computed it, and later steps that read it
+    several times do not compute it again.
+    """
+    path = f"{shared_root(df.sparkSession)}/stored-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class Warehouse:
     """A set of layer folders (bronze, staging, silver, gold, ...) under one root.
 
