@@ -73,12 +73,17 @@ def _flips(bits: range, count: int) -> list[int]:
     return [_signed(sum(1 << b for b in chosen)) for chosen in combinations(bits, count)]
 
 
+def _spread(rows: DataFrame) -> DataFrame:
+    """Deal few narrow rows to all tasks before each of them is turned into very many."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fingerprint")
+
+
 def _with_neighbours(fingerprints: DataFrame, max_bits: int) -> DataFrame:
     """Fingerprints that may have a neighbour: another one is near enough in one of their two halves."""
     half = _BITS // 2
     radius = max_bits // 2
     masks = [m for n in range(radius + 1) for m in _flips(range(half), n)]
-    halves = fingerprints.select("fingerprint", F.explode(F.array(
+    halves = _spread(fingerprints).select("fingerprint", F.explode(F.array(
         F.struct(F.lit(0).alias("side"), F.col("fingerprint").bitwiseAND((1 << half) - 1).alias("value")),
         F.struct(F.lit(1).alias("side"), F.shiftrightunsigned("fingerprint", half).alias("value")))).alias("_half")
     ).select("fingerprint", "_half.*")
@@ -86,7 +91,8 @@ def _with_neighbours(fingerprints: DataFrame, max_bits: int) -> DataFrame:
         "side", F.col("value").bitwiseXOR(F.col("mask")).alias("value"), (F.col("mask") == 0).alias("own"))
     shared = reached.groupBy("side", "value").agg(F.count(F.lit(1)).alias("n"), F.max("own").alias("own")).where(
         "own and n > 1").select("side", "value")
-    return halves.join(shared, ["side", "value"], "left_semi").select("fingerprint").distinct()
+    # The planner does not foresee how many rows an explode makes, so it must not choose to broadcast them.
+    return halves.join(shared.hint("merge"), ["side", "value"], "left_semi").select("fingerprint").distinct()
 
 
 def fingerprint_links(fingerprints: DataFrame, max_bits: int = 3) -> DataFrame:
@@ -102,7 +108,7 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int = 3) -> DataFrame:
     nodes = store(_with_neighbours(fingerprints.select("fingerprint").distinct(), max_bits))
 
     def variants(rows: DataFrame, masks: list[int], inner: bool) -> DataFrame:
-        return rows.select("fingerprint", F.explode(F.array(*map(F.lit, masks))).alias("mask")).select(
+        return _spread(rows).select("fingerprint", F.explode(F.array(*map(F.lit, masks))).alias("mask")).select(
             F.col("fingerprint").bitwiseXOR(F.col("mask")).alias("variant"), "fingerprint", F.lit(inner).alias("inner"))
 
     emitted = variants(nodes, close, True)
@@ -114,7 +120,7 @@ def fingerprint_links(fingerprints: DataFrame, max_bits: int = 3) -> DataFrame:
     centres = emitted.groupBy("variant").agg(
         F.min(F.when(F.col("inner"), F.col("fingerprint"))).alias("centre"), F.count(F.lit(1)).alias("n")).where(
         "n > 1 and centre is not null")
-    links = emitted.join(centres, "variant").select(F.col("fingerprint").alias("a"), F.col("centre").alias("b"))
+    links = emitted.join(centres.hint("merge"), "variant").select(F.col("fingerprint").alias("a"), F.col("centre").alias("b"))
     return links.where((F.col("a") != F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)).distinct()
 
 
