@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from lakeledger.llm.decontamination import contaminated_passages
 from lakeledger.llm.mixing import mix_sources, source_targets
 from lakeledger.llm.personal_data import KINDS, find_personal_data
 from lakeledger.llm.simhash import near_duplicate_groups
+from lakeledger.llm.token_counts import count_tokens, read_vocabulary
+from lakeledger.llm.top_k import top_k
 from lakeledger.llm.toxicity import SeverityModel, fit_severity, score_severity
 from lakeledger.llm.words import WORD
 from lakeledger.operators.ranking import global_row_number
@@ -43,6 +47,21 @@ def mix_by_source_order(documents: DataFrame) -> DataFrame:
     return mix_sources(sizes, source_targets(store(ranked.select("source", "source_size", weights.alias("weight")))))
 
 
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 largest whole-number inner products of every twentieth embedding with all others."""
+    vectors = _table(spark, folder, "embeddings").select(
+        "vec_id", F.transform("embedding", lambda x: x.cast("double")).alias("vector")).where(
+        F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))))
+    whole = vectors.select("vec_id", F.transform("vector", lambda x: F.floor(x * 64)).alias("vector"))
+    return top_k(whole, whole.where("vec_id % 20 = 0"))
+
+
+def document_tokens(spark: SparkSession, folder: str, vocabulary: str | None = None) -> DataFrame:
+    """Words and word pieces of every document, by a vocabulary file (default: in the folder TOKENIZER_DIR)."""
+    pieces = read_vocabulary(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    return count_tokens(_table(spark, folder, "documents"), pieces)
+
+
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint in hexadecimal and the smallest id of its near-duplicate group."""
     groups = near_duplicate_groups(_table(spark, folder, "documents"), shingle_words=3, max_bits=3)

@@ -75,7 +75,7 @@ def _flips(bits: range, count: int) -> list[int]:
 
 def _spread(rows: DataFrame) -> DataFrame:
     """Deal few narrow rows to all tasks before each of them is turned into very many."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fingerprint")
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
 def _with_neighbours(fingerprints: DataFrame, max_bits: int) -> DataFrame:
