@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from lakeledger.llm.decontamination import contaminated_passages
 from lakeledger.llm.mixing import mix_sources, source_targets
 from lakeledger.llm.personal_data import KINDS, find_personal_data
+from lakeledger.llm.relative_lz import remove_repeated_sequences
 from lakeledger.llm.simhash import near_duplicate_groups
+from lakeledger.llm.suffix_repeats import remove_repeated_strings
 from lakeledger.llm.token_counts import count_tokens, read_vocabulary
 from lakeledger.llm.top_k import top_k
 from lakeledger.llm.toxicity import SeverityModel, fit_severity, score_severity
@@ -90,3 +92,13 @@ def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
 
     return find_personal_data(_table(spark, folder, "documents")).select(
         "doc_id", *map(number, KINDS), F.sha2(joined("base"), 256).alias("base_sha256"), joined("spans").alias("spans"))
+
+
+def repeated_bytes_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 400-byte strings that occur more than once."""
+    return remove_repeated_strings(_table(spark, folder, "documents"), length=400)
+
+
+def repeated_words_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the 35-word sequences that occur more than once."""
+    return remove_repeated_sequences(_table(spark, folder, "documents"), words=35)
