@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeledger.llm.decontamination import contaminated_passages
+from lakeledger.llm.language_model import score_texts
 from lakeledger.llm.mixing import mix_sources, source_targets
 from lakeledger.llm.personal_data import KINDS, find_personal_data
 from lakeledger.llm.relative_lz import remove_repeated_sequences
@@ -102,3 +103,9 @@ def repeated_bytes_removed(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_words_removed(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the 35-word sequences that occur more than once."""
     return remove_repeated_sequences(_table(spark, folder, "documents"), words=35)
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-probability of every document by a language model that a fixed seventh of them is held out from."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return score_texts(_table(spark, folder, "documents").select("doc_id", "text", held_out.alias("held_out")))
