@@ -26,12 +26,16 @@ from lakeledger.storage import store
 SUBWORD_BYTES = 3
 SUBWORDS = 254
 OTHER, END, PAD = SUBWORDS, SUBWORDS + 1, SUBWORDS + 2
+#: Subwords of one group of the output layer.
+GROUP = 16
 #: Words scored by a window, with as many words of context before the first of them.
 STEP = 32
 WIDTH = 16
 #: Words whose counts every task holds; those of rarer words are joined.
 COMMON_WORDS = 1 << 18
+#: Windows of a training step, and of a scoring step, whose numbers then fit the processor's cache.
 _BATCH = 128
+_SCORED = 16
 
 
 class Attention(NamedTuple):
@@ -42,6 +46,8 @@ class Attention(NamedTuple):
     key: np.ndarray
     value: np.ndarray
     distance: np.ndarray
+    groups: np.ndarray
+    group_bias: np.ndarray
     output: np.ndarray
     bias: np.ndarray
 
@@ -51,44 +57,71 @@ def start_weights(frequencies: np.ndarray) -> Attention:
     random = np.random.default_rng(3)
     shapes = ((PAD + 1, WIDTH), (WIDTH, WIDTH), (WIDTH, WIDTH), (WIDTH, WIDTH))
     drawn = [(random.normal(size=s) * 0.25).astype(np.float32) for s in shapes]
-    return Attention(*drawn, np.zeros(2 * STEP, np.float32), np.zeros((WIDTH, PAD), np.float32),
-                     np.log((frequencies + 1) / (frequencies + 1).sum()).astype(np.float32))
+    # Choosing among groups and within a group by their frequencies gives the subwords' frequencies.
+    logs = np.log((frequencies + 1).reshape(-1, GROUP))
+    return Attention(*drawn, np.zeros(2 * STEP, np.float32), np.zeros((WIDTH, PAD // GROUP), np.float32),
+                     np.log(np.exp(logs).sum(1)).astype(np.float32), np.zeros((WIDTH, PAD), np.float32),
+                     logs.ravel().astype(np.float32))
 
 
 #: Distance from each scored word's input back to each word of the window; negative ones lie ahead and are masked.
 _BACK = np.arange(STEP, 2 * STEP)[:, None] - np.arange(2 * STEP)
 
 
-def _forward(w: Attention, windows: np.ndarray) -> tuple:
-    """Log-probabilities of the next subword after each of the last half of the inputs, and what they came from."""
-    x = w.embedding[windows]
+_AHEAD = np.where(_BACK < 0, np.float32(-1e9), np.float32(0))
+
+
+def _normalised(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Probabilities along the last axis, in place, and the logarithm of what they were divided by."""
+    highest = logits.max(-1, keepdims=True)
+    logits -= highest
+    np.exp(logits, out=logits)
+    total = logits.sum(-1, keepdims=True)
+    logits /= total
+    return logits, highest + np.log(total)
+
+
+def _forward(w: Attention, windows: np.ndarray, targets: np.ndarray) -> tuple:
+    """Natural log-probability of each target after the inputs before it, and the steps on the way.
+
+    A subword is predicted in two choices, its group and its place in the group, so that few exponentials are
+    needed for each.
+    """
+    x = w.embedding.take(windows, 0)
     last = x[:, STEP:]
     q, k, v = last @ w.query, x @ w.key, x @ w.value
-    scores = q @ k.transpose(0, 2, 1) / np.float32(WIDTH ** 0.5) + w.distance[np.maximum(_BACK, 0)]
-    scores = np.where((_BACK < 0) | (windows == PAD)[:, None, :], np.float32(-1e9), scores)
-    scores -= scores.max(2, keepdims=True)
-    np.exp(scores, out=scores)
-    scores /= scores.sum(2, keepdims=True)
-    hidden = scores @ v + last
-    logits = hidden @ w.output + w.bias
-    logits -= logits.max(2, keepdims=True)
-    logits -= np.log(np.exp(logits).sum(2, keepdims=True))
-    return logits, hidden, scores, q, k, v, x, last
+    scores = q @ k.transpose(0, 2, 1)
+    scores += w.distance[np.maximum(_BACK, 0)] + _AHEAD
+    if (padded := (windows == PAD).any(1)).any():
+        scores[padded] -= np.float32(1e9) * (windows[padded] == PAD)[:, None, :]
+    scores, _ = _normalised(scores)
+    hidden = (scores @ v + last).reshape(-1, WIDTH)
+    group, place = np.divmod(np.minimum(targets, END).ravel(), GROUP)
+    rows = np.arange(len(group))
+    among_groups = hidden @ w.groups + w.group_bias
+    within = (hidden @ w.output).reshape(-1, PAD // GROUP, GROUP)[rows, group] + w.bias.reshape(-1, GROUP)[group]
+    found = among_groups[rows, group] + within[rows, place]
+    among_groups, one = _normalised(among_groups)
+    within, other = _normalised(within)
+    found -= (one + other)[:, 0]
+    return found.reshape(targets.shape), (x, last, q, k, v, scores, hidden, rows, group, place, among_groups, within)
 
 
 def _slopes(w: Attention, windows: np.ndarray, targets: np.ndarray) -> Attention:
     """Gradient of the mean negative log-likelihood of the targets."""
-    logits, hidden, scores, q, k, v, x, last = _forward(w, windows)
-    used = targets != PAD
-    error = np.exp(logits)
-    rows, columns = np.nonzero(used)
-    error[rows, columns, targets[used]] -= 1
-    error *= used[:, :, None] / np.float32(max(1, used.sum()))
-    d_hidden = error @ w.output.T
+    x, last, q, k, v, scores, hidden, rows, group, place, among_groups, within = _forward(w, windows, targets)[1]
+    used = (targets != PAD).ravel()[:, None] / np.float32(max(1, (targets != PAD).sum()))
+    among_groups[rows, group] -= 1
+    within[rows, place] -= 1
+    among_groups *= used
+    within *= used
+    error = np.zeros((len(rows), PAD // GROUP, GROUP), within.dtype)
+    error[rows, group] = within
+    error = error.reshape(-1, PAD)
+    d_hidden = (error @ w.output.T + among_groups @ w.groups.T).reshape(last.shape)
     d_scores = d_hidden @ v.transpose(0, 2, 1)
     d_scores = scores * (d_scores - (d_scores * scores).sum(2, keepdims=True))
     d_distance = np.bincount(np.maximum(_BACK, 0).ravel(), d_scores.sum(0).ravel(), minlength=2 * STEP)
-    d_scores /= np.float32(WIDTH ** 0.5)
     d_q, d_k, d_v = d_scores @ k, d_scores.transpose(0, 2, 1) @ q, scores.transpose(0, 2, 1) @ d_hidden
 
     def product(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -99,7 +132,7 @@ def _slopes(w: Attention, windows: np.ndarray, targets: np.ndarray) -> Attention
     d_embedding = np.zeros_like(w.embedding)
     np.add.at(d_embedding, windows.ravel(), d_x.reshape(-1, WIDTH))
     return Attention(d_embedding, product(last, d_q), product(x, d_k), product(x, d_v), d_distance.astype(np.float32),
-                     product(hidden, error), error.sum((0, 1)))
+                     product(hidden, among_groups), among_groups.sum(0), product(hidden, error), error.sum(0))
 
 
 def train(w: Attention, windows: np.ndarray, targets: np.ndarray, least_steps: int = 150, rate: float = 0.01) -> Attention:
@@ -243,10 +276,10 @@ def score_texts(documents: DataFrame) -> DataFrame:
                 known = common[at] == own if len(common) > 1 else np.zeros(len(own), bool)
                 inputs, targets, window = windows_of(subwords.of(words.prefixes[0].view(np.int64)), words.first)
                 model = np.zeros(len(window))
-                for begin in range(0, len(window), _BATCH):
-                    x, y = inputs[begin:begin + _BATCH], targets[begin:begin + _BATCH]
-                    found = np.take_along_axis(_forward(weights, x)[0], np.minimum(y, END)[:, :, None], 2)[:, :, 0]
-                    model[begin:begin + _BATCH] = np.where(y == PAD, 0, found / np.log(10) - size[np.minimum(y, END)]).sum(1)
+                for begin in range(0, len(window), _SCORED):
+                    x, y = inputs[begin:begin + _SCORED], targets[begin:begin + _SCORED]
+                    found = _forward(weights, x, y)[0] / np.log(10) - size[np.minimum(y, END)]
+                    model[begin:begin + _SCORED] = np.where(y == PAD, 0, found).sum(1)
                 rare, bounds = own[~known], np.searchsorted(text[~known], np.arange(1, n))
                 yield pd.DataFrame({
                     "row": row + np.arange(n), "doc_id": frame["doc_id"].iloc[part].to_numpy(),

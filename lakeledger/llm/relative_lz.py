@@ -9,17 +9,63 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from lakeledger.llm.repeats import (Unit, common_prefixes, cut_words, rank_suffixes, repeated_spans, with_version,
-                                    without_repeats)
+from lakeledger.llm.repeats import Unit, cut_words, repeated_spans, with_version, without_repeats
 
 
-def factor_repeats(sequences: list[np.ndarray], length: int) -> list[list[tuple[int, int, int]]]:
-    """For each sequence its spans of at least ``length`` symbols that occur elsewhere: (factor, begin, symbols)."""
+class Suffixes(NamedTuple):
+    """Ranks of all suffixes of some sequences by their first 1, 2, 4, ... symbols, and where each sequence begins."""
+
+    ranks: list[np.ndarray]
+    first: np.ndarray
+
+
+def rank_suffixes(sequences: list[np.ndarray], length: int) -> Suffixes:
+    """Sort suffixes by prefix doubling until ``length`` symbols are compared.
+
+    Each sequence is followed by a symbol of its own, so common prefixes never run over its end.
+    """
+    first = np.cumsum([0, *(len(s) + 1 for s in sequences)])
+    ends = first[1:] - 1
+    symbols = np.zeros(first[-1], np.uint64)
+    inner = np.ones(len(symbols), bool)
+    inner[ends] = False
+    symbols[inner] = np.concatenate(sequences)
+    known, ranks = np.unique(symbols[inner], return_inverse=True)
+    rank = np.zeros(len(symbols), np.int64)
+    rank[inner], rank[ends] = ranks, len(known) + np.arange(len(ends))
+    levels, span = [rank], 1
+    while span < length:
+        following = np.zeros_like(rank)
+        following[:-span] = rank[span:] + 1
+        order = np.argsort(pair := rank * (rank.max() + 2) + following)
+        rank = np.empty_like(rank)
+        rank[order] = np.cumsum(np.diff(pair[order], prepend=pair[order[0]]) != 0)
+        levels.append(rank)
+        span *= 2
+    return Suffixes(levels, first)
+
+
+def common_prefixes(suffixes: Suffixes, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Number of symbols that pairs of suffixes have in common."""
+    n, total = len(suffixes.ranks[0]), np.zeros(len(left), np.int64)
+    for level in range(len(suffixes.ranks) - 1, -1, -1):
+        rank = suffixes.ranks[level]
+        a, b = left + total, right + total
+        inside = (a < n) & (b < n)
+        total += (inside & (rank[np.minimum(a, n - 1)] == rank[np.minimum(b, n - 1)])) * (1 << level)
+    return total
+
+
+def factor_repeats(pieces: list[bytes], length: int) -> list[list[tuple[int, int, int]]]:
+    """For each piece its spans of at least ``length`` words that occur elsewhere: (factor, begin, words)."""
+    cut = cut_words(pieces)
+    sequences = np.split(cut.hashes, cut.first[1:-1])
     suffixes = rank_suffixes(sequences, 2 * length)
     order = np.argsort(suffixes.ranks[-1], kind="stable")
     shared = common_prefixes(suffixes, order[:-1], order[1:])

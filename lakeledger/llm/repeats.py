@@ -88,7 +88,7 @@ def with_version(documents: DataFrame) -> DataFrame:
 
 
 def _pieces(documents: DataFrame, unit: Unit) -> DataFrame:
-    """(doc_id, version, start, anchor, piece_id, piece): the text under the runs of every anchor that repeats."""
+    """(doc_id, version, start, symbols, anchor, piece_id, piece): the text under the runs of every anchor that repeats."""
     kind = documents.schema["doc_id"].dataType.simpleString()
 
     def find(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -114,7 +114,7 @@ def _pieces(documents: DataFrame, unit: Unit) -> DataFrame:
                 end = begin + np.array([h["runs"] for h in hits], np.int64) + unit.length - 1
                 yield pd.DataFrame({
                     "doc_id": own["doc_id"].to_numpy()[row], "version": own["version"].to_numpy()[row],
-                    "start": begin - cut.first[row], "anchor": [h["anchor"] for h in hits],
+                    "start": begin - cut.first[row], "symbols": end - begin, "anchor": [h["anchor"] for h in hits],
                     "piece": [cut.data[a:b] for a, b in zip(cut.starts[begin], cut.ends[end - 1], strict=True)]})
 
     found = store(documents.mapInPandas(find, f"doc_id {kind}, version long, place array<long>, runs array<long>, anchor array<long>")
@@ -124,7 +124,7 @@ def _pieces(documents: DataFrame, unit: Unit) -> DataFrame:
     repeated = store(each.groupBy("anchor").count().where("count > 1").select("anchor"))
     hits = each.join(repeated.hint("merge"), "anchor").groupBy("doc_id", "version").agg(F.collect_set("hit").alias("hits"))
     pieces = _same_text(documents, hits, "inner").mapInPandas(
-        surround, f"doc_id {kind}, version long, start long, anchor long, piece binary")
+        surround, f"doc_id {kind}, version long, start long, symbols long, anchor long, piece binary")
     return store(pieces.withColumn("piece_id", F.xxhash64("piece")))
 
 
@@ -144,37 +144,35 @@ def _by_counting(pieces: DataFrame, unit: Unit) -> DataFrame:
 
 
 def repeated_spans(documents: DataFrame, unit: Unit,
-                   compare: Callable[[list[np.ndarray], int], list[list[tuple[int, int, int]]]]) -> DataFrame:
+                   compare: Callable[[list[bytes], int], list[list[tuple[int, int, int]]]]) -> DataFrame:
     """(doc_id, version, repeat, first_symbol, symbols): where documents hold passages that also occur elsewhere.
 
-    ``documents`` is the result of :func:`with_version`.  ``compare`` gets the pieces of a block as arrays of
-    symbols and the length of a run, and returns for each piece its repeated spans as (name, begin, length).
+    ``documents`` is the result of :func:`with_version`.  ``compare`` gets the different pieces of a block
+    and the length of a run, and returns for each piece its repeated spans as (name, begin, length).
     """
     pieces = _pieces(documents, unit)
-    distinct = pieces.groupBy("anchor", "piece_id").agg(F.first("piece").alias("piece"), F.count(F.lit(1)).alias("copies"))
-    distinct = store(distinct)
-    many = store(distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.sum("copies").alias("copies")))
-    size = distinct.agg(F.sum(F.octet_length("piece"))).first()[0] or 0
+    distinct = store(pieces.groupBy("anchor", "piece_id").agg(
+        F.first("piece").alias("piece"), F.first("symbols").alias("symbols"), F.count(F.lit(1)).alias("copies")))
+    many = store(distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")))
+    whole = distinct.where("copies > 1").select(
+        "anchor", "piece_id", F.col("piece_id").alias("repeat"), F.lit(0).cast("long").alias("first_symbol"), "symbols")
+    usual = store(distinct.join(many.where(F.col("n").between(2, MOST_PIECES)), "anchor"))
+    size = usual.agg(F.sum(F.octet_length("piece"))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
 
     def block(frame: pd.DataFrame) -> pd.DataFrame:
-        # A piece with copies is listed twice, so that it meets one of them.
-        rows = np.repeat(np.arange(len(frame)), np.where(frame["copies"] > 1, 2, 1))
-        cut = unit.cut(frame["piece"].tolist())
-        symbols = np.split(cut.hashes, cut.first[1:-1])
-        spans = compare([symbols[i] for i in rows], unit.length)
-        first = np.flatnonzero(np.diff(rows, prepend=-1))
-        found = [(i, *span) for i, at in enumerate(first) for span in spans[at]]
+        # A piece with copies repeats as a whole; here it only serves the others.
+        found = [(i, *span) for i, (spans, copies) in enumerate(zip(
+            compare(frame["piece"].tolist(), unit.length), frame["copies"], strict=True)) if copies == 1 for span in spans]
         owner = [f[0] for f in found]
         return pd.DataFrame({"anchor": frame["anchor"].to_numpy()[owner], "piece_id": frame["piece_id"].to_numpy()[owner],
                              "repeat": [f[1] for f in found], "first_symbol": [f[2] for f in found],
                              "symbols": [f[3] for f in found]})
 
     schema = "anchor long, piece_id long, repeat long, first_symbol long, symbols long"
-    usual = distinct.join(many.where((F.col("n") <= MOST_PIECES) & (F.col("copies") > 1)).select("anchor"), "anchor")
     compared = usual.withColumn("block", F.pmod("anchor", F.lit(blocks))).groupBy("block").applyInPandas(block, schema)
-    counted = _by_counting(distinct.join(many.where(F.col("n") > MOST_PIECES).select("anchor"), "anchor"), unit)
-    spans = store(compared.unionAll(counted))
+    counted = _by_counting(distinct.join(many.where(F.col("n") > MOST_PIECES), "anchor"), unit)
+    spans = store(whole.unionAll(compared).unionAll(counted))
     return pieces.select("doc_id", "version", "start", "anchor", "piece_id").join(spans.hint("merge"), ["anchor", "piece_id"]).select(
         "doc_id", "version", "repeat", (F.col("start") + F.col("first_symbol")).alias("first_symbol"), "symbols")
 
@@ -200,47 +198,3 @@ def _merged(spans: list[dict] | None) -> tuple[np.ndarray, np.ndarray]:
     reach = np.maximum.accumulate(both[:, 1])
     new = np.concatenate([[True], both[1:, 0] > reach[:-1]])
     return both[new, 0], reach[np.concatenate([np.flatnonzero(new)[1:] - 1, [len(both) - 1]])]
-
-
-class Suffixes(NamedTuple):
-    """Ranks of all suffixes of some sequences by their first 1, 2, 4, ... symbols, and where each sequence begins."""
-
-    ranks: list[np.ndarray]
-    first: np.ndarray
-
-
-def rank_suffixes(sequences: list[np.ndarray], length: int) -> Suffixes:
-    """Sort suffixes by prefix doubling until ``length`` symbols are compared.
-
-    Each sequence is followed by a symbol of its own, so common prefixes never run over its end.
-    """
-    first = np.cumsum([0, *(len(s) + 1 for s in sequences)])
-    ends = first[1:] - 1
-    symbols = np.zeros(first[-1], np.uint64)
-    inner = np.ones(len(symbols), bool)
-    inner[ends] = False
-    symbols[inner] = np.concatenate(sequences)
-    known, ranks = np.unique(symbols[inner], return_inverse=True)
-    rank = np.zeros(len(symbols), np.int64)
-    rank[inner], rank[ends] = ranks, len(known) + np.arange(len(ends))
-    levels, span = [rank], 1
-    while span < length:
-        following = np.zeros_like(rank)
-        following[:-span] = rank[span:] + 1
-        order = np.argsort(pair := rank * (rank.max() + 2) + following)
-        rank = np.empty_like(rank)
-        rank[order] = np.cumsum(np.diff(pair[order], prepend=pair[order[0]]) != 0)
-        levels.append(rank)
-        span *= 2
-    return Suffixes(levels, first)
-
-
-def common_prefixes(suffixes: Suffixes, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """Number of symbols that pairs of suffixes have in common."""
-    n, total = len(suffixes.ranks[0]), np.zeros(len(left), np.int64)
-    for level in range(len(suffixes.ranks) - 1, -1, -1):
-        rank = suffixes.ranks[level]
-        a, b = left + total, right + total
-        inside = (a < n) & (b < n)
-        total += (inside & (rank[np.minimum(a, n - 1)] == rank[np.minimum(b, n - 1)])) * (1 << level)
-    return total

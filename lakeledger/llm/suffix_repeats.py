@@ -14,27 +14,51 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 
-from lakeledger.llm.repeats import (Unit, common_prefixes, cut_bytes, rank_suffixes, repeated_spans, with_version,
-                                    without_repeats)
+from lakeledger.llm.repeats import Unit, cut_bytes, repeated_spans, with_version, without_repeats
+from lakeledger.llm.words import byte_symbols, window_hashes
 
 
-def interval_repeats(sequences: list[np.ndarray], length: int) -> list[list[tuple[int, int, int]]]:
-    """For each sequence its places of maximal repeats of at least ``length`` symbols: (repeat, begin, symbols).
+def _common_prefixes(data: np.ndarray, places: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Bytes that each suffix, up to its end, has in common with the one before it; 0 for the first."""
+    shared = np.zeros(len(places), np.int64)
+    for begin in range(1, len(places), 1024):
+        here = slice(begin, begin + 1024)
+        before = slice(begin - 1, begin - 1 + len(places[here]))
+        most = np.minimum(ends[here] - places[here], ends[before] - places[before])
+        steps = np.arange(most.max() + 1)
+        equal = data.take(places[here, None] + steps, mode="clip") == data.take(places[before, None] + steps, mode="clip")
+        shared[here] = np.minimum(most, np.where(equal.all(1), len(steps), equal.argmin(1)))
+    return shared
+
+
+def interval_repeats(pieces: list[bytes], length: int) -> list[list[tuple[int, int, int]]]:
+    """For each piece its places of maximal repeats of at least ``length`` bytes: (repeat, begin, bytes).
 
     A place is listed with the longest maximal repeat that begins there.
     """
-    suffixes = rank_suffixes(sequences, 2 * length)
-    before = np.concatenate([[-1], suffixes.ranks[0][:-1]])
-    before[suffixes.first[:-1]] = -1 - np.arange(len(sequences))  # nothing stands before a beginning: all differ
-    order = np.argsort(suffixes.ranks[-1], kind="stable")
-    shared = np.zeros(len(order) + 1, np.int64)
-    shared[1:-1] = common_prefixes(suffixes, order[:-1], order[1:])
-
-    # Strings of the right length whose places all follow the same byte only continue a repeat: skip them.
+    text = b"".join(pieces)
+    data = np.frombuffer(text, np.uint8)
+    first = np.cumsum([0, *map(len, pieces)])
+    hashes = window_hashes(byte_symbols(data), length)
+    ends = np.repeat(first[1:], np.diff(first))
+    starts = np.flatnonzero(np.arange(len(hashes)) + length <= ends[:len(hashes)])
+    before = np.concatenate([[-1], data[:-1]]).astype(np.int64)
+    before[first[:-1]] = -1 - np.arange(len(pieces))  # nothing stands before a beginning: all differ
+
+    # Only places that share their first bytes with another, and whose strings do not all follow the same byte
+    # and so merely continue a longer one, can begin a maximal repeat.  The suffix array holds these.
+    starts = starts[np.argsort(hashes[starts])]
+    classes = np.flatnonzero(np.diff(hashes[starts], prepend=~hashes[starts[:1]]))
+    left = before[starts]
+    varied = np.minimum.reduceat(left, classes) != np.maximum.reduceat(left, classes)
+    order = starts[np.repeat(varied, np.diff(np.append(classes, len(starts))))]
+    order = np.array(sorted(order.tolist(), key=lambda i: text[i:ends[i]]), np.int64)
+    if not len(order):
+        return [[] for _ in pieces]
+    left, shared = before[order], np.append(_common_prefixes(data, order, ends[order]), 0)
     classes = np.flatnonzero(shared[:-1] < length)
-    left = before[order]
     varied = np.minimum.reduceat(left, classes) != np.maximum.reduceat(left, classes)
-    spans: list[list[tuple[int, int, int]]] = [[] for _ in sequences]
+    spans: list[list[tuple[int, int, int]]] = [[] for _ in pieces]
     sizes = np.diff(np.append(classes, len(order)))
     longest = np.zeros(len(order), np.int64)
     names = np.zeros(len(order), np.int64)
@@ -61,8 +85,8 @@ def interval_repeats(sequences: list[np.ndarray], length: int) -> list[list[tupl
             longest[begin + start:begin + end] = depth
             names[begin + start:begin + end] = begin + start
     kept = np.flatnonzero(longest)
-    owner = np.searchsorted(suffixes.first, order[kept], "right") - 1
-    for i, row, at in zip(kept.tolist(), owner.tolist(), (order[kept] - suffixes.first[owner]).tolist(), strict=True):
+    owner = np.searchsorted(first, order[kept], "right") - 1
+    for i, row, at in zip(kept.tolist(), owner.tolist(), (order[kept] - first[owner]).tolist(), strict=True):
         spans[row].append((int(names[i]), at, int(longest[i])))
     return spans
 
