@@ -53,29 +53,31 @@ def parse_record(text: Column, schema: T.StructType) -> Column:
     with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
     return F.from_json(
         quote_bare_scalars(text), with_corrupt,
-        {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false",
+        {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
          "allowNumericLeadingZeros": "false", "columnNameOfCorruptRecord": CORRUPT},
     )
 
 
 def is_json_object(text: Column, parsed: Column) -> Column:
-    """True when the text is one strict JSON object.
+    """True when the text is one strict JSON object; fields may still have another shape than expected."""
+    return F.coalesce(json_kind(text) == "object", F.lit(False))
 
-    Rows read cleanly and ending in a closing brace are objects; only the
-    rest (malformed text, non-objects, fields of the wrong shape) pay for a
-    second, strict parse.
-    """
-    suspect = parsed[CORRUPT].isNotNull() | ~text.rlike(r"\}[ \t\n\r]*$")
-    return F.when(suspect, F.coalesce(json_kind(text) == "object", F.lit(False))).otherwise(F.lit(True))
+
+def _reads_whole(text: Column, before: str, after: str) -> Column:
+    """True if the text fits between two pieces of JSON, so that the field behind it can be read."""
+    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "allowNumericLeadingZeros": "false"}
+    wrapped = F.concat(F.lit(before), text, F.lit(after + ',"end":"1"}'))
+    return F.coalesce(F.from_json(wrapped, "end string", options)["end"] == "1", F.lit(False))
 
 
 def json_kind(text: Column) -> Column:
-    """'object', 'array', 'scalar', 'null' or NULL when the text is not strict JSON."""
+    """'object', 'array', 'scalar', 'null' or NULL when the text is not strict JSON.
+
+    Spark's reader stops after the first value, so the text is read inside a larger object whose last field
+    shows that nothing was left over.  Several values with commas between them fit into an object only if they
+    are named and into an array only if they are not; one value fits into both.
+    """
+    strict = _reads_whole(text, '{"value":', "") & _reads_whole(text, '{"values":[', "]")
     first = F.regexp_extract(text, r"^[ \t\n\r]*(.)", 1)
-    return (
-        F.when(F.try_parse_json(text).isNull(), F.lit(None).cast("string"))
-        .when(first == "{", F.lit("object"))
-        .when(first == "[", F.lit("array"))
-        .when(first == "n", F.lit("null"))
-        .otherwise(F.lit("scalar"))
-    )
+    return F.when(strict, F.when(first == "{", "object").when(first == "[", "array").when(first == "n", "null")
+                  .when(first != "", "scalar"))

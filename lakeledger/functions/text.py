@@ -63,16 +63,8 @@ def clean_email(c: Column) -> Column:
 
 
 def is_valid_email(e: Column) -> Column:
-    """True for exactly one inner '@', no whitespace, no edge dot and an ASCII local@domain.tld shape."""
-    at_count = F.length(e) - F.length(F.replace(e, F.lit("@"), F.lit("")))
-    ok = (
-        ~e.rlike(r"\s")
-        & ~e.startswith(".") & ~e.endswith(".")
-        & ~e.startswith("@") & ~e.endswith("@")
-        & (at_count == 1)
-        & e.rlike(EMAIL_PATTERN)
-    )
-    return F.coalesce(ok, F.lit(False))
+    """True for an address of the shape of EMAIL_PATTERN that does not begin with a dot; NULL is not valid."""
+    return F.coalesce(e.rlike(EMAIL_PATTERN) & ~e.startswith("."), F.lit(False))
 
 
 def clean_phone(c: Column) -> Column:

@@ -10,6 +10,8 @@ rebuild their layers whole.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,7 +21,7 @@ from lakeledger.plans import models as M
 from lakeledger.plans import profiling as P
 from lakeledger.plans import records as REC
 from lakeledger.plans import reports as R
-from lakeledger.plans.pipeline import lakehouse, row_counts
+from lakeledger.plans.pipeline import REPORTING_DATE, lakehouse, row_counts
 from lakeledger.sources import landing
 from lakeledger.streaming.landing import LandingStream
 
@@ -73,8 +75,9 @@ def lookup_tables_load(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # -- silver ------------------------------------------------------------------
 
-def dim_customer(spark: SparkSession, source_dir: str) -> DataFrame:
-    return _silver(spark, source_dir)["dim_customer"]
+def dim_customer(spark: SparkSession, source_dir: str, as_of: dt.date = REPORTING_DATE) -> DataFrame:
+    """The customer dimension, with ages and tenures as of a date."""
+    return lakehouse(spark, source_dir, as_of).silver()["dim_customer"]
 
 
 def dim_credit_info(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -214,7 +217,12 @@ product_mix = _report("fct_product_summary", R.product_mix)
 products_per_customer = _report("fct_product_summary", R.products_per_customer)
 transactions_by_weekday = _report("fct_transaction_patterns", R.transactions_by_weekday)
 transactions_by_channel = _report("fct_transaction_patterns", R.transactions_by_channel)
-category_spend_ranking = _report("fct_transaction_patterns", R.category_spend_ranking)
+
+def category_spend_ranking(spark: SparkSession, source_dir: str, k: int | None = None) -> DataFrame:
+    """Transaction categories by US-dollar volume: the first ``k``, or all."""
+    return R.category_spend_ranking(_gold(spark, source_dir)["fct_transaction_patterns"], k)
+
+
 fee_revenue_by_channel = _report("fct_transaction_patterns", R.fee_revenue_by_channel)
 transaction_failure_rate = _report("fct_transaction_patterns", R.transaction_failure_rate)
 monthly_transaction_volume = _report("fct_transaction_patterns", R.monthly_transaction_volume)

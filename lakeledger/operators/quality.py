@@ -61,9 +61,9 @@ def not_null(column: str) -> RowCheck:
 
 
 def accepted_values(column: str, values: list) -> RowCheck:
-    """NULL passes; any other value outside ``values`` fails."""
-    listed = ", ".join(sql_literal(v) for v in values) or "NULL"
-    return RowCheck("accepted_values", column, f"{ident(column)} IS NOT NULL AND NOT ({ident(column)} IN ({listed}))")
+    """NULL passes; any other value outside ``values`` fails, so without accepted values all of them do."""
+    outside = f" AND {ident(column)} NOT IN ({', '.join(map(sql_literal, values))})" if values else ""
+    return RowCheck("accepted_values", column, f"{ident(column)} IS NOT NULL{outside}")
 
 
 def in_range(name: str, column: str, lo=None, hi=None) -> RowCheck:

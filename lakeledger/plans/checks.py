@@ -74,21 +74,15 @@ LABEL_VOCABULARY = {
     "transaction_type": "transaction_type", "transaction_status": "transaction_status",
 }
 
-# Lookup tables are tiny fixed vocabularies; refuse to pull anything larger to the driver.
-MAX_VOCABULARY_ROWS = 100_000
-
-
 def vocabularies(maps: DataFrame) -> dict[str, list[str]]:
-    """Normalised values per lookup, plus the raw country codes (the nationality vocabulary)."""
-    rows = maps.select("lookup_name", "raw_key", "normalized_value").limit(MAX_VOCABULARY_ROWS + 1).collect()
-    if len(rows) > MAX_VOCABULARY_ROWS:
-        raise ValueError("label lookups are larger than a vocabulary should be")
-    vocab: dict[str, set] = {}
-    for r in rows:
-        vocab.setdefault(r["lookup_name"], set()).add(r["normalized_value"])
-        if r["lookup_name"] == "country":
-            vocab.setdefault("nationality", set()).add(r["raw_key"].upper())
-    return {k: sorted(v) for k, v in vocab.items()}
+    """Normalised values of the lookups that checks use, plus the two-letter country codes as nationalities."""
+    values = maps.where(F.col("lookup_name").isin(*LABEL_VOCABULARY.values())).select("lookup_name", "normalized_value")
+    codes = maps.where((F.col("lookup_name") == "country") & F.col("raw_key").rlike("^[a-z]{2}$")).select(
+        F.lit("nationality"), F.upper("raw_key"))
+    vocab: dict[str, list[str]] = {}
+    for name, value in values.unionAll(codes).distinct().collect():
+        vocab.setdefault(name, []).append(value)
+    return {name: sorted(listed) for name, listed in vocab.items()}
 
 
 def _accepted(table: str, column: str, vocab: dict[str, list[str]]) -> list:

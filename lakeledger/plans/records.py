@@ -11,7 +11,7 @@ from lakeledger.functions.text import trim_spaces
 from lakeledger.operators.ranking import rank_in_groups
 from lakeledger.plans.staging import child_candidates
 from lakeledger.schemas import CHILD_ARRAYS, STAGING_KEYS
-from lakeledger.storage import shared_root
+from lakeledger.storage import store
 
 ENTITIES = {"stg_accounts": "account", "stg_loans": "loan", "stg_transactions": "transaction"}
 
@@ -92,30 +92,28 @@ def customer_version_history(parsed: DataFrame) -> DataFrame:
         (F.col("version") == F.col("versions")).alias("is_latest"), "status")
 
 
-def json_paths(bronze: DataFrame, max_depth: int = 32) -> DataFrame:
-    """Dotted field paths in the object records with the number of records holding each.
+def json_paths(bronze: DataFrame) -> DataFrame:
+    """Dotted field paths in the object records, at any depth, with the number of records holding each.
 
-    Objects are expanded level by level; each level of nested objects is
-    checkpointed to the shared checkpoint folder (cutting the lineage and
-    surviving a lost executor) and the loop stops at the first level
-    without nested objects.
+    Objects are expanded level by level; the nested objects of each level are stored, which cuts the lineage,
+    and the loop stops at the first level without any.  A path that two fields of a record share counts once.
     """
-    shared_root(bronze.sparkSession)  # checkpoints below go to the shared folder
+    bronze.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # such records are objects too
     objects = bronze.select("id", F.try_parse_json("data").alias("v")).where(
         F.schema_of_variant("v").startswith("OBJECT"))
     level = objects.selectExpr("id", "'' as prefix", "v")
     found = None
-    for _ in range(max_depth):
+    while True:
         fields = F.explode(F.col("v").cast("map<string,variant>")).alias("key", "value")
         entries = level.select("id", "prefix", fields).selectExpr("id", "concat(prefix, key) as path", "value")
         paths = entries.select("id", "path")
         found = paths if found is None else found.unionByName(paths)
-        nested = entries.where(F.schema_of_variant("value").startswith("OBJECT")).selectExpr(
-            "id", "concat(path, '.') as prefix", "value as v").checkpoint()
-        if nested.isEmpty():
+        level = store(entries.where(F.schema_of_variant("value").startswith("OBJECT")).selectExpr(
+            "id", "concat(path, '.') as prefix", "value as v"))
+        if level.isEmpty():
             break
-        level = nested
-    return found.groupBy("path").agg(F.count(F.lit(1)).cast("long").alias("records"))
+    return found.groupBy("path", "id").agg(F.lit(1).alias("_")).groupBy("path").agg(
+        F.count(F.lit(1)).cast("long").alias("records"))
 
 
 # The quarantine as SQL over landed_records, used to cross-check validation_reasons.  It relies on a

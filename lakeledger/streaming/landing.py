@@ -63,14 +63,15 @@ def _signed_totals(transactions: DataFrame, sign: int) -> DataFrame:
 class LandingStream:
     """A restartable stream from a landing folder into bronze, staging and daily totals.
 
-    ``files_per_batch`` bounds a micro-batch (files are taken oldest first);
+    A micro-batch takes all files that have landed, so the order of rows never depends on how they are spread
+    over files.  ``files_per_batch`` can bound it where every file holds later arrivals than the ones before it;
     ``buckets`` is the number of hash buckets of the staging state, which
     should grow with the data so that a bucket stays a comfortable task.
     """
 
     def __init__(self, spark: SparkSession, landing_path: str, warehouse: Warehouse,
                  label_map: DataFrame, usd_rates: DataFrame, base_path: str | None = None,
-                 files_per_batch: int = 64, buckets: int = 64):
+                 files_per_batch: int | None = None, buckets: int = 64):
         self.spark = spark
         self.landing_path = landing_path
         self.base_path = base_path
@@ -195,7 +196,9 @@ class LandingStream:
     def run(self) -> None:
         """Process every file that has landed so far, then stop."""
         schema = self.spark.read.parquet(self.landing_path).schema
-        reader = self.spark.readStream.schema(schema).option("maxFilesPerTrigger", self.files_per_batch)
+        reader = self.spark.readStream.schema(schema)
+        if self.files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         if self.base_path:
             reader = reader.option("basePath", self.base_path)
         query = (
