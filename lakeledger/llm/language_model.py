@@ -34,7 +34,7 @@ WIDTH = 16
 #: Words whose counts every task holds; those of rarer words are joined.
 COMMON_WORDS = 1 << 18
 #: Windows of a training step, and of a scoring step, whose numbers then fit the processor's cache.
-_BATCH = 128
+_BATCH = 32
 _SCORED = 16
 
 
@@ -135,12 +135,13 @@ def _slopes(w: Attention, windows: np.ndarray, targets: np.ndarray) -> Attention
                      product(hidden, among_groups), among_groups.sum(0), product(hidden, error), error.sum(0))
 
 
-def train(w: Attention, windows: np.ndarray, targets: np.ndarray, least_steps: int = 150, rate: float = 0.01) -> Attention:
-    """Adam steps over the windows, once or as often as it takes to make ``least_steps``."""
+def train(w: Attention, windows: np.ndarray, targets: np.ndarray, least_steps: int = 150, most_passes: int = 4,
+          rate: float = 0.01) -> Attention:
+    """Adam steps over all windows once; few windows are read again, up to ``most_passes`` times, for ``least_steps``."""
     w = Attention(*(a.copy() for a in w))
     first, second = [np.zeros_like(a) for a in w], [np.zeros_like(a) for a in w]
     batches = -(-len(windows) // _BATCH)
-    for step in range(1, max(batches, least_steps) + 1):
+    for step in range(1, min(max(batches, least_steps), most_passes * batches) + 1):
         part = slice((step - 1) % batches * _BATCH, ((step - 1) % batches + 1) * _BATCH)
         for a, slope, m, s in zip(w, _slopes(w, windows[part], targets[part]), first, second, strict=True):
             m += 0.1 * (slope - m)
