@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeledger.llm.words import chunks, encode, split_words
+from lakeledger.storage import store
 
 #: Punctuation and spaces end a word here, so that "word," counts as "word".
 _SEPARATORS = bytes(b for b in range(128) if not chr(b).isalnum())
@@ -55,8 +56,8 @@ def fit_severity(documents: DataFrame, labels: DataFrame, sample_rows: int = 8_0
                  min_documents: int = 3, min_surprise: float = 4.0) -> SeverityModel:
     """Fit the model on labelled documents: ``labels`` holds (doc_id, grade), grades from 0 up.
 
-    At most ``sample_rows`` labelled rows are used, chosen by a hash of their id; their word sets are gathered
-    on the driver, which bounds its memory.  Only words that occur in ``min_documents`` of them and whose share
+    At most ``sample_rows`` labelled rows are used, chosen by a hash of their id, which bounds the driver's
+    memory.  Only words that occur in ``min_documents`` of them and whose share
     of documents above grade 0 lies ``min_surprise`` standard deviations above the mean get a weight, so that
     long clean texts do not add up small random weights.  Rows with a NULL grade are ignored; without rows
     above grade 0 every text gets severity 0.
@@ -74,27 +75,30 @@ def fit_severity(documents: DataFrame, labels: DataFrame, sample_rows: int = 8_0
                 rows, features, values = _shares(sizes, rows, features)
                 ends = np.searchsorted(rows, np.arange(1, len(sizes)))
                 yield pd.DataFrame({"grade": frame["grade"].iloc[begin:begin + len(sizes)],
-                                    "words": [f.tobytes() for f in np.split(features.astype(np.int32), ends)],
-                                    "shares": [v.tobytes() for v in np.split(values, ends)]})
+                                    "words": np.split(features, ends), "shares": np.split(values, ends)})
 
-    gathered = sample.mapInPandas(word_sets, "grade int, words binary, shares binary").toPandas()
-    grades = gathered["grade"].to_numpy(np.int64)
+    sets = store(sample.mapInPandas(word_sets, "grade int, words array<int>, shares array<float>"))
+    toxic_share, top = sets.agg(F.avg((F.col("grade") > 0).cast("int")), F.max("grade")).first()
     weights = np.zeros(1 << _FEATURE_BITS, np.float32)
-    top = int(grades.max(initial=0))
-    if top < 1:
+    if not top:
         return SeverityModel(weights, np.array([30.0]))
-    sets = [np.frombuffer(w, np.int32) for w in gathered["words"]]
-    rows = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
-    features, values = np.concatenate(sets), np.frombuffer(b"".join(gathered["shares"]), np.float32)
-    above = grades > 0
-    seen = np.bincount(features, minlength=len(weights))
-    toxic = np.bincount(features[above[rows]], minlength=len(weights))
-    expected = seen * above.mean()
-    kept = np.flatnonzero((seen >= min_documents) & (toxic - expected >= min_surprise * np.sqrt(expected + 0.1)))
-    number = np.full(len(weights), -1)
-    number[kept] = np.arange(len(kept))
-    used = number[features] >= 0
-    rows, columns, values = rows[used], number[features[used]], values[used]
+    each = sets.select((F.col("grade") > 0).cast("int").alias("toxic"), F.explode("words").alias("word"))
+    expected = F.col("seen") * F.lit(float(toxic_share))
+    chosen = each.groupBy("word").agg(F.count(F.lit(1)).alias("seen"), F.sum("toxic").alias("toxic")).where(
+        (F.col("seen") >= min_documents) & (F.col("toxic") - expected >= min_surprise * F.sqrt(expected + 0.1)))
+    kept = np.sort(chosen.select("word").toPandas()["word"].to_numpy(np.int64))
+
+    def known_words(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            known = [np.isin(w, kept) for w in frame["words"]]
+            yield pd.DataFrame({"grade": frame["grade"], "words": [w[k] for w, k in zip(frame["words"], known, strict=True)],
+                                "shares": [v[k] for v, k in zip(frame["shares"], known, strict=True)]})
+
+    gathered = sets.mapInPandas(known_words, sets.schema).toPandas()
+    grades = gathered["grade"].to_numpy(np.int64)
+    rows = np.repeat(np.arange(len(grades)), [len(w) for w in gathered["words"]])
+    columns = np.searchsorted(kept, np.concatenate(gathered["words"].tolist()))
+    values = np.concatenate(gathered["shares"].tolist())
 
     # Gradient steps (Adam) on the likelihood of the observed grades, P(y) = P(>= y) - P(>= y + 1).
     cuts = np.array([np.log(((grades < k).sum() + 1) / ((grades >= k).sum() + 1)) for k in range(1, top + 1)])
