@@ -181,11 +181,13 @@ def word_counts(documents: DataFrame) -> DataFrame:
     """(word, subword, count) over all texts: 64-bit hashes of words, A-Z lower-cased, and of their beginnings."""
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            texts = [encode(t) for t in frame["text"]]
-            for part in chunks(texts, 1 << 23):
+            texts, found = [encode(t) for t in frame["text"]], []
+            for part in chunks(texts):
                 words = split_words(texts[part], lower=True, prefixes=(SUBWORD_BYTES,))
                 known, at, counts = np.unique(words.hashes.view(np.int64), return_index=True, return_counts=True)
-                yield pd.DataFrame({"word": known, "subword": words.prefixes[0].view(np.int64)[at], "count": counts})
+                found.append(pd.DataFrame({"word": known, "subword": words.prefixes[0].view(np.int64)[at], "count": counts}))
+            if found:  # chunks share most of their words
+                yield pd.concat(found).groupby("word", as_index=False).agg({"subword": "first", "count": "sum"})
 
     return documents.select("text").mapInPandas(run, "word long, subword long, count long").groupBy("word").agg(
         F.min("subword").alias("subword"), F.sum("count").alias("count"))
