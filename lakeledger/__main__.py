@@ -9,6 +9,7 @@ from __future__ import annotations
 import argparse
 
 from lakeledger import jobs
+from lakeledger.plans.pipeline import lakehouse
 from lakeledger.session import build_session
 
 
@@ -28,6 +29,8 @@ def main(argv: list[str] | None = None) -> None:
         result.write.mode("overwrite").parquet(args.output)
     else:
         result.show(args.rows, truncate=False)
+    if args.job == "full_refresh_run" and not lakehouse(spark, args.source_dir).silver_gate:
+        raise SystemExit("silver checks failed: gold was not built")
 
 
 if __name__ == "__main__":

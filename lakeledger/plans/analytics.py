@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeledger.operators.components import connected_components
@@ -38,12 +38,17 @@ def approx_column_cardinality(tables: dict[str, DataFrame]) -> DataFrame:
     out = None
     for name, df in tables.items():
         cols = STAGING_COLUMNS[name]
-        pairs = df.select(F.explode(F.array(*[
-            F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value")) for c in cols])).alias("p"))
-        # Every row yields one pair per column, so the pair count of a column is the row count.
-        sketched = pairs.groupBy(F.col("p.column_name").alias("column_name")).agg(
-            F.approx_count_distinct("p.value", DISTINCT_RSD).cast("double").alias("distinct_estimate"),
-            F.count(F.lit(1)).cast("long").alias("row_count"))
+
+        def pairs(rows: DataFrame, counted: int, values: list[Column]) -> DataFrame:
+            return rows.select(F.explode(F.array(*[
+                F.struct(F.lit(c).alias("column_name"), v.cast("string").alias("value"), F.lit(counted).alias("rows"))
+                for c, v in zip(cols, values, strict=True)])).alias("p")).select("p.*")
+
+        # One uncounted NULL per column gives the columns of an empty table their rows.
+        named = pairs(df.sparkSession.range(1), 0, [F.lit(None)] * len(cols))
+        sketched = pairs(df, 1, [F.col(c) for c in cols]).unionByName(named).groupBy("column_name").agg(
+            F.approx_count_distinct("value", DISTINCT_RSD).cast("double").alias("distinct_estimate"),
+            F.sum("rows").cast("long").alias("row_count"))
         part = sketched.select(F.lit(name).alias("table_name"), "column_name", "distinct_estimate", "row_count")
         out = part if out is None else out.unionByName(part)
     return out

@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeledger import jobs
+from lakeledger.plans.analytics import approx_column_cardinality
 from lakeledger.plans.pipeline import lakehouse
+from lakeledger.schemas import STAGING_COLUMNS
 
 
 @pytest.fixture(scope="module")
@@ -64,6 +66,13 @@ def test_column_cardinality_estimates(spark, source):
         assert abs(r["distinct_estimate"] - exact) <= 0.05 * exact
 
 
+def test_column_cardinality_lists_the_columns_of_an_empty_table(spark):
+    columns = STAGING_COLUMNS["stg_loans"]
+    empty = spark.createDataFrame([], ", ".join(f"{c} string" for c in columns))
+    found = approx_column_cardinality({"stg_loans": empty}).collect()
+    assert sorted(map(tuple, found)) == sorted(("stg_loans", c, 0.0, 0) for c in columns)
+
+
 def test_quantiles_within_two_percent(spark, source):
     txn = lakehouse(spark, source).silver()["fct_transactions"].where(F.col("amount_usd").isNotNull())
     values = collections.defaultdict(list)
