@@ -364,7 +364,7 @@ def loan_delinquency_model(spark: SparkSession, source_dir: str) -> DataFrame:
     gold, silver = lh.gold(), lh.silver()
     features = M.loan_features(gold["fct_loan_portfolio"], gold["fct_credit_risk"], silver["dim_customer"])
     model, scored, auc = M.fit_loan_model(features)
-    model.write().overwrite().save(lh.warehouse.path("models", "loan_delinquency"))
+    model.write().save(lh.warehouse.new_build("models", "loan_delinquency_model"))
     lh.warehouse.write("models", "loan_delinquency_metrics", spark.createDataFrame(
         [("held_out_roc_auc", auc)], "metric string, value double"))
     return lh.warehouse.write("models", "loan_delinquency_scores", scored)
@@ -375,7 +375,7 @@ def customer_behavior_clusters(spark: SparkSession, source_dir: str) -> DataFram
     lh = lakehouse(spark, source_dir)
     features = M.behaviour_features(R.customer_360(lh.silver(), lh.gold()), lh.silver()["dim_digital_engagement"])
     model, assigned, silhouette = M.fit_clusters(features)
-    model.write().overwrite().save(lh.warehouse.path("models", "customer_clusters"))
+    model.write().save(lh.warehouse.new_build("models", "customer_clusters_model"))
     lh.warehouse.write("models", "customer_clusters_metrics", spark.createDataFrame(
         [("silhouette", silhouette)], "metric string, value double"))
     return lh.warehouse.write("models", "customer_clusters", assigned)
@@ -394,7 +394,7 @@ def _landing_stream(spark: SparkSession, source_dir: str) -> LandingStream:
         folder = source_dir.rstrip("/")
         _STREAMS[key] = LandingStream(
             spark, f"{folder}/{landing.LANDED}*.parquet", lh.warehouse,
-            landing.label_map(spark, source_dir), landing.usd_rates(spark, source_dir), base_path=folder)
+            lh.source.label_map(), lh.source.usd_rates(), base_path=folder)
     stream = _STREAMS[key]
     stream.run()
     return stream

@@ -3,25 +3,29 @@
 A :class:`Lakehouse` builds bronze, staging, silver and gold in order,
 writing each table whole into its layer folder and reading it back, so every
 later step starts from stored files (lineage is cut at each layer and a lost
-executor only recomputes the current layer).  Built layers are reused by
-later calls in the same session; :func:`full_refresh` rebuilds all of them.
+executor only recomputes the current layer).  A stored table carries a stamp
+of the input files it was made from: later calls, in this session or in
+another one with the same warehouse, open it while the files are the same and
+build it anew once they have changed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeledger import __version__
 from lakeledger.operators.lookup import lookup_maps
 from lakeledger.plans import gold as G
 from lakeledger.plans import silver as S
 from lakeledger.plans.bronze import bronze_records
 from lakeledger.plans.staging import parse_bronze, stage_all
-from lakeledger.sources import landing
-from lakeledger.storage import Warehouse
+from lakeledger.sources.landing import ExportSource, ParquetSource
+from lakeledger.storage import WAREHOUSE_SETTING, Warehouse, files_stamp
 
 # Date ages and tenures are stated at, so that rebuilding gives identical tables.
 REPORTING_DATE = dt.date(2026, 1, 1)
@@ -32,25 +36,40 @@ STAGING_TABLES = ["stg_customers", "stg_accounts", "stg_loans", "stg_transaction
 class Lakehouse:
     """The layers built from one source folder, stored under one warehouse root."""
 
-    def __init__(self, spark: SparkSession, source_dir: str, as_of: dt.date = REPORTING_DATE,
-                 warehouse: Warehouse | None = None):
+    def __init__(self, spark: SparkSession, source: str | ParquetSource | ExportSource, as_of: dt.date = REPORTING_DATE,
+                 warehouse: Warehouse | None = None, stamp: str | None = None):
         self.spark = spark
-        self.source_dir = source_dir
+        self.source = ParquetSource(spark, source) if isinstance(source, str) else source
         self.as_of = as_of
         self.warehouse = warehouse or Warehouse(spark)
+        self.stamp = stamp or source_stamp(self.source)
         self._tables: dict[tuple[str, str], DataFrame] = {}
         self.load_timestamp: dt.datetime | None = None
         self.silver_gate: bool | None = None
 
     # -- inputs -------------------------------------------------------------
     def landed(self) -> DataFrame:
-        return landing.landed_records(self.spark, self.source_dir)
+        return self.source.landed_records()
 
-    def _write(self, layer: str, name: str, df: DataFrame) -> DataFrame:
-        stored = self.warehouse.write(layer, name, df)
+    def _stamp(self, layer: str) -> str:
+        """What a layer's tables depend on: the input files and, from silver on, the date of ages and tenures."""
+        return f"{self.stamp}_{self.as_of:%Y%m%d}" if layer in ("silver", "gold") else self.stamp
+
+    def _write(self, layer: str, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
+        stored = self.warehouse.write(layer, name, df, partition_by, self._stamp(layer))
         self._tables[(layer, name)] = stored
         return stored
 
+    def _stored(self, layer: str, names: list[str]) -> bool:
+        """Open the tables that an earlier call or session stored from the same inputs; false if one is missing."""
+        for name in names:
+            if (layer, name) not in self._tables:
+                found = self.warehouse.find(layer, name, self._stamp(layer))
+                if found is None:
+                    return False
+                self._tables[(layer, name)] = found
+        return True
+
     def _write_all(self, layer: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
         """Write independent tables of one layer as concurrent Spark jobs.
 
@@ -71,7 +90,7 @@ class Lakehouse:
         return self._write("bronze", "bronze", bronze_records(self.landed(), self.load_timestamp))
 
     def bronze(self) -> DataFrame:
-        if ("bronze", "bronze") not in self._tables:
+        if not self._stored("bronze", ["bronze"]):
             self.build_bronze()
         return self.table("bronze", "bronze")
 
@@ -85,28 +104,25 @@ class Lakehouse:
         return self.table("staging", "parsed_records")
 
     def staging(self) -> dict[str, DataFrame]:
-        if ("staging", "stg_customers") not in self._tables:
+        if not self._stored("staging", ["parsed_records", *STAGING_TABLES]):
             self.build_staging()
         return {n: self.table("staging", n) for n in STAGING_TABLES}
 
     def build_lookups(self) -> DataFrame:
         """Write the deduplicated lookups to the raw layer, one folder per lookup."""
-        maps = lookup_maps(landing.label_map(self.spark, self.source_dir))
-        stored = self.warehouse.write("raw", "label_lookups", maps, partition_by=["lookup_name"])
-        ordered = stored.select("lookup_name", "raw_key", "normalized_value")
-        self._tables[("raw", "label_lookups")] = ordered
-        return ordered
+        self._write("raw", "label_lookups", lookup_maps(self.source.label_map()), partition_by=["lookup_name"])
+        return self.lookups()
 
     def lookups(self) -> DataFrame:
-        if ("raw", "label_lookups") not in self._tables:
+        if not self._stored("raw", ["label_lookups"]):
             self.build_lookups()
-        return self.table("raw", "label_lookups")
+        return self.table("raw", "label_lookups").select("lookup_name", "raw_key", "normalized_value")
 
     def build_silver(self) -> dict[str, DataFrame]:
         stg = self.staging()
         maps = self.lookups()
-        rates = landing.usd_rates(self.spark, self.source_dir)
-        cc = landing.country_currency(self.spark, self.source_dir)
+        rates = self.source.usd_rates()
+        cc = self.source.country_currency()
         out = self._write_all("silver", {
             "dim_customer": S.dim_customer(stg["stg_customers"], maps, self.as_of),
             "dim_credit_info": S.dim_credit_info(stg["stg_customers"]),
@@ -122,7 +138,7 @@ class Lakehouse:
         return out
 
     def silver(self) -> dict[str, DataFrame]:
-        if ("silver", "dim_date") not in self._tables:
+        if not self._stored("silver", S.SILVER_TABLES):
             self.build_silver()
         return {n: self.table("silver", n) for n in S.SILVER_TABLES}
 
@@ -141,19 +157,39 @@ class Lakehouse:
         return self._write_all("gold", marts)
 
     def gold(self) -> dict[str, DataFrame]:
-        if ("gold", "fct_digital_engagement") not in self._tables:
+        if not self._stored("gold", G.GOLD_TABLES):
             self.build_gold()
         return {n: self.table("gold", n) for n in G.GOLD_TABLES}
 
 
-_OPEN: dict[tuple[str, str, dt.date], Lakehouse] = {}
+_WAREHOUSES: dict[tuple[str, str], Warehouse] = {}
+_OPEN: dict[tuple[str, str, str, dt.date], Lakehouse] = {}
+
+
+def source_stamp(source: ParquetSource | ExportSource) -> str:
+    """A short text that changes with the source's files and with the version of this library."""
+    limits = f"{__version__} {getattr(source, 'until', None)}"
+    return hashlib.sha256((files_stamp(source.spark, source.files) + limits).encode()).hexdigest()[:16]
+
+
+def warehouse_of(spark: SparkSession, source_dir: str) -> Warehouse:
+    """The warehouse of a source folder: a lasting one if the session names a folder for it, else the session's own."""
+    folder = source_dir.rstrip("/")
+    key = (spark.sparkContext.applicationId, folder)
+    if key not in _WAREHOUSES:
+        root = spark.conf.get(WAREHOUSE_SETTING, None)
+        name = hashlib.sha256(folder.encode()).hexdigest()[:12]
+        _WAREHOUSES[key] = Warehouse(spark, f"{root.rstrip('/')}/{name}" if root else None)
+    return _WAREHOUSES[key]
 
 
-def lakehouse(spark: SparkSession, source_dir: str, as_of: dt.date = REPORTING_DATE) -> Lakehouse:
-    """The session's lakehouse for ``source_dir``, reusing layers it has already built."""
-    key = (spark.sparkContext.applicationId, source_dir.rstrip("/"), as_of)
+def lakehouse(spark: SparkSession, source: str | ParquetSource | ExportSource, as_of: dt.date = REPORTING_DATE) -> Lakehouse:
+    """The lakehouse of a source as its files are now, reusing the layers already built from them."""
+    source = ParquetSource(spark, source) if isinstance(source, str) else source
+    stamp = source_stamp(source)
+    key = (spark.sparkContext.applicationId, source.folder, stamp, as_of)
     if key not in _OPEN:
-        _OPEN[key] = Lakehouse(spark, source_dir, as_of)
+        _OPEN[key] = Lakehouse(spark, source, as_of, warehouse_of(spark, source.folder), stamp)
     return _OPEN[key]
 
 

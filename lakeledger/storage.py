@@ -1,17 +1,20 @@
 """Where the layers live.
 
-Every layer table is written as Parquet under one root folder.  The root is
-the cluster's shared ``spark.checkpoint.dir``; only a local-mode session
-without that setting gets a fresh temporary folder of its own.
+Every layer table is written as Parquet under one root folder: the one named by ``spark.lakeledger.warehouse``,
+which later sessions open again, or else a folder of this session under the cluster's shared
+``spark.checkpoint.dir``.  Only a local-mode session without that setting gets a temporary folder of its own.
 """
 
 from __future__ import annotations
 
-import os
+import hashlib
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+WAREHOUSE_SETTING = "spark.lakeledger.warehouse"
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -47,11 +50,12 @@ def store(df: DataFrame) -> DataFrame:
 
 
 class Warehouse:
-    """A set of layer folders (bronze, staging, silver, gold, ...) under one root.
+    """Tables stored by layer and name under one root folder.
 
-    ``write`` replaces a table whole and returns a DataFrame that scans the
-    written files, which cuts the lineage: later steps and retries start from
-    the stored table, not from the raw input.
+    Every write goes to a new folder, ``<root>/<layer>/<name>/build-<number>-<stamp>``, and readers take the last
+    finished one, so results read from an earlier build stay readable and a stopped write is never seen.  The
+    ``stamp`` says what a build was made from; ``find`` opens only builds that carry it.  Nothing is deleted here:
+    old builds can go once no session reads them.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
@@ -61,40 +65,55 @@ class Warehouse:
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{layer}/{name}"
 
-    def ensure_layer(self, layer: str) -> None:
-        """Create the layer folder if absent (local paths; object stores need none)."""
-        target = f"{self.root}/{layer}"
-        if "://" not in target or target.startswith("file:"):
-            os.makedirs(target.replace("file:", ""), exist_ok=True)
-
-    def write(self, layer: str, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        """Replace the table whole, register it as the view ``<layer>_<name>`` and return a scan of it."""
-        self.ensure_layer(layer)
-        writer = df.write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(layer, name))
-        stored = self.read(layer, name)
+    def new_build(self, layer: str, name: str, stamp: str = "") -> str:
+        """The folder for the next build of a table or model."""
+        taken = sub_folders(self.spark, self.path(layer, name), "build-")
+        number = max((int(build.split("-")[1]) for build in taken), default=0) + 1
+        return f"{self.path(layer, name)}/build-{number:06d}-{stamp}"
+
+    def write(self, layer: str, name: str, df: DataFrame, partition_by: list[str] | None = None,
+              stamp: str = "") -> DataFrame:
+        """Store the table as a new build, register it as the view ``<layer>_<name>`` and return a scan of it."""
+        path = self.new_build(layer, name, stamp)
+        df.write.partitionBy(*(partition_by or [])).parquet(path)
+        return self._scan(layer, name, path)
+
+    def find(self, layer: str, name: str, stamp: str) -> DataFrame | None:
+        """The last finished build with this stamp, if there is one."""
+        builds = [b for b in sub_folders(self.spark, self.path(layer, name), "build-", finished=True)
+                  if b.split("-")[2] == stamp]
+        return self._scan(layer, name, f"{self.path(layer, name)}/{max(builds)}") if builds else None
+
+    def read(self, layer: str, name: str) -> DataFrame:
+        """The last finished build, whatever it was made from."""
+        last = max(sub_folders(self.spark, self.path(layer, name), "build-", finished=True))
+        return self.spark.read.parquet(f"{self.path(layer, name)}/{last}")
+
+    def _scan(self, layer: str, name: str, path: str) -> DataFrame:
+        stored = self.spark.read.parquet(path)
         stored.createOrReplaceTempView(f"{layer}_{name}")
         return stored
 
-    def read(self, layer: str, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(layer, name))
+
+def sub_folders(spark: SparkSession, folder: str, prefix: str, finished: bool = False) -> list[str]:
+    """Names of the sub-folders of ``folder`` that begin with ``prefix``; on request only finished writes."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
+    root = hadoop.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(root):
+        return []
+    paths = [status.getPath() for status in fs.listStatus(root) if status.isDirectory()]
+    return sorted(path.getName() for path in paths if path.getName().startswith(prefix)
+                  and (not finished or fs.exists(hadoop.Path(path, "_SUCCESS"))))
 
 
 def completed_versions(spark: SparkSession, folder: str, prefix: str = "v=") -> list[int]:
     """Numbers of the ``<prefix><n>`` sub-folders of ``folder`` that hold a finished write."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(conf)
-    if not fs.exists(root):
-        return []
-    found = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix):
-            done = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(done):
-                found.append(int(name[len(prefix):]))
-    return sorted(found)
+    return sorted(int(name[len(prefix):]) for name in sub_folders(spark, folder, prefix, finished=True))
+
+
+def files_stamp(spark: SparkSession, paths: str) -> str:
+    """A short text that changes when a file matching ``paths`` is added, removed or replaced."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(paths)
+    seen = files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("path", "modificationTime", "length"))).first()
+    return hashlib.sha256(repr(tuple(seen)).encode()).hexdigest()[:16]

@@ -34,7 +34,7 @@ from lakeledger.operators.sequence import arrival_ids
 from lakeledger.plans import silver as S
 from lakeledger.plans.staging import child_candidates, customer_candidates, parse_bronze
 from lakeledger.schemas import CHILD_ARRAYS, STAGING_COLUMNS, STAGING_KEYS
-from lakeledger.storage import Warehouse, completed_versions
+from lakeledger.storage import Warehouse, completed_versions, sub_folders
 
 LANDED_COLUMNS = ["file_name", "record_pos", "arrived_at", "data"]
 TOTAL_KEYS = ["date", "channel"]
@@ -93,8 +93,8 @@ class LandingStream:
             if before is not None and v >= before:
                 continue
             folder = self._path(table, f"v={v}")
-            for b in _sub_folders(self.spark, folder, "bucket="):
-                latest[b] = f"{folder}/bucket={b}"
+            for name in sub_folders(self.spark, folder, "bucket="):
+                latest[int(name.split("=")[1])] = f"{folder}/{name}"
         return latest
 
     def _state(self, table: str, buckets: list[int] | None = None, before: int | None = None) -> DataFrame | None:
@@ -219,13 +219,3 @@ class LandingStream:
         versions = completed_versions(self.spark, self._path("daily_totals"))
         return self.spark.read.parquet(self._path("daily_totals", f"v={max(versions)}")).select(
             *TOTAL_KEYS, "transaction_count", "completed_count", "volume_usd")
-
-
-def _sub_folders(spark: SparkSession, folder: str, prefix: str) -> list[int]:
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    return sorted(int(s.getPath().getName()[len(prefix):]) for s in fs.listStatus(root)
-                  if s.isDirectory() and s.getPath().getName().startswith(prefix))

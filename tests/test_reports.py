@@ -1,9 +1,9 @@
 """Every report against its SQL statement run by DuckDB over the stored marts."""
 
 import datetime as dt
-import glob
 import math
 from decimal import Decimal
+from urllib.parse import urlparse
 
 import duckdb
 import pytest
@@ -31,7 +31,7 @@ def marts(spark, data_dir):
     lh.gold()
     con = duckdb.connect()
     for name in GOLD_TABLES:
-        files = glob.glob(lh.warehouse.path("gold", name).replace("file:", "") + "/*.parquet")
+        files = [urlparse(file).path for file in lh.table("gold", name).inputFiles()]
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet({files!r})")
     return source, con
 

@@ -10,7 +10,7 @@ import pytest
 from lakeledger.plans import silver as S
 from lakeledger.operators.lookup import lookup_maps
 from lakeledger.plans.pipeline import Lakehouse
-from lakeledger.sources import landing
+from lakeledger.sources.landing import ParquetSource
 from lakeledger.storage import Warehouse
 from lakeledger.streaming.landing import LandingStream, daily_transaction_totals
 
@@ -49,14 +49,14 @@ def streamed(spark, data_dir):
     source = f"{data_dir}/sf0.01"
     folder, paths = _split_landing(source, 4)
     wh = Warehouse(spark)
-    stream = LandingStream(spark, folder, wh, landing.label_map(spark, source), landing.usd_rates(spark, source),
+    stream = LandingStream(spark, folder, wh, ParquetSource(spark, source).label_map(), ParquetSource(spark, source).usd_rates(),
                            files_per_batch=1)
     # Only the first file has landed: process it, then "restart" with a new stream object.
     _deliver(paths[0], folder, 1_000_000)
     stream.run()
     for i, p in enumerate(paths[1:], start=1):
         _deliver(p, folder, 1_000_000 + i)
-    restarted = LandingStream(spark, folder, wh, landing.label_map(spark, source), landing.usd_rates(spark, source),
+    restarted = LandingStream(spark, folder, wh, ParquetSource(spark, source).label_map(), ParquetSource(spark, source).usd_rates(),
                               files_per_batch=1)
     restarted.run()
     batch = Lakehouse(spark, source, dt.date(2026, 1, 1))
@@ -79,7 +79,7 @@ def test_stream_staging_matches_batch(streamed):
 
 def test_stream_totals_match_batch(spark, streamed):
     stream, batch, source = streamed
-    typed = S.fct_transactions(batch.staging()["stg_transactions"], lookup_maps(landing.label_map(spark, source)),
-                               landing.usd_rates(spark, source))
+    typed = S.fct_transactions(batch.staging()["stg_transactions"], lookup_maps(ParquetSource(spark, source).label_map()),
+                               ParquetSource(spark, source).usd_rates())
     cols = ["date", "channel", "transaction_count", "completed_count", "volume_usd"]
     assert _set(stream.daily_totals(), cols) == _set(daily_transaction_totals(typed), cols)
