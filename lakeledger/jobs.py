@@ -197,6 +197,18 @@ def full_refresh_run(spark: SparkSession, source_dir: str) -> DataFrame:
     return out.select("layer", "table_name", "row_count")
 
 
+def failed_check_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """List the rows that break a business rule or point at no parent, so that a failed run can be traced to its data.
+
+    The rows that break the other declared checks go to the table ``checks/failed_declared_rows``.
+    """
+    lh = lakehouse(spark, source_dir)
+    silver, gold = lh.silver(), lh.gold()
+    lh.warehouse.write("checks", "failed_declared_rows",
+                       C.failing_declared_rows(silver, gold, C.vocabularies(lh.lookups())))
+    return lh.warehouse.write("checks", "failed_rows", C.failing_rule_rows(silver, gold).drop("column_name"))
+
+
 def customer_360(spark: SparkSession, source_dir: str) -> DataFrame:
     lh = lakehouse(spark, source_dir)
     return R.customer_360(lh.silver(), lh.gold())

@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 REPORT_COLUMNS = ["table_name", "check_name", "column_name", "failures"]
@@ -23,12 +23,14 @@ class RowCheck:
 
     Checks are SQL text so that a table's whole set of checks becomes one
     aggregate and one ``stack`` built in a couple of calls, however many
-    checks there are.
+    checks there are.  ``shows`` names the columns that explain a failure, by
+    default the checked one.
     """
 
     name: str
     column: str | None
     fails: str
+    shows: tuple[str, ...] = ()
 
 
 def sql_literal(value) -> str:
@@ -92,32 +94,37 @@ def grain(table: str, df: DataFrame, name: str, columns: list[str]) -> DataFrame
         F.lit(",".join(columns)).alias("column_name"), "failures")
 
 
+def _foreign_keys(children: list[tuple[str, DataFrame, str]], keys: dict[str, list[str]] | None = None) -> DataFrame:
+    """(table_name, column_name, value) of every foreign key that is not NULL, on request with its row's key."""
+    return reduce(DataFrame.unionByName, [
+        df.where(F.col(column).isNotNull()).select(
+            F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
+            F.col(column).cast("string").alias("value"), *([row_key(keys[table])] if keys else []))
+        for table, df, column in children])
+
+
+def _missing_values(parent: DataFrame, parent_column: str, children: list[tuple[str, DataFrame, str]]) -> DataFrame:
+    """(table_name, column_name, value, n): the foreign keys that match no parent key, with their rows.
+
+    The keys of all children are counted first, so the join sees each value once, however many rows hold it.
+    """
+    counted = _foreign_keys(children).groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    keys = parent.select(F.col(parent_column).cast("string").alias("_parent_key"))
+    return counted.join(keys, F.col("value") == F.col("_parent_key"), "left_anti")
+
+
 def orphans(parent: DataFrame, parent_column: str, children: list[tuple[str, DataFrame, str]]) -> DataFrame:
     """Foreign keys that match no parent key, for several children of one parent at once.
 
-    ``children`` are (table name, table, column).  Their non-NULL keys are
-    stacked and anti-joined with the parent's keys in a single join, so one
-    parent costs one shuffle however many tables point at it.  Returns one
-    row per child: (table_name, column_name, orphans, distinct_orphans),
-    zero counts included.
+    ``children`` are (table name, table, column).  One parent costs one join however many tables point at it.
+    Returns one row per child: (table_name, column_name, orphans, distinct_orphans), zero counts included.
     """
-    spark = parent.sparkSession
-    stacked = None
-    for table, df, column in children:
-        part = df.where(F.col(column).isNotNull()).select(
-            F.lit(table).alias("table_name"), F.lit(column).alias("column_name"),
-            F.col(column).cast("string").alias("value"))
-        stacked = part if stacked is None else stacked.unionByName(part)
-    keys = parent.select(F.col(parent_column).cast("string").alias("_parent_key"))
-    missing = stacked.join(keys, F.col("value") == F.col("_parent_key"), "left_anti")
-    # Per value first, then per column: no DISTINCT aggregate funnels one column's values to one task.
-    per_value = missing.groupBy("table_name", "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    found = per_value.groupBy("table_name", "column_name").agg(
+    found = _missing_values(parent, parent_column, children).groupBy("table_name", "column_name").agg(
         F.sum("n").cast("long").alias("orphans"),
         F.count(F.lit(1)).cast("long").alias("distinct_orphans"))
     pairs = ", ".join(f"{sql_literal(t)}, {sql_literal(c)}" for t, _, c in children)
-    listed = spark.range(1).selectExpr(f"stack({len(children)}, {pairs}) AS (table_name, column_name)",
-                                       "0L AS orphans", "0L AS distinct_orphans")
+    listed = parent.sparkSession.range(1).selectExpr(
+        f"stack({len(children)}, {pairs}) AS (table_name, column_name)", "0L AS orphans", "0L AS distinct_orphans")
     return listed.unionByName(found).groupBy("table_name", "column_name").agg(
         F.sum("orphans").cast("long").alias("orphans"), F.sum("distinct_orphans").cast("long").alias("distinct_orphans"))
 
@@ -130,3 +137,38 @@ def relationships(parent: DataFrame, parent_column: str, children: list[tuple[st
 def union_reports(parts: list[DataFrame | None]) -> DataFrame:
     kept = [p.select(*REPORT_COLUMNS) for p in parts if p is not None]
     return reduce(DataFrame.union, kept)
+
+
+# -- the rows behind the counts: (table_name, check_name, column_name, row_key, observed) ------------
+
+def row_key(columns: list[str]) -> Column:
+    """A row's key as text, several columns joined by '|'; NULL if one of them is."""
+    texts = [F.col(c).cast("string") for c in columns]
+    joined = texts[0] if len(texts) == 1 else F.concat(*[part for t in texts for part in (F.lit("|"), t)][1:])
+    return joined.alias("row_key")
+
+
+def failing_rows(table: str, df: DataFrame, key: list[str], checks: list[RowCheck]) -> DataFrame:
+    """One row per check and row of ``df`` that breaks it, in one scan."""
+    broken = [F.when(F.expr(f"coalesce({c.fails}, false)"), F.struct(
+        F.lit(c.name).alias("check_name"), F.lit(c.column).alias("column_name"),
+        F.to_json(F.struct(*(c.shows or (c.column,))), {"ignoreNullFields": "false"}).alias("observed"))) for c in checks]
+    found = df.select(row_key(key), F.explode(F.array_compact(F.array(*broken))).alias("check"))
+    return found.select(F.lit(table).alias("table_name"), "check.check_name", "check.column_name", "row_key",
+                        "check.observed")
+
+
+def repeated_keys(table: str, df: DataFrame, name: str, columns: list[str]) -> DataFrame:
+    """One row per value of ``columns`` that more than one row holds."""
+    return df.groupBy(*columns).count().where("count > 1").select(
+        F.lit(table).alias("table_name"), F.lit(name).alias("check_name"), F.lit(",".join(columns)).alias("column_name"),
+        row_key(columns), F.format_string("%d rows", "count").alias("observed"))
+
+
+def orphan_rows(parent: DataFrame, parent_column: str, children: list[tuple[str, DataFrame, str]],
+                keys: dict[str, list[str]]) -> DataFrame:
+    """One row per child row whose foreign key matches no parent key; ``keys`` gives the key columns of each table."""
+    missing = _missing_values(parent, parent_column, children).drop("n")
+    rows = _foreign_keys(children, keys).join(missing, ["table_name", "column_name", "value"], "left_semi")
+    return rows.select("table_name", F.concat(F.lit("orphan_"), "column_name").alias("check_name"), "column_name",
+                       "row_key", F.col("value").alias("observed"))

@@ -1,58 +1,21 @@
 """The declared and hand-written checks of the silver and gold layers.
 
-Declared checks follow each table's column declarations: U unique, N not NULL,
-A accepted values, R a foreign key (customer_id to dim_customer, account_id
-to fct_account, any ``*_date_key`` to dim_date).  Hand-written checks are
-business rules.  A report has one row per check with its failure count.
+Declared checks follow from what each column must hold: unique or known values, no NULL, keys that exist in
+another table.  Hand-written checks are business rules.  A report has one row per check with its failure count;
+the rows behind the counts can be listed too.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeledger.functions.bands import DPD_BUCKETS
 from lakeledger.operators import quality as Q
-
-# Declared column checks per table, in column order.
-SILVER_DECLARED = {
-    "dim_customer": "customer_id:UN first_name:N last_name:N email:N date_of_birth:N age:N "
-                    "age_bucket:NA gender:A nationality:NA country:NA registration_date:N "
-                    "registration_date_key:NR tenure:N kyc_status:NA risk_score:N risk_tier:NA "
-                    "customer_segment:NA status:NA",
-    "dim_credit_info": "customer_id:UNR credit_score_bucket:A utilization_bucket:A total_limit:N "
-                       "total_used:N num_credit_accounts:N oldest_account_age_months:N "
-                       "late_payments_12m:N inquiries_6m:N bankruptcy_flag:NA",
-    "dim_digital_engagement": "customer_id:UNR mobile_app_registered:NA web_banking_registered:NA "
-                              "last_login_date:N last_login_date_key:NR push_notifications:NA "
-                              "paperless_statements:NA preferred_channel:N",
-    "fct_account": "customer_id:NR account_id:UN account_type:NA currency:N balance:N opened_date:N "
-                   "opened_date_key:NR status:NA branch_code:N",
-    "fct_transactions": "customer_id:NR transaction_id:UN account_id:NR date:N transaction_date_key:NR "
-                        "amount:N amount_usd:N currency:N type:NA channel:NA status:NA",
-    "fct_loans": "customer_id:NR loan_id:UN type:NA principal:N outstanding_balance:N interest_rate:N "
-                 "term_months:N monthly_payment:N start_date:N start_date_key:NR end_date:N "
-                 "end_date_key:NR status:NA days_past_due:N",
-    "dim_date": "date_key:UN full_date:UN",
-}
-
-GOLD_DECLARED = {
-    "fct_customer_profile": "customer_id:UN country:NA customer_segment:NA status:NA kyc_status:NA "
-                            "age:N age_bucket:NA risk_score:N risk_tier:NA",
-    "fct_product_summary": "account_id:UN customer_id:NR country:N customer_segment:NA account_type:NA "
-                           "account_status:NA account_count:N loan_count:N total_product_count:N",
-    "fct_transaction_patterns": "transaction_id:UN customer_id:NR account_id:NR customer_segment:N "
-                                "transaction_date:N day_of_week_num:N amount_usd:N type:NA channel:NA "
-                                "status:NA is_failed:NA is_transfer:NA",
-    "fct_revenue": "customer_id:NR channel:NA total_revenue_usd:N transaction_count:N",
-    "fct_loan_portfolio": "loan_id:UN customer_id:NR loan_type:NA loan_status:NA days_past_due:N "
-                          "monthly_interest_income:N is_delinquent:NA dpd_bucket:NA",
-    "fct_credit_risk": "customer_id:UNR country:N customer_segment:NA risk_tier:NA credit_score_bucket:A "
-                       "utilization_bucket:A bankruptcy_flag:NA has_delinquent_loan:NA",
-    "fct_digital_engagement": "customer_id:UNR customer_segment:NA age_bucket:N mobile_app_registered:NA "
-                              "web_banking_registered:NA preferred_channel:N is_mobile_user:NA "
-                              "channel_preference:NA",
-}
+from lakeledger.schemas import TABLE_KEYS
 
 # Fixed vocabularies.  Those of normalised labels come from the lookups (see vocabularies()).
 AGE_BUCKETS = ["Under 18", "18-25", "26-35", "36-45", "46-55", "56-65", "66-75", "76+", "Unknown"]
@@ -66,17 +29,189 @@ CHANNEL_PREFERENCES = ["digital", "branch/other"]
 REVENUE_CHANNELS = ["loan", "credit_card", "fee"]
 BOOLEANS = [True, False]
 
-# Columns whose vocabulary is a lookup's set of normalised values.
-LABEL_VOCABULARY = {
-    "country": "country", "kyc_status": "kyc_status", "customer_segment": "customer_segment",
-    "customer_status": "customer_status", "account_status": "account_status",
-    "loan_type": "loan_type", "loan_status": "loan_status",
-    "transaction_type": "transaction_type", "transaction_status": "transaction_status",
+# Lookups whose normalised values are vocabularies.
+LABEL_LOOKUPS = ["country", "kyc_status", "customer_segment", "customer_status", "account_status", "loan_type",
+                 "loan_status", "transaction_type", "transaction_status"]
+
+# Tables and columns that foreign keys point at.
+CUSTOMER = ("dim_customer", "customer_id")
+ACCOUNT = ("fct_account", "account_id")
+DATE = ("dim_date", "date_key")
+
+
+@dataclass(frozen=True)
+class DeclaredChecks:
+    """What the columns of one table must hold; ``accepted`` gives a list of values or the name of a vocabulary."""
+
+    unique: list[str] = field(default_factory=list)
+    not_null: list[str] = field(default_factory=list)
+    accepted: dict[str, list | str] = field(default_factory=dict)
+    parents: dict[str, tuple[str, str]] = field(default_factory=dict)
+
+    def row_checks(self, vocab: dict[str, list[str]]) -> list[Q.RowCheck]:
+        known = {c: vocab.get(v, []) if isinstance(v, str) else v for c, v in self.accepted.items()}
+        return [Q.not_null(c) for c in self.not_null] + [Q.accepted_values(c, v) for c, v in known.items()]
+
+
+SILVER_DECLARED = {
+    "dim_customer": DeclaredChecks(
+        unique=["customer_id"],
+        not_null=["customer_id", "first_name", "last_name", "email", "date_of_birth", "age", "age_bucket",
+                  "nationality", "country", "registration_date", "registration_date_key", "tenure", "kyc_status",
+                  "risk_score", "risk_tier", "customer_segment", "status"],
+        accepted={"age_bucket": AGE_BUCKETS, "gender": GENDERS, "nationality": "nationality", "country": "country",
+                  "kyc_status": "kyc_status", "risk_tier": RISK_TIERS, "customer_segment": "customer_segment",
+                  "status": "customer_status"},
+        parents={"registration_date_key": DATE},
+    ),
+    "dim_credit_info": DeclaredChecks(
+        unique=["customer_id"],
+        not_null=["customer_id", "total_limit", "total_used", "num_credit_accounts", "oldest_account_age_months",
+                  "late_payments_12m", "inquiries_6m", "bankruptcy_flag"],
+        accepted={"credit_score_bucket": CREDIT_SCORE_BUCKETS, "utilization_bucket": UTILIZATION_BUCKETS,
+                  "bankruptcy_flag": BOOLEANS},
+        parents={"customer_id": CUSTOMER},
+    ),
+    "dim_digital_engagement": DeclaredChecks(
+        unique=["customer_id"],
+        not_null=["customer_id", "mobile_app_registered", "web_banking_registered", "last_login_date",
+                  "last_login_date_key", "push_notifications", "paperless_statements", "preferred_channel"],
+        accepted={"mobile_app_registered": BOOLEANS, "web_banking_registered": BOOLEANS,
+                  "push_notifications": BOOLEANS, "paperless_statements": BOOLEANS},
+        parents={"customer_id": CUSTOMER, "last_login_date_key": DATE},
+    ),
+    "fct_account": DeclaredChecks(
+        unique=["account_id"],
+        not_null=["customer_id", "account_id", "account_type", "currency", "balance", "opened_date",
+                  "opened_date_key", "status", "branch_code"],
+        accepted={"account_type": ACCOUNT_TYPES, "status": "account_status"},
+        parents={"customer_id": CUSTOMER, "opened_date_key": DATE},
+    ),
+    "fct_transactions": DeclaredChecks(
+        unique=["transaction_id"],
+        not_null=["customer_id", "transaction_id", "account_id", "date", "transaction_date_key", "amount",
+                  "amount_usd", "currency", "type", "channel", "status"],
+        accepted={"type": "transaction_type", "channel": TRANSACTION_CHANNELS, "status": "transaction_status"},
+        parents={"customer_id": CUSTOMER, "account_id": ACCOUNT, "transaction_date_key": DATE},
+    ),
+    "fct_loans": DeclaredChecks(
+        unique=["loan_id"],
+        not_null=["customer_id", "loan_id", "type", "principal", "outstanding_balance", "interest_rate",
+                  "term_months", "monthly_payment", "start_date", "start_date_key", "end_date", "end_date_key",
+                  "status", "days_past_due"],
+        accepted={"type": "loan_type", "status": "loan_status"},
+        parents={"customer_id": CUSTOMER, "start_date_key": DATE, "end_date_key": DATE},
+    ),
+    "dim_date": DeclaredChecks(
+        unique=["date_key", "full_date"],
+        not_null=["date_key", "full_date"],
+    ),
 }
 
+GOLD_DECLARED = {
+    "fct_customer_profile": DeclaredChecks(
+        unique=["customer_id"],
+        not_null=["customer_id", "country", "customer_segment", "status", "kyc_status", "age", "age_bucket",
+                  "risk_score", "risk_tier"],
+        accepted={"country": "country", "customer_segment": "customer_segment", "status": "customer_status",
+                  "kyc_status": "kyc_status", "age_bucket": AGE_BUCKETS, "risk_tier": RISK_TIERS},
+    ),
+    "fct_product_summary": DeclaredChecks(
+        unique=["account_id"],
+        not_null=["account_id", "customer_id", "country", "customer_segment", "account_type", "account_status",
+                  "account_count", "loan_count", "total_product_count"],
+        accepted={"customer_segment": "customer_segment", "account_type": ACCOUNT_TYPES,
+                  "account_status": "account_status"},
+        parents={"customer_id": CUSTOMER},
+    ),
+    "fct_transaction_patterns": DeclaredChecks(
+        unique=["transaction_id"],
+        not_null=["transaction_id", "customer_id", "account_id", "customer_segment", "transaction_date",
+                  "day_of_week_num", "amount_usd", "type", "channel", "status", "is_failed", "is_transfer"],
+        accepted={"type": "transaction_type", "channel": TRANSACTION_CHANNELS, "status": "transaction_status",
+                  "is_failed": BOOLEANS, "is_transfer": BOOLEANS},
+        parents={"customer_id": CUSTOMER, "account_id": ACCOUNT},
+    ),
+    "fct_revenue": DeclaredChecks(
+        not_null=["customer_id", "channel", "total_revenue_usd", "transaction_count"],
+        accepted={"channel": REVENUE_CHANNELS},
+        parents={"customer_id": CUSTOMER},
+    ),
+    "fct_loan_portfolio": DeclaredChecks(
+        unique=["loan_id"],
+        not_null=["loan_id", "customer_id", "loan_type", "loan_status", "days_past_due", "monthly_interest_income",
+                  "is_delinquent", "dpd_bucket"],
+        accepted={"loan_type": "loan_type", "loan_status": "loan_status", "is_delinquent": BOOLEANS,
+                  "dpd_bucket": DPD_BUCKETS},
+        parents={"customer_id": CUSTOMER},
+    ),
+    "fct_credit_risk": DeclaredChecks(
+        unique=["customer_id"],
+        not_null=["customer_id", "country", "customer_segment", "risk_tier", "bankruptcy_flag",
+                  "has_delinquent_loan"],
+        accepted={"customer_segment": "customer_segment", "risk_tier": RISK_TIERS,
+                  "credit_score_bucket": CREDIT_SCORE_BUCKETS, "utilization_bucket": UTILIZATION_BUCKETS, "bankruptcy_flag": BOOLEANS,
+                  "has_delinquent_loan": BOOLEANS},
+        parents={"customer_id": CUSTOMER},
+    ),
+    "fct_digital_engagement": DeclaredChecks(
+        unique=["customer_id"],
+        not_null=["customer_id", "customer_segment", "age_bucket", "mobile_app_registered", "web_banking_registered",
+                  "preferred_channel", "is_mobile_user", "channel_preference"],
+        accepted={"customer_segment": "customer_segment", "mobile_app_registered": BOOLEANS,
+                  "web_banking_registered": BOOLEANS, "is_mobile_user": BOOLEANS, "channel_preference": CHANNEL_PREFERENCES},
+        parents={"customer_id": CUSTOMER},
+    ),
+}
+
+# Business rules on single rows; NULL values pass.
+SILVER_RULES = {
+    "dim_customer": [
+        Q.in_range("age_range", "age", 0, 120),
+        Q.in_range("latitude_range", "lat", -90, 90),
+        Q.in_range("longitude_range", "lon", -180, 180),
+        Q.in_range("risk_score_range", "risk_score", 0, 100),
+        Q.RowCheck("tenure_non_negative", "tenure", "tenure < 0"),
+    ],
+    "dim_credit_info": [
+        Q.in_range("credit_score_range", "credit_score", 350, 850),
+        Q.in_range("utilization_pct_range", "utilization_pct", 0, 100),
+        Q.RowCheck("credit_used_vs_limit", "total_used", "total_used > total_limit", ("total_used", "total_limit")),
+    ],
+    "fct_account": [Q.RowCheck("balance_non_negative", "balance", "balance < 0")],
+    "fct_transactions": [Q.RowCheck("amount_positive", "amount", "amount <= 0")],
+    "fct_loans": [
+        Q.RowCheck("principal_positive", "principal", "principal <= 0"),
+        Q.in_range("interest_rate_range", "interest_rate", 0, 100),
+        Q.RowCheck("dates_consistency", "start_date", "start_date > end_date", ("start_date", "end_date")),
+    ],
+}
+
+DPD_BUCKET_FAILS = (
+    "(days_past_due = 0 AND dpd_bucket != 'current')"
+    " OR (days_past_due BETWEEN 1 AND 30 AND dpd_bucket != '1-30 days')"
+    " OR (days_past_due BETWEEN 31 AND 60 AND dpd_bucket != '31-60 days')"
+    " OR (days_past_due BETWEEN 61 AND 90 AND dpd_bucket != '61-90 days')"
+    " OR (days_past_due > 90 AND dpd_bucket != '90+ days')"
+)
+DELINQUENCY_FAILS = "is_delinquent != (loan_status IN ('Delinquent', 'Default'))"
+
+GOLD_RULES = {
+    "fct_credit_risk": [Q.in_range("credit_score_range", "credit_score", 350, 850)],
+    "fct_transaction_patterns": [Q.in_range("day_of_week_range", "day_of_week_num", 0, 6)],
+    "fct_loan_portfolio": [
+        Q.RowCheck("dpd_bucket_consistency", "dpd_bucket", DPD_BUCKET_FAILS, ("days_past_due", "dpd_bucket")),
+        Q.RowCheck("loan_delinquency_consistency", "is_delinquent", DELINQUENCY_FAILS, ("is_delinquent", "loan_status")),
+    ],
+    "fct_product_summary": [Q.RowCheck("product_count_positive", "total_product_count", "total_product_count < 1")],
+    "fct_revenue": [Q.RowCheck("revenue_non_negative", "total_revenue_usd", "total_revenue_usd < 0")],
+}
+REVENUE_GRAIN = ("revenue_grain_unique", ["customer_id", "channel"])
+
+
 def vocabularies(maps: DataFrame) -> dict[str, list[str]]:
     """Normalised values of the lookups that checks use, plus the two-letter country codes as nationalities."""
-    values = maps.where(F.col("lookup_name").isin(*LABEL_VOCABULARY.values())).select("lookup_name", "normalized_value")
+    values = maps.where(F.col("lookup_name").isin(LABEL_LOOKUPS)).select("lookup_name", "normalized_value")
     codes = maps.where((F.col("lookup_name") == "country") & F.col("raw_key").rlike("^[a-z]{2}$")).select(
         F.lit("nationality"), F.upper("raw_key"))
     vocab: dict[str, list[str]] = {}
@@ -85,117 +220,35 @@ def vocabularies(maps: DataFrame) -> dict[str, list[str]]:
     return {name: sorted(listed) for name, listed in vocab.items()}
 
 
-def _accepted(table: str, column: str, vocab: dict[str, list[str]]) -> list:
-    status_lookup = {"dim_customer": "customer_status", "fct_customer_profile": "customer_status",
-                     "fct_account": "account_status", "fct_product_summary": "account_status",
-                     "fct_transactions": "transaction_status", "fct_transaction_patterns": "transaction_status",
-                     "fct_loans": "loan_status"}
-    fixed = {
-        "age_bucket": AGE_BUCKETS, "risk_tier": RISK_TIERS, "credit_score_bucket": CREDIT_SCORE_BUCKETS,
-        "utilization_bucket": UTILIZATION_BUCKETS, "gender": GENDERS, "account_type": ACCOUNT_TYPES,
-        "channel_preference": CHANNEL_PREFERENCES, "dpd_bucket": DPD_BUCKETS,
-    }
-    if column in fixed:
-        return fixed[column]
-    if column == "channel":
-        return REVENUE_CHANNELS if table == "fct_revenue" else TRANSACTION_CHANNELS
-    if column in ("status", "account_status"):
-        return vocab.get(status_lookup[table], [])
-    if column == "loan_status":
-        return vocab.get("loan_status", [])
-    if column in ("type", "loan_type"):
-        return vocab.get("loan_type" if table.startswith("fct_loan") else "transaction_type", [])
-    if column == "nationality":
-        return vocab.get("nationality", [])
-    if column in LABEL_VOCABULARY:
-        return vocab.get(LABEL_VOCABULARY[column], [])
-    return BOOLEANS
-
-
-def _parent(column: str) -> tuple[str, str]:
-    if column.endswith("_date_key"):
-        return "dim_date", "date_key"
-    if column == "account_id":
-        return "fct_account", "account_id"
-    return "dim_customer", "customer_id"
-
-
-def declared_checks(spec: dict[str, str], tables: dict[str, DataFrame], silver: dict[str, DataFrame],
+def _children(spec: dict[str, DeclaredChecks], tables: dict[str, DataFrame]) -> dict[tuple[str, str], list]:
+    """The declared foreign keys by the column that they point at."""
+    by_parent: dict[tuple[str, str], list] = {}
+    for table, declared in spec.items():
+        for column, parent in declared.parents.items():
+            by_parent.setdefault(parent, []).append((table, tables[table], column))
+    return by_parent
+
+
+def declared_checks(spec: dict[str, DeclaredChecks], tables: dict[str, DataFrame], silver: dict[str, DataFrame],
                     vocab: dict[str, list[str]]) -> DataFrame:
     parts = []
-    foreign: dict[tuple[str, str], list] = {}
-    for table, columns in spec.items():
-        df = tables[table]
-        row = []
-        for item in columns.split():
-            column, marks = item.split(":")
-            if "N" in marks:
-                row.append(Q.not_null(column))
-            if "A" in marks:
-                row.append(Q.accepted_values(column, _accepted(table, column, vocab)))
-            if "U" in marks:
-                parts.append(Q.unique(table, df, column))
-            if "R" in marks:
-                foreign.setdefault(_parent(column), []).append((table, df, column))
-        parts.append(Q.row_checks(table, df, row))
-    for (parent, parent_column), children in foreign.items():
+    for table, declared in spec.items():
+        parts.append(Q.row_checks(table, tables[table], declared.row_checks(vocab)))
+        parts += [Q.unique(table, tables[table], column) for column in declared.unique]
+    for (parent, parent_column), children in _children(spec, tables).items():
         parts.append(Q.relationships(silver[parent], parent_column, children))
     return Q.union_reports(parts)
 
 
 def silver_rules(silver: dict[str, DataFrame]) -> DataFrame:
-    """The 13 hand-written silver rules; NULL values pass."""
-    rules = {
-        "dim_customer": [
-            Q.in_range("age_range", "age", 0, 120),
-            Q.in_range("latitude_range", "lat", -90, 90),
-            Q.in_range("longitude_range", "lon", -180, 180),
-            Q.in_range("risk_score_range", "risk_score", 0, 100),
-            Q.RowCheck("tenure_non_negative", "tenure", "tenure < 0"),
-        ],
-        "dim_credit_info": [
-            Q.in_range("credit_score_range", "credit_score", 350, 850),
-            Q.in_range("utilization_pct_range", "utilization_pct", 0, 100),
-            Q.RowCheck("credit_used_vs_limit", "total_used", "total_used > total_limit"),
-        ],
-        "fct_account": [Q.RowCheck("balance_non_negative", "balance", "balance < 0")],
-        "fct_transactions": [Q.RowCheck("amount_positive", "amount", "amount <= 0")],
-        "fct_loans": [
-            Q.RowCheck("principal_positive", "principal", "principal <= 0"),
-            Q.in_range("interest_rate_range", "interest_rate", 0, 100),
-            Q.RowCheck("dates_consistency", "start_date", "start_date > end_date"),
-        ],
-    }
-    return Q.union_reports([Q.row_checks(t, silver[t], checks) for t, checks in rules.items()])
+    """The 13 hand-written silver rules."""
+    return Q.union_reports([Q.row_checks(t, silver[t], checks) for t, checks in SILVER_RULES.items()])
 
 
 def gold_rules(gold: dict[str, DataFrame]) -> DataFrame:
-    """The 7 hand-written gold rules; NULL comparisons never fail except in the grain check."""
-    dpd_fails = (
-        "(days_past_due = 0 AND dpd_bucket != 'current')"
-        " OR (days_past_due BETWEEN 1 AND 30 AND dpd_bucket != '1-30 days')"
-        " OR (days_past_due BETWEEN 31 AND 60 AND dpd_bucket != '31-60 days')"
-        " OR (days_past_due BETWEEN 61 AND 90 AND dpd_bucket != '61-90 days')"
-        " OR (days_past_due > 90 AND dpd_bucket != '90+ days')"
-    )
-    delinquent = "loan_status IN ('Delinquent', 'Default')"
-    delinquency_fails = f"(is_delinquent AND NOT {delinquent}) OR (NOT is_delinquent AND {delinquent})"
-    parts = [
-        Q.row_checks("fct_credit_risk", gold["fct_credit_risk"],
-                     [Q.in_range("credit_score_range", "credit_score", 350, 850)]),
-        Q.row_checks("fct_transaction_patterns", gold["fct_transaction_patterns"],
-                     [Q.in_range("day_of_week_range", "day_of_week_num", 0, 6)]),
-        Q.row_checks("fct_loan_portfolio", gold["fct_loan_portfolio"], [
-            Q.RowCheck("dpd_bucket_consistency", "dpd_bucket", dpd_fails),
-            Q.RowCheck("loan_delinquency_consistency", "is_delinquent", delinquency_fails),
-        ]),
-        Q.row_checks("fct_product_summary", gold["fct_product_summary"],
-                     [Q.RowCheck("product_count_positive", "total_product_count", "total_product_count < 1")]),
-        Q.row_checks("fct_revenue", gold["fct_revenue"],
-                     [Q.RowCheck("revenue_non_negative", "total_revenue_usd", "total_revenue_usd < 0")]),
-        Q.grain("fct_revenue", gold["fct_revenue"], "revenue_grain_unique", ["customer_id", "channel"]),
-    ]
-    return Q.union_reports(parts)
+    """The 7 hand-written gold rules; in the grain check NULLs count as equal."""
+    return Q.union_reports([Q.row_checks(t, gold[t], checks) for t, checks in GOLD_RULES.items()]
+                           + [Q.grain("fct_revenue", gold["fct_revenue"], *REVENUE_GRAIN)])
 
 
 def rule_summary(report: DataFrame) -> DataFrame:
@@ -210,33 +263,36 @@ def quality_report(layer: str, declared: DataFrame, rules: DataFrame) -> DataFra
                          (F.col("failures") == 0).alias("passed"))
 
 
-# Foreign keys of the silver tables: (child table, child column, parent table, parent column).
-SILVER_RELATIONSHIPS = [
-    ("dim_credit_info", "customer_id", "dim_customer", "customer_id"),
-    ("dim_digital_engagement", "customer_id", "dim_customer", "customer_id"),
-    ("fct_account", "customer_id", "dim_customer", "customer_id"),
-    ("fct_transactions", "customer_id", "dim_customer", "customer_id"),
-    ("fct_loans", "customer_id", "dim_customer", "customer_id"),
-    ("dim_customer", "registration_date_key", "dim_date", "date_key"),
-    ("dim_digital_engagement", "last_login_date_key", "dim_date", "date_key"),
-    ("fct_account", "opened_date_key", "dim_date", "date_key"),
-    ("fct_transactions", "transaction_date_key", "dim_date", "date_key"),
-    ("fct_loans", "start_date_key", "dim_date", "date_key"),
-    ("fct_loans", "end_date_key", "dim_date", "date_key"),
-    ("fct_transactions", "account_id", "fct_account", "account_id"),
-]
-
-
 def orphan_report(silver: dict[str, DataFrame]) -> DataFrame:
     """One row per declared silver foreign key: orphan rows and distinct orphan values."""
-    by_parent: dict[tuple[str, str], list] = {}
-    for child, column, parent, parent_column in SILVER_RELATIONSHIPS:
-        by_parent.setdefault((parent, parent_column), []).append((child, silver[child], column))
-    out = None
-    for (parent, parent_column), children in by_parent.items():
-        part = Q.orphans(silver[parent], parent_column, children).select(
-            F.col("table_name").alias("child_table"), F.col("column_name").alias("child_column"),
-            F.lit(parent).alias("parent_table"), F.lit(parent_column).alias("parent_column"),
-            "orphans", "distinct_orphans")
-        out = part if out is None else out.unionByName(part)
-    return out
+    parts = [Q.orphans(silver[parent], parent_column, children).select(
+        F.col("table_name").alias("child_table"), F.col("column_name").alias("child_column"),
+        F.lit(parent).alias("parent_table"), F.lit(parent_column).alias("parent_column"), "orphans", "distinct_orphans")
+        for (parent, parent_column), children in _children(SILVER_DECLARED, silver).items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def failing_rule_rows(silver: dict[str, DataFrame], gold: dict[str, DataFrame]) -> DataFrame:
+    """The rows behind the failures of the hand-written rules and of the silver foreign keys."""
+    parts = [Q.failing_rows(table, tables[table], TABLE_KEYS[table], checks)
+             for rules, tables in ((SILVER_RULES, silver), (GOLD_RULES, gold)) for table, checks in rules.items()]
+    parts.append(Q.repeated_keys("fct_revenue", gold["fct_revenue"], *REVENUE_GRAIN))
+    return reduce(DataFrame.unionByName, parts + _orphan_rows(SILVER_DECLARED, silver, silver))
+
+
+def failing_declared_rows(silver: dict[str, DataFrame], gold: dict[str, DataFrame],
+                          vocab: dict[str, list[str]]) -> DataFrame:
+    """The rows behind the failures of all other declared checks."""
+    parts = _orphan_rows(GOLD_DECLARED, gold, silver)
+    for spec, tables in ((SILVER_DECLARED, silver), (GOLD_DECLARED, gold)):
+        for table, declared in spec.items():
+            df = tables[table]
+            parts.append(Q.failing_rows(table, df, TABLE_KEYS[table], declared.row_checks(vocab)))
+            parts += [Q.repeated_keys(table, df.where(F.col(c).isNotNull()), "unique", [c]) for c in declared.unique]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _orphan_rows(spec: dict[str, DeclaredChecks], tables: dict[str, DataFrame],
+                 silver: dict[str, DataFrame]) -> list[DataFrame]:
+    return [Q.orphan_rows(silver[parent], parent_column, children, TABLE_KEYS)
+            for (parent, parent_column), children in _children(spec, tables).items()]

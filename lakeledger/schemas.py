@@ -90,3 +90,21 @@ CHILD_ARRAYS = {
     "stg_loans": "loans",
     "stg_transactions": "transactions",
 }
+
+# Key columns of each silver table and gold mart.
+TABLE_KEYS = {
+    "dim_customer": ["customer_id"],
+    "dim_credit_info": ["customer_id"],
+    "dim_digital_engagement": ["customer_id"],
+    "fct_account": ["account_id"],
+    "fct_transactions": ["transaction_id"],
+    "fct_loans": ["loan_id"],
+    "dim_date": ["date_key"],
+    "fct_customer_profile": ["customer_id"],
+    "fct_product_summary": ["account_id"],
+    "fct_transaction_patterns": ["transaction_id"],
+    "fct_revenue": ["customer_id", "channel"],
+    "fct_loan_portfolio": ["loan_id"],
+    "fct_credit_risk": ["customer_id"],
+    "fct_digital_engagement": ["customer_id"],
+}
