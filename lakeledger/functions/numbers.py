@@ -17,6 +17,9 @@ SIGNED = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 INTEGER = r"^[+-]?[0-9]+\z"
 MONEY = r"^-?[0-9]+(\.[0-9]+)?([Ee][+-]?[0-9]+)?\z"
 
+# Placeholders for a missing value, matched by case after trimming spaces.
+SENTINELS = ["", "N/A", "NA", "null", "nan"]
+
 # Yes/no spellings, matched after trimming spaces and lower-casing.
 TRUE_WORDS = ["true", "1", "si", "y", "yes"]
 FALSE_WORDS = ["false", "0", "no", "n"]

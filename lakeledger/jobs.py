@@ -11,6 +11,7 @@ rebuild their layers whole.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +22,9 @@ from lakeledger.plans import models as M
 from lakeledger.plans import profiling as P
 from lakeledger.plans import records as REC
 from lakeledger.plans import reports as R
+from lakeledger.plans.changes import table_changes
 from lakeledger.plans.pipeline import REPORTING_DATE, lakehouse, row_counts
+from lakeledger.schemas import TABLE_KEYS
 from lakeledger.sources import landing
 from lakeledger.streaming.landing import LandingStream
 
@@ -182,6 +185,42 @@ def gold_build(spark: SparkSession, source_dir: str) -> DataFrame:
     return row_counts(marts)
 
 
+def refresh_after_delivery(spark: SparkSession, source_dir: str,
+                           first_until: dt.datetime = dt.datetime(2026, 2, 15, tzinfo=dt.timezone.utc)) -> DataFrame:
+    """Bring silver and gold from the records that arrived before ``first_until`` up to date, and count the changes.
+
+    Both refreshes are stored under the same table names.  The first stays readable while the second replaces it.
+    """
+    first = lakehouse(spark, landing.ParquetSource(spark, source_dir, first_until))
+    before = {"silver": first.silver(), "gold": first.gold()}
+    second = lakehouse(spark, source_dir)
+    # Built anew even if stored before, so that the last build of every table and its view hold all records.
+    second.build_bronze()
+    second.build_staging()
+    second.build_lookups()
+    after = {"silver": second.build_silver(), "gold": second.build_gold()}
+    return reduce(DataFrame.unionByName, [
+        table_changes(before[layer][name], table, TABLE_KEYS[name]).select(
+            F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "*")
+        for layer, tables in after.items() for name, table in tables.items()])
+
+
+def export_files_to_marts(spark: SparkSession, folder: str, enforce_gate: bool = True) -> DataFrame:
+    """Take a folder of delivered exports and lookup files all the way to the marts, and return the revenue mart.
+
+    A failed silver check ends the run before gold; without ``enforce_gate`` it is only reported.
+    """
+    source = landing.ExportSource(spark, folder)
+    lh = lakehouse(spark, source)
+    lh.build_bronze()
+    lh.build_staging()
+    silver_build(spark, source)
+    if enforce_gate and not lh.silver_gate:
+        raise RuntimeError(f"silver checks failed, gold was not built: see {lh.warehouse.path('checks', 'silver_quality_report')}")
+    gold_build(spark, source)
+    return lh.gold()["fct_revenue"]
+
+
 def full_refresh_run(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild bronze, staging, silver and (if every silver check passes) gold, in order."""
     lh = lakehouse(spark, source_dir)
@@ -324,6 +363,11 @@ def normalize_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     return P.normalize_label_values(lh.staging(), lh.lookups())
 
 
+def unmapped_label_suggestions(spark: SparkSession, source_dir: str) -> DataFrame:
+    lh = lakehouse(spark, source_dir)
+    return P.unmapped_label_suggestions(lh.staging(), lh.lookups())
+
+
 # -- raw-record jobs -------------------------------------------------------------------
 
 def record_validation_quarantine(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -348,12 +392,21 @@ def customer_version_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return REC.customer_version_history(lakehouse(spark, source_dir).parsed_records())
 
 
+def loan_delinquency_transitions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return REC.loan_delinquency_transitions(lakehouse(spark, source_dir).landed())
+
+
 def profile_json_paths(spark: SparkSession, source_dir: str) -> DataFrame:
     return REC.json_paths(lakehouse(spark, source_dir).bronze())
 
 
 # -- estimates and models ----------------------------------------------------------------
 
+def registration_cohort_activity(spark: SparkSession, source_dir: str) -> DataFrame:
+    lh = lakehouse(spark, source_dir)
+    return AN.registration_cohort_activity(lh.gold()["fct_customer_profile"], lh.silver()["fct_transactions"])
+
+
 def approx_distinct_merchants(spark: SparkSession, source_dir: str) -> DataFrame:
     return AN.approx_distinct_merchants(_gold(spark, source_dir)["fct_transaction_patterns"])
 

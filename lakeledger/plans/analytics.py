@@ -14,6 +14,22 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 100_000
 
 
+def registration_cohort_activity(profiles: DataFrame, transactions: DataFrame) -> DataFrame:
+    """The share of each month's new customers that transacts in the months from their registration on."""
+    members = profiles.where("customer_id is not null and registration_month is not null").select(
+        "customer_id", "registration_month")
+    sizes = members.groupBy("registration_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    # One row per customer and month before the join, so a busy customer weighs no more than others.
+    months = transactions.where("customer_id is not null and date is not null").select(
+        "customer_id", F.trunc("date", "month").alias("month")).distinct()
+    since = (F.year("month") - F.year("registration_month")) * 12 + F.month("month") - F.month("registration_month")
+    active = months.join(members, "customer_id").where("month >= registration_month").groupBy(
+        "registration_month", since.cast("int").alias("months_since")).agg(F.count(F.lit(1)).alias("active_customers"))
+    return active.join(sizes, "registration_month").select(
+        "registration_month", "months_since", "cohort_size", "active_customers",
+        (F.col("active_customers") / F.col("cohort_size")).alias("activity_rate"))
+
+
 def approx_distinct_merchants(patterns: DataFrame) -> DataFrame:
     return patterns.groupBy("customer_country").agg(
         F.approx_count_distinct("merchant", DISTINCT_RSD).cast("double").alias("merchants_estimate"),

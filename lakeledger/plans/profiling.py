@@ -7,10 +7,13 @@ table costs one scan however many columns it has.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeledger.functions import dates, numbers, text
+from lakeledger.functions.text import trim_spaces
 from lakeledger.operators.lookup import normalize_labels
 from lakeledger.plans.silver import LABEL_COLUMNS
 from lakeledger.schemas import CREDIT_SCHEMA, ENGAGEMENT_SCHEMA, STAGING_COLUMNS
@@ -267,6 +270,28 @@ def parse_boolean_values(tables: dict[str, DataFrame]) -> DataFrame:
     return values.select("field", "raw_value", numbers.parse_boolean(F.col("raw_value")).alias("value"))
 
 
+def unmapped_label_suggestions(tables: dict[str, DataFrame], maps: DataFrame) -> DataFrame:
+    """Labels that no lookup maps, how often they occur, and the closest value that the lookup knows.
+
+    Closeness is the number of single-character edits to a raw or normalised spelling, ignoring case; among equally
+    close values the first in binary order is suggested.
+    """
+    seen = [tables[table].select(F.lit(lookup).alias("lookup_name"), trim_spaces(F.col(column)).alias("value"))
+            for table, mapping in LABEL_COLUMNS.items() for column, lookup in mapping.items()]
+    values = reduce(DataFrame.unionByName, seen).where(~F.col("value").isin(numbers.SENTINELS))
+    counted = values.groupBy("lookup_name", "value").agg(F.count(F.lit(1)).alias("occurrences"))
+    mapped = maps.select("lookup_name", F.col("raw_key").alias("key")).distinct()
+    known = maps.select("lookup_name", F.col("normalized_value").alias("value")).distinct()
+    unmapped = counted.join(known, ["lookup_name", "value"], "left_anti").withColumn("key", F.lower("value")).join(
+        mapped, ["lookup_name", "key"], "left_anti")
+    spellings = maps.select("lookup_name", F.explode(F.array("raw_key", F.lower("normalized_value"))).alias("spelling"),
+                            F.col("normalized_value").alias("suggestion"))
+    distance = F.levenshtein("key", "spelling")
+    nearest = F.min(F.when(distance.isNotNull(), F.struct(distance.alias("distance"), "suggestion")))
+    return unmapped.join(spellings, "lookup_name", "left").groupBy("lookup_name", "value", "occurrences").agg(
+        nearest.alias("nearest")).select("lookup_name", "value", "occurrences", "nearest.suggestion", "nearest.distance")
+
+
 def normalize_label_values(tables: dict[str, DataFrame], maps: DataFrame) -> DataFrame:
     """Every distinct raw label of the mapped staging columns with its normalised value."""
     out = None

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeledger.functions.bands import dpd_bucket
 from lakeledger.functions.json import is_json_object, json_kind, parse_record
+from lakeledger.functions.numbers import parse_number
 from lakeledger.functions.text import trim_spaces
 from lakeledger.operators.ranking import rank_in_groups
-from lakeledger.plans.staging import child_candidates
+from lakeledger.operators.sequence import arrival_ids
+from lakeledger.plans.staging import child_candidates, parse_bronze
 from lakeledger.schemas import CHILD_ARRAYS, STAGING_KEYS
 from lakeledger.storage import store
 
@@ -92,6 +95,28 @@ def customer_version_history(parsed: DataFrame) -> DataFrame:
         (F.col("version") == F.col("versions")).alias("is_latest"), "status")
 
 
+def loan_delinquency_transitions(landed: DataFrame) -> DataFrame:
+    """How often loans move from one days-past-due band to another between one received version and the next.
+
+    A re-delivered record counts once, and of the elements with one loan_id in a record only the last.  Versions
+    are numbered and each is joined to the one after it, so no task needs all versions of a loan.
+    """
+    # The record's place and the digest of its text stand for the record: equal for copies, and small to shuffle.
+    place = F.struct("arrived_at", "file_name", "record_pos", F.sha2("data", 256).alias("digest"))
+    loans = child_candidates(parse_bronze(landed.select(place.alias("id"), "data")), "stg_loans")
+    versions = loans.groupBy("id", "loan_id").agg(F.max_by(F.struct("days_past_due"), "pos").alias("last")).select(
+        "id.arrived_at", "id.file_name", "id.record_pos", "loan_id",
+        dpd_bucket(parse_number(F.col("last.days_past_due"), "integer")).alias("bucket"))
+    numbered = store(rank_in_groups(arrival_ids(versions), "loan_id", "id", "version").select("loan_id", "version", "bucket"))
+    later = numbered.select("loan_id", (F.col("version") - 1).alias("version"), F.col("bucket").alias("to_bucket"))
+    moves = numbered.withColumnRenamed("bucket", "from_bucket").join(later, ["loan_id", "version"])
+    per_loan = moves.groupBy("from_bucket", "to_bucket", "loan_id").agg(F.count(F.lit(1)).alias("n"))
+    counts = per_loan.groupBy("from_bucket", "to_bucket").agg(
+        F.sum("n").cast("long").alias("transitions"), F.count(F.lit(1)).cast("long").alias("loans"))
+    all_from = F.sum("transitions").over(Window.partitionBy("from_bucket"))  # at most one row per pair of bands
+    return counts.withColumn("transition_share", F.col("transitions") / all_from)
+
+
 def json_paths(bronze: DataFrame) -> DataFrame:
     """Dotted field paths in the object records, at any depth, with the number of records holding each.
 
