@@ -98,18 +98,10 @@ class Warehouse:
 def sub_folders(spark: SparkSession, folder: str, prefix: str, finished: bool = False) -> list[str]:
     """Names of the sub-folders of ``folder`` that begin with ``prefix``; on request only finished writes."""
     hadoop = spark.sparkContext._jvm.org.apache.hadoop.fs
-    root = hadoop.Path(folder)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(root):
-        return []
-    paths = [status.getPath() for status in fs.listStatus(root) if status.isDirectory()]
-    return sorted(path.getName() for path in paths if path.getName().startswith(prefix)
-                  and (not finished or fs.exists(hadoop.Path(path, "_SUCCESS"))))
-
-
-def completed_versions(spark: SparkSession, folder: str, prefix: str = "v=") -> list[int]:
-    """Numbers of the ``<prefix><n>`` sub-folders of ``folder`` that hold a finished write."""
-    return sorted(int(name[len(prefix):]) for name in sub_folders(spark, folder, prefix, finished=True))
+    pattern = hadoop.Path(folder, f"{prefix}*/_SUCCESS" if finished else f"{prefix}*")
+    fs = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    paths = [status.getPath() for status in fs.globStatus(pattern) or []]
+    return sorted((path.getParent() if finished else path).getName() for path in paths)
 
 
 def files_stamp(spark: SparkSession, paths: str) -> str:

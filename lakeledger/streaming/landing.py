@@ -4,26 +4,27 @@ Landed record files are read with Structured Streaming's file source, in
 arrival (modification) order.  Each micro-batch, in ``foreachBatch``:
 
 1. gets bronze ids: the batch's own arrival ranks plus the number of rows of
-   all earlier batches, and is written to ``bronze/batch=<n>``;
-2. is parsed once and merged into the four staging tables by business key,
-   the newest arrival winning.  Staging state is split into hash buckets of
-   the key; a batch rewrites only the buckets it touches, as
-   ``<table>/v=<n>/bucket=<b>``, from each bucket's latest earlier version;
-3. updates the daily transaction totals by a delta: the transactions whose
-   winning version changed are added in their new version and subtracted in
-   the version they replace, so a superseded amount is retracted.  Totals
-   are one row per date and channel, small enough to rewrite per batch.
-
-Every write is keyed by the batch number and replaces only that batch's
-folder, and each step reads only finished earlier versions, so re-running a
-batch after a failure gives identical output.  The streaming checkpoint
-records which batches are done; a restart resumes after the last one.
+   all earlier batches, which is stored with each batch;
+2. is parsed once, and the latest version of each business key in it is
+   appended to the staging tables.  What a batch writes thus follows its own
+   size.  Readers take the latest version per key over all batches; every
+   ``merge_every`` batches the versions are merged, so that readers open few
+   folders;
+3. updates the daily transaction totals by a delta: the batch's transactions
+   are added and the versions that they replace subtracted.  Totals are one
+   row per date and channel, small enough to write per batch.
+
+Every write goes to a folder of its own, named by batch and attempt.  A batch
+reads only what earlier batches finished, so re-running it after a failure
+gives identical output.  The streaming checkpoint records which batches are
+done; a restart resumes after the last one.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,7 +35,7 @@ from lakeledger.operators.sequence import arrival_ids
 from lakeledger.plans import silver as S
 from lakeledger.plans.staging import child_candidates, customer_candidates, parse_bronze
 from lakeledger.schemas import CHILD_ARRAYS, STAGING_COLUMNS, STAGING_KEYS
-from lakeledger.storage import Warehouse, completed_versions, sub_folders
+from lakeledger.storage import Warehouse, sub_folders
 
 LANDED_COLUMNS = ["file_name", "record_pos", "arrived_at", "data"]
 TOTAL_KEYS = ["date", "channel"]
@@ -64,126 +65,92 @@ class LandingStream:
     """A restartable stream from a landing folder into bronze, staging and daily totals.
 
     A micro-batch takes all files that have landed, so the order of rows never depends on how they are spread
-    over files.  ``files_per_batch`` can bound it where every file holds later arrivals than the ones before it;
-    ``buckets`` is the number of hash buckets of the staging state, which
-    should grow with the data so that a bucket stays a comfortable task.
+    over files.  ``files_per_batch`` can bound it where every file holds later arrivals than the ones before it.
     """
 
     def __init__(self, spark: SparkSession, landing_path: str, warehouse: Warehouse,
                  label_map: DataFrame, usd_rates: DataFrame, base_path: str | None = None,
-                 files_per_batch: int | None = None, buckets: int = 64):
+                 files_per_batch: int | None = None, merge_every: int = 32):
         self.spark = spark
         self.landing_path = landing_path
         self.base_path = base_path
         self.files_per_batch = files_per_batch
-        self.buckets = buckets
-        self.warehouse = warehouse
+        self.merge_every = merge_every
         self.label_map = label_map
         self.usd_rates = usd_rates
         self.root = warehouse.path("streams", "landing")
 
-    def _path(self, *parts: str) -> str:
-        return "/".join([self.root, *parts])
-
-    # -- bucketed staging state -------------------------------------------------------
-    def _bucket_paths(self, table: str, before: int | None = None) -> dict[int, str]:
-        """Latest finished version of every bucket of ``table`` (written before batch ``before``)."""
-        latest: dict[int, str] = {}
-        for v in completed_versions(self.spark, self._path(table)):
-            if before is not None and v >= before:
-                continue
-            folder = self._path(table, f"v={v}")
-            for name in sub_folders(self.spark, folder, "bucket="):
-                latest[int(name.split("=")[1])] = f"{folder}/{name}"
-        return latest
-
-    def _state(self, table: str, buckets: list[int] | None = None, before: int | None = None) -> DataFrame | None:
-        paths = self._bucket_paths(table, before)
-        chosen = [p for b, p in sorted(paths.items()) if buckets is None or b in buckets]
-        if not chosen:
-            return None
-        # Read from the table root so that partition discovery restores the bucket column.
-        return self.spark.read.option("basePath", self._path(table)).parquet(*chosen).drop("v")
-
-    def _bucket(self, key: str):
-        return F.pmod(F.xxhash64(F.col(key)), F.lit(self.buckets)).cast("int")
-
-    def _bronze_offset(self, batch_id: int) -> int:
-        earlier = [v for v in completed_versions(self.spark, self._path("bronze"), "batch=") if v < batch_id]
-        if not earlier:
-            return 0
-        return self.spark.read.parquet(*[self._path("bronze", f"batch={v}") for v in earlier]).count()
+    # -- one folder per batch and attempt ---------------------------------------------
+    def _write(self, df: DataFrame, table: str, batch_id: int) -> DataFrame:
+        folder, batch = f"{self.root}/{table}", f"batch-{batch_id:09d}-"
+        path = f"{folder}/{batch}{len(sub_folders(self.spark, folder, batch)):03d}"
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def _batches(self, table: str, before: int | None = None) -> dict[int, str]:
+        """The last finished attempt of each batch, oldest batch first."""
+        found = {int(name.split("-")[1]): f"{self.root}/{table}/{name}"
+                 for name in sub_folders(self.spark, f"{self.root}/{table}", "batch-", finished=True)}
+        return {n: path for n, path in found.items() if before is None or n < before}
+
+    def _last(self, table: str, before: int | None = None) -> DataFrame | None:
+        batches = self._batches(table, before)
+        return self.spark.read.parquet(batches[max(batches)]) if batches else None
+
+    def _versions(self, table: str, before: int | None = None) -> DataFrame | None:
+        """Staged versions since the last merge, and the merge; more than one per key is possible."""
+        merges = self._batches(f"{table}_merged", before)
+        merged = max(merges, default=-1)
+        paths = [merges[merged]] if merges else []
+        paths += [path for n, path in self._batches(table, before).items() if n > merged]
+        return self.spark.read.parquet(*paths) if paths else None
 
     def _typed_transactions(self, staged: DataFrame) -> DataFrame:
         return S.fct_transactions(staged.select(*STAGING_COLUMNS["stg_transactions"]),
                                   lookup_maps(self.label_map), self.usd_rates)
 
     def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        spark = self.spark
         loaded_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        offset = self._bronze_offset(batch_id)
-        bronze = arrival_ids(batch.select(*LANDED_COLUMNS)).select(
+        earlier = self._last("bronze_rows", batch_id)
+        offset = earlier.first()["rows"] if earlier else 0
+        bronze = self._write(arrival_ids(batch.select(*LANDED_COLUMNS)).select(
             (F.col("id") + F.lit(offset)).alias("id"), "data",
-            F.lit(loaded_at).cast("timestamp").alias("load_timestamp"))
-        bronze_path = self._path("bronze", f"batch={batch_id}")
-        bronze.write.mode("overwrite").parquet(bronze_path)
-        parsed_path = self._path("parsed", f"v={batch_id}")
-        parse_bronze(spark.read.parquet(bronze_path)).write.mode("overwrite").parquet(parsed_path)
-        parsed = spark.read.parquet(parsed_path)
+            F.lit(loaded_at).cast("timestamp").alias("load_timestamp")), "bronze", batch_id)
+        self._write(bronze.agg((F.count(F.lit(1)) + F.lit(offset)).alias("rows")), "bronze_rows", batch_id)
+        parsed = self._write(parse_bronze(bronze), "parsed", batch_id)
 
         candidates = {"stg_customers": customer_candidates(parsed).drop("is_object").withColumn("pos", F.lit(0))}
         for table in CHILD_ARRAYS:
             candidates[table] = child_candidates(parsed, table)
-        # The four merges are independent: submit them as concurrent Spark jobs.
+        # The four tables are independent: submit them as concurrent Spark jobs.
         with ThreadPoolExecutor(max_workers=len(candidates)) as pool:
-            futures = {t: pool.submit(self._merge, t, fresh, batch_id) for t, fresh in candidates.items()}
-            previous = {t: f.result() for t, f in futures.items()}
-        self._update_totals(batch_id, candidates["stg_transactions"], previous["stg_transactions"])
+            futures = {t: pool.submit(self._append, t, fresh, batch_id) for t, fresh in candidates.items()}
+            latest = {t: f.result() for t, f in futures.items()}
+        self._update_totals(batch_id, latest["stg_transactions"])
 
-    def _merge(self, table: str, fresh: DataFrame, batch_id: int) -> DataFrame | None:
-        """Merge a batch's candidates into the touched buckets of a staging table; return the prior state read."""
+    def _append(self, table: str, fresh: DataFrame, batch_id: int) -> DataFrame:
+        """Store the latest version of each key in the batch; now and then merge all versions so far."""
         key = STAGING_KEYS[table]
-        fresh = fresh.select("id", "pos", *STAGING_COLUMNS[table]).withColumn("bucket", self._bucket(key))
-        # Latest per key within the batch first: the partial aggregate collapses a key re-sent in
-        # many records map-side, before anything is shuffled by bucket.
-        fresh = keep_latest(fresh, ["bucket", key], ["id", "pos"])
-        # Bucket numbers are bounded by the bucket count, so collecting them is safe.
-        touched = sorted(r["bucket"] for r in fresh.select("bucket").distinct().collect())
-        previous = self._state(table, touched, before=batch_id)
-        union = fresh if previous is None else previous.unionByName(fresh)
-        # Partitioning by bucket also satisfies the grouping by (bucket, key), so the merge
-        # needs no further shuffle and each bucket is written by a single task, as one file.
-        merged = keep_latest(union.repartition(self.buckets, "bucket"), ["bucket", key], ["id", "pos"])
-        merged.write.mode("overwrite").partitionBy("bucket").parquet(self._path(table, f"v={batch_id}"))
-        return previous
-
-    def _update_totals(self, batch_id: int, fresh: DataFrame, previous: DataFrame | None) -> None:
-        """Totals of version n = totals of n-1 + new winners - the versions they replaced."""
+        latest = self._write(keep_latest(fresh.select("id", "pos", *STAGING_COLUMNS[table]), [key], ["id", "pos"]),
+                             table, batch_id)
+        if (batch_id + 1) % self.merge_every == 0:
+            self._write(keep_latest(self._versions(table, batch_id + 1), [key], ["id", "pos"]), f"{table}_merged", batch_id)
+        return latest
+
+    def _update_totals(self, batch_id: int, latest: DataFrame) -> None:
+        """Totals after this batch = totals before it + its transactions - the versions that they replace."""
         key = STAGING_KEYS["stg_transactions"]
-        keys = fresh.select(key).distinct()
-        current = self.spark.read.parquet(self._path("stg_transactions", f"v={batch_id}"))
-        now = current.join(keys, key, "left_semi")
-        if previous is None:
-            changed_new, changed_old = now, None
-        else:
-            before = previous.join(keys, key, "left_semi")
-            pairs = now.alias("n").join(before.alias("o"), key, "left")
-            moved = pairs.where(F.col("o.id").isNull() | (F.col("o.id") != F.col("n.id")) | (F.col("o.pos") != F.col("n.pos")))
-            changed_new = moved.select("n.*")
-            changed_old = moved.where(F.col("o.id").isNotNull()).select("o.*")
-        parts = [_signed_totals(self._typed_transactions(changed_new), 1)]
-        if changed_old is not None:
-            parts.append(_signed_totals(self._typed_transactions(changed_old), -1))
-        earlier = [v for v in completed_versions(self.spark, self._path("daily_totals")) if v < batch_id]
-        if earlier:
-            kept = self.spark.read.parquet(self._path("daily_totals", f"v={max(earlier)}"))
+        parts = [_signed_totals(self._typed_transactions(latest), 1)]
+        versions = self._versions("stg_transactions", batch_id)
+        if versions:
+            replaced = keep_latest(versions.join(latest.select(key), key, "left_semi"), [key], ["id", "pos"])
+            parts.append(_signed_totals(self._typed_transactions(replaced), -1))
+        kept = self._last("daily_totals", batch_id)
+        if kept:
             parts.append(kept.select(*TOTAL_KEYS, "transaction_count", "completed_count",
                                      F.coalesce("volume_usd", F.lit(0)).cast("decimal(38,10)").alias("volume_sum"),
                                      "volume_rows"))
-        stacked = parts[0]
-        for p in parts[1:]:
-            stacked = stacked.unionByName(p)
-        totals = stacked.groupBy(*TOTAL_KEYS).agg(
+        totals = reduce(DataFrame.unionByName, parts).groupBy(*TOTAL_KEYS).agg(
             F.sum("transaction_count").cast("long").alias("transaction_count"),
             F.sum("completed_count").cast("long").alias("completed_count"),
             F.sum("volume_sum").cast("decimal(38,10)").alias("volume_sum"),
@@ -191,7 +158,7 @@ class LandingStream:
         ).where("transaction_count > 0").select(
             *TOTAL_KEYS, "transaction_count", "completed_count",
             F.when(F.col("volume_rows") > 0, F.col("volume_sum")).alias("volume_usd"), "volume_rows")
-        totals.write.mode("overwrite").parquet(self._path("daily_totals", f"v={batch_id}"))
+        self._write(totals, "daily_totals", batch_id)
 
     def run(self) -> None:
         """Process every file that has landed so far, then stop."""
@@ -203,19 +170,17 @@ class LandingStream:
             reader = reader.option("basePath", self.base_path)
         query = (
             reader.parquet(self.landing_path).writeStream.foreachBatch(self.process_batch)
-            .option("checkpointLocation", self._path("_checkpoint"))
+            .option("checkpointLocation", f"{self.root}/_checkpoint")
             .trigger(availableNow=True).start()
         )
         query.awaitTermination()
 
     # -- results --------------------------------------------------------------------
     def bronze(self) -> DataFrame:
-        return self.spark.read.parquet(self._path("bronze")).select("id", "data", "load_timestamp")
+        return self.spark.read.parquet(*self._batches("bronze").values())
 
     def staging(self, table: str) -> DataFrame:
-        return self._state(table).select(*STAGING_COLUMNS[table])
+        return keep_latest(self._versions(table), [STAGING_KEYS[table]], ["id", "pos"]).select(*STAGING_COLUMNS[table])
 
     def daily_totals(self) -> DataFrame:
-        versions = completed_versions(self.spark, self._path("daily_totals"))
-        return self.spark.read.parquet(self._path("daily_totals", f"v={max(versions)}")).select(
-            *TOTAL_KEYS, "transaction_count", "completed_count", "volume_usd")
+        return self._last("daily_totals").select(*TOTAL_KEYS, "transaction_count", "completed_count", "volume_usd")

@@ -50,14 +50,14 @@ def streamed(spark, data_dir):
     folder, paths = _split_landing(source, 4)
     wh = Warehouse(spark)
     stream = LandingStream(spark, folder, wh, ParquetSource(spark, source).label_map(), ParquetSource(spark, source).usd_rates(),
-                           files_per_batch=1)
+                           files_per_batch=1, merge_every=3)
     # Only the first file has landed: process it, then "restart" with a new stream object.
     _deliver(paths[0], folder, 1_000_000)
     stream.run()
     for i, p in enumerate(paths[1:], start=1):
         _deliver(p, folder, 1_000_000 + i)
     restarted = LandingStream(spark, folder, wh, ParquetSource(spark, source).label_map(), ParquetSource(spark, source).usd_rates(),
-                              files_per_batch=1)
+                              files_per_batch=1, merge_every=3)
     restarted.run()
     batch = Lakehouse(spark, source, dt.date(2026, 1, 1))
     return restarted, batch, source
@@ -83,3 +83,13 @@ def test_stream_totals_match_batch(spark, streamed):
                                ParquetSource(spark, source).usd_rates())
     cols = ["date", "channel", "transaction_count", "completed_count", "volume_usd"]
     assert _set(stream.daily_totals(), cols) == _set(daily_transaction_totals(typed), cols)
+
+
+def test_a_batch_writes_only_its_own_keys(spark, streamed):
+    stream, _, _ = streamed
+    batches = stream._batches("stg_transactions")
+    assert sorted(batches) == [0, 1, 2, 3] and sorted(stream._batches("stg_transactions_merged")) == [2]
+    for batch, path in batches.items():
+        parsed = spark.read.parquet(stream._batches("parsed")[batch])
+        keys = parsed.selectExpr("inline(record.transactions)").where("transaction_id is not null")
+        assert spark.read.parquet(path).count() == keys.select("transaction_id").distinct().count()
