@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeledger.functions import bands, dates
+from lakeledger.storage import store
 
 GOLD_TABLES = ["fct_customer_profile", "fct_product_summary", "fct_transaction_patterns",
                "fct_revenue", "fct_loan_portfolio", "fct_credit_risk", "fct_digital_engagement"]
@@ -57,12 +58,10 @@ def fct_product_summary(accounts: DataFrame, customers: DataFrame, loans: DataFr
     """Each account of a known customer with the customer's account, loan and product counts."""
     account_counts = accounts.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("account_count"))
-    cust = customers.select("customer_id", "country", "customer_segment")
-    j = (
-        accounts.join(cust, "customer_id", "inner")
-        .join(account_counts, "customer_id", "inner")
-        .join(loans_per_customer(loans).select("customer_id", "loan_count"), "customer_id", "left")
-    )
+    per_customer = customers.select("customer_id", "country", "customer_segment").join(
+        account_counts, "customer_id").join(loans_per_customer(loans).select("customer_id", "loan_count"), "customer_id", "left")
+    # Stored first, so that accounts take part in a single join, in which Spark can split a customer with very many.
+    j = accounts.join(store(per_customer), "customer_id")
     loan_count = F.coalesce(F.col("loan_count"), F.lit(0)).cast("long")
     return j.select(
         "account_id", "customer_id", "country", "customer_segment", "account_type", "currency",

@@ -1,14 +1,14 @@
 """Business reports over the gold marts, and the consolidated customer view.
 
 Each report is one grouped aggregate (partial aggregation before the
-shuffle); shares divide by a total computed in the same plan with a window
-over the already-aggregated rows, which are few.  NULL group values form
-their own groups, as ``groupBy`` keeps them.
+shuffle); shares divide by a total aggregated from the groups, so no task
+needs all groups.  NULL group values form their own groups, as ``groupBy``
+keeps them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeledger.operators.ranking import global_row_number
@@ -18,9 +18,10 @@ def _count():
     return F.count(F.lit(1)).cast("long")
 
 
-def _share(count_col: str):
-    """count / total over all groups, as a double."""
-    return (F.col(count_col) / F.sum(count_col).over(Window.partitionBy())).cast("double")
+def _share(per: DataFrame, value_col: str):
+    """value / total over all groups as a double (dividing decimals would round to 6 places); NULL for a zero total."""
+    total = per.agg(F.sum(value_col).cast("double")).scalar()
+    return F.try_divide(F.col(value_col).cast("double"), total)
 
 
 def _exact_sum(column: str, type_: str = "decimal(38,10)"):
@@ -39,7 +40,7 @@ def balance_by_country(product_summary: DataFrame) -> DataFrame:
 def transactions_by_weekday(patterns: DataFrame) -> DataFrame:
     per = patterns.groupBy("day_of_week_num").agg(
         F.max(F.rtrim(F.col("day_of_week"))).alias("day_name"), _count().alias("transaction_count"))
-    return per.select("day_of_week_num", "day_name", "transaction_count", _share("transaction_count").alias("share"))
+    return per.select("day_of_week_num", "day_name", "transaction_count", _share(per, "transaction_count").alias("share"))
 
 
 def product_mix(product_summary: DataFrame) -> DataFrame:
@@ -84,18 +85,12 @@ def category_spend_ranking(patterns: DataFrame, k: int | None = None) -> DataFra
     return ranked.where(F.col("spend_rank") <= k) if k is not None else ranked
 
 
-def _share_of_total(value_col: str, partition: list[str] | None = None):
-    """value / total of the partition, as a double (dividing decimals would round to 6 places)."""
-    total = F.sum(value_col).over(Window.partitionBy(*(partition or [])))
-    return F.when(total != 0, F.col(value_col).cast("double") / total.cast("double"))
-
-
 def interest_by_loan_type(portfolio: DataFrame) -> DataFrame:
     per = portfolio.groupBy("loan_type").agg(
         _count().alias("loan_count"),
         _exact_sum("monthly_interest_income", "decimal(38,2)").alias("monthly_interest_usd"))
     return per.select("loan_type", "loan_count", "monthly_interest_usd",
-                      _share_of_total("monthly_interest_usd").alias("share"))
+                      _share(per, "monthly_interest_usd").alias("share"))
 
 
 def _per_customer(revenue: DataFrame, group: str) -> DataFrame:
@@ -164,8 +159,10 @@ def delinquency_by_segment(credit_risk: DataFrame) -> DataFrame:
 def portfolio_by_status(portfolio: DataFrame) -> DataFrame:
     per = portfolio.groupBy("loan_type", "loan_status").agg(
         _count().alias("loan_count"), _exact_sum("outstanding_balance_usd").alias("outstanding_usd"))
-    return per.select("loan_type", "loan_status", "loan_count", "outstanding_usd",
-                      _share_of_total("outstanding_usd", ["loan_type"]).alias("share_within_type"))
+    totals = per.groupBy(F.col("loan_type").alias("type")).agg(F.sum("outstanding_usd").cast("double").alias("total"))
+    return per.join(totals, F.col("loan_type").eqNullSafe(F.col("type"))).select(
+        "loan_type", "loan_status", "loan_count", "outstanding_usd",
+        F.try_divide(F.col("outstanding_usd").cast("double"), F.col("total")).alias("share_within_type"))
 
 
 def loan_aging(portfolio: DataFrame) -> DataFrame:
@@ -183,7 +180,7 @@ def customers_by_city(profile: DataFrame) -> DataFrame:
 
 def customer_status_share(profile: DataFrame) -> DataFrame:
     per = count_by(profile, ["status"], "customer_count")
-    return per.select("status", "customer_count", _share("customer_count").alias("share"))
+    return per.select("status", "customer_count", _share(per, "customer_count").alias("share"))
 
 
 def segments_by_age(profile: DataFrame) -> DataFrame:
