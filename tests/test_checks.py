@@ -90,6 +90,8 @@ def test_clean_export_passes_every_check(spark, tmp_path):
                        folder / "usd_rates.parquet")
         silver = jobs.silver_quality_report(spark, str(folder)).where("failures > 0").collect()
         gold = jobs.gold_quality_report(spark, str(folder)).where("failures > 0").collect()
+        layers = {r["layer"] for r in jobs.full_refresh_run(spark, str(folder)).collect()}
+        assert layers == {"bronze", "staging", "silver"} | ({"gold"} if expect else set())
         if expect:
             assert silver == [] and gold == []
         else:

@@ -8,7 +8,7 @@ import pytest
 import bruteforce
 from lakeledger.plans.bronze import bronze_records
 from lakeledger.plans.staging import parse_bronze, stage_all
-from lakeledger.sources.landing import landed_records
+from lakeledger.sources.landing import ParquetSource
 
 
 def _key(row):
@@ -18,7 +18,7 @@ def _key(row):
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
 def test_staging_matches_bruteforce(spark, data_dir, folder):
     source = f"{data_dir}/{folder}"
-    bronze = bronze_records(landed_records(spark, source), dt.datetime(2026, 1, 1))
+    bronze = bronze_records(ParquetSource(spark, source).landed_records(), dt.datetime(2026, 1, 1))
     tables = stage_all(parse_bronze(bronze))
     expected = bruteforce.staging_tables(pq.read_table(f"{source}/landed_records.parquet").to_pylist())
     for name, df in tables.items():
@@ -29,7 +29,7 @@ def test_staging_matches_bruteforce(spark, data_dir, folder):
 
 def test_bronze_ids_follow_arrival_order(spark, data_dir):
     source = f"{data_dir}/sf0.01"
-    bronze = bronze_records(landed_records(spark, source), dt.datetime(2026, 1, 1))
+    bronze = bronze_records(ParquetSource(spark, source).landed_records(), dt.datetime(2026, 1, 1))
     got = [(r["id"], r["data"]) for r in bronze.orderBy("id").collect()]
     want = bruteforce.bronze_rows(pq.read_table(f"{source}/landed_records.parquet").to_pylist())
     assert [g[0] for g in got] == list(range(1, len(want) + 1))
@@ -39,12 +39,12 @@ def test_bronze_ids_follow_arrival_order(spark, data_dir):
 
 def test_staging_does_not_depend_on_partitioning(spark, data_dir):
     source = f"{data_dir}/sf0.001"
-    bronze = bronze_records(landed_records(spark, source), dt.datetime(2026, 1, 1))
+    bronze = bronze_records(ParquetSource(spark, source).landed_records(), dt.datetime(2026, 1, 1))
     before = {n: sorted(map(tuple, df.collect()), key=_key) for n, df in stage_all(parse_bronze(bronze)).items()}
     previous = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", "3")
     try:
-        bronze = bronze_records(landed_records(spark, source).repartition(5), dt.datetime(2026, 1, 1))
+        bronze = bronze_records(ParquetSource(spark, source).landed_records().repartition(5), dt.datetime(2026, 1, 1))
         after = {n: sorted(map(tuple, df.collect()), key=_key) for n, df in stage_all(parse_bronze(bronze)).items()}
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
