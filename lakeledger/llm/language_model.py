@@ -4,13 +4,14 @@ The model predicts the subword that the next word begins with from the subwords
 likely each word is among those that begin so.  Their product is the probability of the word.  Texts are read
 in overlapping windows, so that each word is scored once, with at least half a window of context before it.
 
-Everything that is learned grows with the corpus: the counts cover all training texts, and each training text
-gives the attention model a window.  Tasks train side by side from the same start and their weights are averaged.
+Everything is learned from all words of all training texts, the counts as well as the attention model.  Tasks
+train side by side from the same start and their weights are averaged.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -73,10 +74,12 @@ _AHEAD = np.where(_BACK < 0, np.float32(-1e9), np.float32(0))
 
 def _normalised(logits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Probabilities along the last axis, in place, and the logarithm of what they were divided by."""
-    highest = logits.max(-1, keepdims=True)
+    # Maxima down columns and sums by a product are faster than max() and sum() along short rows.
+    columns = np.ascontiguousarray(logits.reshape(-1, logits.shape[-1]).T)
+    highest = columns.max(0).reshape(*logits.shape[:-1], 1)
     logits -= highest
     np.exp(logits, out=logits)
-    total = logits.sum(-1, keepdims=True)
+    total = logits @ np.ones((logits.shape[-1], 1), logits.dtype)
     logits /= total
     return logits, highest + np.log(total)
 
@@ -85,7 +88,7 @@ def _forward(w: Attention, windows: np.ndarray, targets: np.ndarray) -> tuple:
     """Natural log-probability of each target after the inputs before it, and the steps on the way.
 
     A subword is predicted in two choices, its group and its place in the group, so that few exponentials are
-    needed for each.
+    needed for each.  Targets are put in the order of their groups, each of which has its part of the output layer.
     """
     x = w.embedding.take(windows, 0)
     last = x[:, STEP:]
@@ -97,30 +100,40 @@ def _forward(w: Attention, windows: np.ndarray, targets: np.ndarray) -> tuple:
     scores, _ = _normalised(scores)
     hidden = (scores @ v + last).reshape(-1, WIDTH)
     group, place = np.divmod(np.minimum(targets, END).ravel(), GROUP)
-    rows = np.arange(len(group))
+    order, rows = np.argsort(group, kind="stable"), np.arange(len(group))
+    hidden, group, place = hidden[order], group[order], place[order]
+    bounds = np.searchsorted(group, np.arange(PAD // GROUP + 1)).tolist()
     among_groups = hidden @ w.groups + w.group_bias
-    within = (hidden @ w.output).reshape(-1, PAD // GROUP, GROUP)[rows, group] + w.bias.reshape(-1, GROUP)[group]
+    within = w.bias.reshape(-1, GROUP)[group]
+    for i, (begin, end) in enumerate(pairwise(bounds)):
+        within[begin:end] += hidden[begin:end] @ w.output[:, i * GROUP:(i + 1) * GROUP]
     found = among_groups[rows, group] + within[rows, place]
     among_groups, one = _normalised(among_groups)
     within, other = _normalised(within)
-    found -= (one + other)[:, 0]
-    return found.reshape(targets.shape), (x, last, q, k, v, scores, hidden, rows, group, place, among_groups, within)
+    result = np.empty_like(found)
+    result[order] = found - (one + other)[:, 0]
+    return result.reshape(targets.shape), (x, last, q, k, v, scores, hidden, order, bounds, group, place, among_groups, within)
 
 
 def _slopes(w: Attention, windows: np.ndarray, targets: np.ndarray) -> Attention:
     """Gradient of the mean negative log-likelihood of the targets."""
-    x, last, q, k, v, scores, hidden, rows, group, place, among_groups, within = _forward(w, windows, targets)[1]
-    used = (targets != PAD).ravel()[:, None] / np.float32(max(1, (targets != PAD).sum()))
+    x, last, q, k, v, scores, hidden, order, bounds, group, place, among_groups, within = _forward(w, windows, targets)[1]
+    rows, used = np.arange(len(order)), (targets != PAD).ravel()[order, None] / np.float32(max(1, (targets != PAD).sum()))
     among_groups[rows, group] -= 1
     within[rows, place] -= 1
     among_groups *= used
     within *= used
-    error = np.zeros((len(rows), PAD // GROUP, GROUP), within.dtype)
-    error[rows, group] = within
-    error = error.reshape(-1, PAD)
-    d_hidden = (error @ w.output.T + among_groups @ w.groups.T).reshape(last.shape)
+    d_output, d_bias = np.zeros_like(w.output), np.zeros_like(w.bias)
+    back = among_groups @ w.groups.T
+    for i, (begin, end) in enumerate(pairwise(bounds)):
+        own, error = slice(i * GROUP, (i + 1) * GROUP), within[begin:end]
+        back[begin:end] += error @ w.output[:, own].T
+        d_output[:, own], d_bias[own] = hidden[begin:end].T @ error, error.sum(0)
+    d_hidden = np.empty_like(back)
+    d_hidden[order] = back
+    d_hidden = d_hidden.reshape(last.shape)
     d_scores = d_hidden @ v.transpose(0, 2, 1)
-    d_scores = scores * (d_scores - (d_scores * scores).sum(2, keepdims=True))
+    d_scores = scores * (d_scores - np.einsum("ijk,ijk->ij", d_scores, scores)[..., None])
     d_distance = np.bincount(np.maximum(_BACK, 0).ravel(), d_scores.sum(0).ravel(), minlength=2 * STEP)
     d_q, d_k, d_v = d_scores @ k, d_scores.transpose(0, 2, 1) @ q, scores.transpose(0, 2, 1) @ d_hidden
 
@@ -129,24 +142,34 @@ def _slopes(w: Attention, windows: np.ndarray, targets: np.ndarray) -> Attention
 
     d_x = d_k @ w.key.T + d_v @ w.value.T
     d_x[:, STEP:] += d_hidden + d_q @ w.query.T
-    d_embedding = np.zeros_like(w.embedding)
-    np.add.at(d_embedding, windows.ravel(), d_x.reshape(-1, WIDTH))
+    d_embedding, places = np.zeros_like(w.embedding), np.argsort(windows, None)
+    seen, begins = np.unique(windows.ravel()[places], return_index=True)
+    d_embedding[seen] = np.add.reduceat(d_x.reshape(-1, WIDTH)[places], begins)
     return Attention(d_embedding, product(last, d_q), product(x, d_k), product(x, d_v), d_distance.astype(np.float32),
-                     product(hidden, among_groups), among_groups.sum(0), product(hidden, error), error.sum(0))
+                     product(hidden, among_groups), among_groups.sum(0), d_output, d_bias)
 
 
-def train(w: Attention, windows: np.ndarray, targets: np.ndarray, least_steps: int = 150, most_passes: int = 4,
+def train(w: Attention, parts: Iterable[tuple[np.ndarray, np.ndarray]], least_steps: int = 150, most_passes: int = 4,
           rate: float = 0.01) -> Attention:
-    """Adam steps over all windows once; few windows are read again, up to ``most_passes`` times, for ``least_steps``."""
+    """Adam steps over all windows of all parts, (inputs, targets), each part in mixed order.
+
+    Parts are read once, one at a time; until ``least_steps`` are done, a part is used up to ``most_passes`` times.
+    Steps become smaller, so that weights settle instead of following the last texts.
+    """
     w = Attention(*(a.copy() for a in w))
     first, second = [np.zeros_like(a) for a in w], [np.zeros_like(a) for a in w]
-    batches = -(-len(windows) // _BATCH)
-    for step in range(1, min(max(batches, least_steps), most_passes * batches) + 1):
-        part = slice((step - 1) % batches * _BATCH, ((step - 1) % batches + 1) * _BATCH)
-        for a, slope, m, s in zip(w, _slopes(w, windows[part], targets[part]), first, second, strict=True):
-            m += 0.1 * (slope - m)
-            s += 0.01 * (slope ** 2 - s)
-            a -= rate * (m / (1 - 0.9 ** step)) / (np.sqrt(s / (1 - 0.99 ** step)) + 1e-8)
+    step = 0
+    for windows, targets in parts:
+        order = np.random.default_rng(5).permutation(len(windows))  # neighbours are much alike
+        batches = -(-len(windows) // _BATCH)
+        for turn in range(min(max(batches, least_steps - step), most_passes * batches)):
+            step += 1
+            pace = rate / np.sqrt(1 + step / 300)
+            part = order[turn % batches * _BATCH:(turn % batches + 1) * _BATCH]
+            for a, slope, m, s in zip(w, _slopes(w, windows[part], targets[part]), first, second, strict=True):
+                m += 0.1 * (slope - m)
+                s += 0.01 * (slope ** 2 - s)
+                a -= pace * (m / (1 - 0.9 ** step)) / (np.sqrt(s / (1 - 0.99 ** step)) + 1e-8)
     return w
 
 
@@ -194,30 +217,33 @@ def word_counts(documents: DataFrame) -> DataFrame:
 
 
 def _fit_attention(documents: DataFrame, subwords: Subwords, start: Attention) -> Attention:
-    """Train on one window of every text, chosen by the text itself, in all tasks at once; average their weights."""
+    """Train on every window of every text, in all tasks at once; average their weights."""
+    def windows(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for part in chunks(texts):
+            words = split_words(texts[part], lower=True, prefixes=(SUBWORD_BYTES,))
+            yield windows_of(subwords.of(words.prefixes[0].view(np.int64)), words.first)[:2]
+
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        weights, seen = start, 0
-        for frame in frames:
-            inputs, targets = [], []
-            texts = [encode(t) for t in frame["text"]]
-            for part in chunks(texts):
-                words = split_words(texts[part], lower=True, prefixes=(SUBWORD_BYTES,))
-                x, y, text = windows_of(subwords.of(words.prefixes[0].view(np.int64)), words.first)
-                begins = np.flatnonzero(np.diff(text, prepend=-1))
-                counts = np.diff(np.append(begins, len(text)))
-                chosen = begins + (np.diff(words.first) * 7919) % counts
-                inputs.append(x[chosen])
-                targets.append(y[chosen])
-            if inputs:
-                weights = train(weights, np.concatenate(inputs), np.concatenate(targets))
-                seen += len(frame)
+        seen = 0
+
+        def parts() -> Iterator[tuple[np.ndarray, np.ndarray]]:
+            nonlocal seen
+            for frame in frames:
+                for inputs, targets in windows([encode(t) for t in frame["text"]]):
+                    seen += len(inputs)
+                    yield inputs, targets
+
+        weights = train(common, parts(), rate=0.003)
         if seen:
-            yield pd.DataFrame({"texts": [seen], "weights": [np.concatenate([a.ravel() for a in weights])]})
+            yield pd.DataFrame({"windows": [seen], "weights": [np.concatenate([a.ravel() for a in weights])]})
 
-    trained = documents.select("text").mapInPandas(run, "texts long, weights array<float>")
+    # Weights that leave the same trained ones in small steps stay alike, so that their mean is as good as each of them.
+    few = [encode(t) for t, in documents.select(F.substring("text", 1, 1 << 12)).take(512)]
+    common = train(start, windows(few))
+    trained = documents.select("text").mapInPandas(run, "windows long, weights array<float>")
     # Averaged by Spark, so that the driver gets one model and not one from each task.
-    mean = trained.select("texts", F.posexplode("weights")).groupBy("pos").agg(
-        (F.sum(F.col("texts") * F.col("col")) / F.sum("texts")).alias("mean")).orderBy("pos").toPandas()["mean"].to_numpy(np.float32)
+    mean = trained.select("windows", F.posexplode("weights")).groupBy("pos").agg(
+        (F.sum(F.col("windows") * F.col("col")) / F.sum("windows")).alias("mean")).orderBy("pos").toPandas()["mean"].to_numpy(np.float32)
     if not len(mean):
         return start
     cuts = np.cumsum([a.size for a in start])[:-1]

@@ -173,3 +173,10 @@ def test_language_model(spark):
     found = score_texts(table(spark, rows + ODD).selectExpr("doc_id", "text", "doc_id % 5 = 0 as held_out")).toPandas()
     held = found[found["held_out"] & (found["doc_id"] < 400)]
     assert held["score"].sum() > held["base_score"].sum() and (found["score"] < 0).all() and len(found) == len(rows + ODD)
+
+
+def test_attention_learns_from_all_words_of_long_texts(spark):
+    # Two made-up languages again, in few texts: a small part of each would not tell them apart.
+    rows = [(i, " ".join(RANDOM.choice(WORDS[:200] if i % 2 else WORDS[200:]) for _ in range(8000))) for i in range(12)]
+    found = score_texts(table(spark, rows).selectExpr("doc_id", "text", "doc_id < 2 as held_out")).where("held_out").toPandas()
+    assert ((found["score"] - found["base_score"]) / found["n_tokens"]).min() > 0.1
