@@ -27,10 +27,10 @@ def drop_toxic(spark: SparkSession, documents: DataFrame, folder: str) -> DataFr
 def drop_near_copies(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of near copies, that with the smallest id.
 
-    Texts without words have nothing in common, so all of them stay.
+    Texts without words are copies of each other.
     """
     groups = near_duplicate_groups(documents, shingle_words=3, max_bits=3)
-    copies = groups.where("doc_id != component_id and fingerprint != 0").select("doc_id")
+    copies = groups.where("doc_id != component_id").select("doc_id")
     return documents.join(copies, "doc_id", "left_anti").select(*documents.columns)
 
 

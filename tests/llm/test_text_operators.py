@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 import xxhash
 
+from corpus_pipeline import drop_near_copies
 from lakeledger.llm import repeats
 from lakeledger.llm.decontamination import contaminated_passages
 from lakeledger.llm.language_model import END, PAD, STEP, score_texts, windows_of
@@ -83,6 +84,11 @@ def test_simhash_groups(spark):
     assert {(r.doc_id, r.fingerprint % 2 ** 64, r.component_id) for r in found} == {(i, prints[i], label[i]) for i in prints}
 
 
+def test_one_text_without_words_stays(spark):
+    rows = [(1, None), (2, ""), (3, " \t\n "), (4, prose(50))]
+    assert sorted(r.doc_id for r in drop_near_copies(spark, table(spark, rows), "").collect()) == [1, 4]
+
+
 def test_mix_reaches_targets(spark):
     rows = [(i, [None, "a", "b", "c"][min(3, i % 7)], RANDOM.choice([0, 5, 20, None])) for i in range(3000)]
     documents = spark.createDataFrame(rows, "doc_id long, source string, size long")
