@@ -1,6 +1,6 @@
 """Find benchmark passages in training documents, also when single words were replaced.
 
-Words are hashed under spaced seeds: fixed masks that look at five words within a short span and ignore the
+Words are hashed under spaced seeds: fixed masks that look at a few words within a short span and ignore the
 ones between.  Positions of a document and of a benchmark item with an equal seed hash fix how the two align;
 the words around such a hit are then compared one by one, and windows that agree in enough words are reported.
 """
@@ -18,8 +18,13 @@ from pyspark.sql import functions as F
 
 from lakeledger.llm.words import chunks, encode, mix, split_words
 
-#: Word positions that each seed looks at.
-SEEDS = ((0, 1, 2, 3, 4), (0, 1, 3, 4, 6), (0, 2, 3, 5, 6), (0, 1, 4, 6, 7))
+#: Word positions that each seed looks at.  The short ones find any five words of which one was replaced; an item
+#: with a fifth of its words replaced always has five such words.
+LONG_SEEDS = ((0, 1, 2, 3, 4), (0, 1, 3, 4, 6), (0, 2, 3, 5, 6), (0, 1, 4, 6, 7))
+SHORT_SEEDS = ((0, 1, 2, 3), (0, 1, 2, 4), (0, 1, 3, 4), (0, 2, 3, 4))
+SEEDS = LONG_SEEDS + SHORT_SEEDS
+#: Items of fewer words are looked up by the short seeds too; in longer ones some long seed always fits.
+SHORT_ITEM = 12
 _SEPARATORS = bytes(b for b in range(128) if not chr(b).isalnum())
 _FACTORS = np.random.default_rng(11).integers(1, 1 << 62, (len(SEEDS), 8), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _FILTER_BITS = 22
@@ -45,11 +50,15 @@ def _seed_hashes(words: np.ndarray, seed: int) -> np.ndarray:
 def _index(ids: list, texts: list[str | None]) -> _Index:
     words = split_words([encode(t) for t in texts], lower=True, separators=_SEPARATORS)
     maybe, seeds = np.zeros(1 << _FILTER_BITS, bool), []
+    sizes = np.diff(words.first)
+    short = np.repeat(sizes < SHORT_ITEM, sizes)
     for seed in range(len(SEEDS)):
         hashes = _seed_hashes(words.hashes, seed)
         order = np.argsort(hashes, kind="stable")
+        if seed >= len(LONG_SEEDS):
+            order = order[short[order]]
         seeds.append((hashes[order], order))
-        maybe[hashes >> np.uint64(64 - _FILTER_BITS)] = True
+        maybe[hashes[order] >> np.uint64(64 - _FILTER_BITS)] = True
     return _Index(ids, words.hashes, words.first, seeds, maybe)
 
 
@@ -57,6 +66,8 @@ def _alignments(index: _Index, words: np.ndarray, first: np.ndarray) -> np.ndarr
     """Distinct (text, item, shift) that some seed proposes; shift is the text position minus the item position."""
     found = []
     for seed, (known, positions) in enumerate(index.seeds):
+        if not len(known):
+            continue
         hashes = _seed_hashes(words, seed)
         at = np.flatnonzero(index.maybe[hashes >> np.uint64(64 - _FILTER_BITS)])
         low, high = np.searchsorted(known, hashes[at]), np.searchsorted(known, hashes[at], "right")

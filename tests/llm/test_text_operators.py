@@ -3,6 +3,7 @@
 import hashlib
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -114,6 +115,15 @@ def test_benchmark_passages_with_replaced_words(spark):
     assert next(r for r in found if r.doc_id == 1)[2:] == (50, 80, 30)
 
 
+def test_short_benchmark_items_with_any_words_replaced(spark):
+    items = {n: [f"w{n}x{i}" for i in range(n)] for n in range(5, 13)}
+    rows = [(n, " ".join("other" if i in gone else w for i, w in enumerate(words)))
+            for n, words in items.items() for gone in combinations(range(n), n // 5)]
+    benchmark = spark.createDataFrame([(n, " ".join(words)) for n, words in items.items()], "item_id long, text string")
+    found = contaminated_passages(table(spark, rows), benchmark).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(n, n) for n, _ in rows]
+
+
 def test_personal_data(spark):
     # Made-up addresses and numbers.
     text = "é ann@mail.example.com 10.0.0.255 300.1.1.1 card 4111 1111 1111 1111 +1 (555) 555-0100 or call 555-201-3344 now, 7 of 12"
