@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,8 +16,10 @@ from lakeledger.llm.relative_lz import remove_repeated_sequences
 from lakeledger.llm.simhash import near_duplicate_groups
 from lakeledger.llm.suffix_repeats import remove_repeated_strings
 from lakeledger.llm.token_counts import count_tokens, read_vocabulary
+from lakeledger.llm.tokenizer_alignment import align_tokens
 from lakeledger.llm.top_k import top_k
 from lakeledger.llm.toxicity import SeverityModel, fit_severity, score_severity
+from lakeledger.llm.vector_duplicates import near_duplicate_vectors
 from lakeledger.llm.words import WORD
 from lakeledger.operators.ranking import global_row_number
 from lakeledger.storage import store
@@ -109,3 +112,15 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log-probability of every document by a language model that a fixed seventh of them is held out from."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     return score_texts(_table(spark, folder, "documents").select("doc_id", "text", held_out.alias("held_out")))
+
+
+def tokenizer_links(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """How the tokens of two tokenizers match in every document (their files: default in the folder TOKENIZER_DIR)."""
+    tokenizers = tokenizers or os.environ["TOKENIZER_DIR"]
+    files = [Path(tokenizers, name).read_bytes() for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
+    return align_tokens(_table(spark, folder, "documents"), *files)
+
+
+def vector_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding's near duplicates, those at a cosine of 0.9 or more, and the smallest id of their group."""
+    return near_duplicate_vectors(_table(spark, folder, "embeddings").select("vec_id", F.col("embedding").alias("vector")))
