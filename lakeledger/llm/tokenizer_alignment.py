@@ -15,12 +15,11 @@ import hashlib
 import json
 import re
 from collections.abc import Callable, Iterator
-from itertools import chain
 
 import numpy as np
 import pandas as pd
-import regex
 import sentencepiece
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,44 +35,43 @@ PART_CHARS = 1 << 19
 #: Links of one group that are listed singly; larger groups count equal tokens first.
 _LISTED_LINKS = 1 << 12
 _BREAK = re.compile(r"(?<=\S) (?=\S)")
+_LONG_SPACE = re.compile(r"\s{200}")
 
 
-class WordTokens(dict):
-    """Token ids by word; words are encoded when first asked for, and short ones remembered."""
+class Tokens:
+    """A tokenizer: token ids of a text that begins with a space, and the bytes that each id stands for."""
 
-    def __init__(self, pattern: str, encode_word: Callable[[str], list[int]], pieces: list[bytes]):
-        super().__init__()
-        self.words, self.encode_word, self.pieces = regex.compile(pattern), encode_word, pieces
+    def __init__(self, ids: Callable[[str], list[int]], pieces: list[bytes]):
+        self.ids, self.pieces = ids, pieces
         self.sizes = np.array([len(p) for p in pieces])
 
-    def __missing__(self, word: str) -> list[int]:
-        ids = self.encode_word(word)
-        if len(word) <= 64:
-            if len(self) >= 1 << 18:
-                self.clear()
-            self[word] = ids
-        return ids
 
-    def ids(self, text: str) -> list[int]:
-        return list(chain.from_iterable(map(self.__getitem__, self.words.findall(text))))
-
-
-def byte_level_tokens(vocabulary: bytes) -> WordTokens:
-    """Tokens of a byte-level vocabulary in JSON; special tokens are plain text."""
-    tokenizer = Tokenizer.from_str(vocabulary.decode())
-    tokenizer.encode_special_tokens = True
+def byte_level_tokens(vocabulary: bytes) -> Tokens:
+    """Tokens of a byte-level vocabulary in JSON, whose ids rise in the order of its merges; special tokens are plain text."""
+    exact = Tokenizer.from_str(vocabulary.decode())
+    exact.encode_special_tokens = True
     # Bytes that are no printable character of their own are written as the characters from 256 on.
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printable]
     byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-    model = json.loads(vocabulary)["model"]["vocab"]
-    pieces = [b""] * (max(model.values()) + 1)
-    for piece, i in model.items():
-        pieces[i] = bytes(byte_of[c] for c in piece) if set(piece) <= byte_of.keys() else piece.encode()
-    return WordTokens(WORD_PATTERN, lambda word: tokenizer.encode(word, add_special_tokens=False).ids, pieces)
+    model = json.loads(vocabulary)["model"]
+    ranks = {bytes(byte_of[c] for c in piece): i for piece, i in model["vocab"].items() if set(piece) <= byte_of.keys()}
+    merged = [model["vocab"]["".join(pair.split() if isinstance(pair, str) else pair)] for pair in model["merges"]]
+    if merged != sorted(merged):
+        raise ValueError("this vocabulary does not list its pieces in the order of its merges")
+    pieces = [b""] * (max(ranks.values()) + 1)
+    for piece, i in ranks.items():
+        pieces[i] = piece
+    fast = tiktoken.Encoding("byte level", pat_str=WORD_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+    def ids(text: str) -> list[int]:
+        # The fast library has no room on its stack for very long runs of spaces.
+        return exact.encode(text, add_special_tokens=False).ids if _LONG_SPACE.search(text) else fast.encode_ordinary(text)
+
+    return Tokens(ids, pieces)
 
 
-def piece_tokens(model: bytes) -> WordTokens:
+def piece_tokens(model: bytes) -> Tokens:
     """Tokens of a sentence-piece model whose pieces hold a space at their beginning only, as if before each text."""
     processor = sentencepiece.SentencePieceProcessor(model_proto=model)
     names = [processor.id_to_piece(i) for i in range(processor.get_piece_size())]
@@ -81,8 +79,7 @@ def piece_tokens(model: bytes) -> WordTokens:
         raise ValueError("this model has pieces that reach over several words")
     pieces = [bytes([int(name[3:5], 16)]) if processor.is_byte(i) else name.replace("▁", " ").encode()
               for i, name in enumerate(names)]
-    alone = processor.piece_to_id("▁")
-    return WordTokens(" +[^ ]*", lambda word: processor.encode(word[1:]) if len(word) > 1 else [alone], pieces)
+    return Tokens(lambda text: processor.encode(text[1:]), pieces)
 
 
 def common_ends(left: list[int], right: list[int]) -> tuple[np.ndarray, np.ndarray]:
@@ -152,9 +149,9 @@ def _links(a: np.ndarray, b: np.ndarray, a_ends: np.ndarray, b_ends: np.ndarray)
 
 
 class _Aligner:
-    """Aligns a chunk of texts; the tokenizers remember words from chunk to chunk."""
+    """Aligns texts by two tokenizers."""
 
-    def __init__(self, left: WordTokens, right: WordTokens):
+    def __init__(self, left: Tokens, right: Tokens):
         self.left, self.right = left, right
         n, m = range(len(left.pieces)), range(len(right.pieces))
         self.written = [*(f"{i}," for i in n), *(f"{i}|" for i in n), *(f"{i}," for i in m), *(f"{i};" for i in m)]
