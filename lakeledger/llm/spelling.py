@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import combinations
 
 import pandas as pd
@@ -26,8 +26,18 @@ LETTERS = re.compile("[A-Za-zÀ-ÿ]+")
 LOWER = {c: c + 32 for c in range(65, 91)}
 #: Parts of the alphabet: more make signatures longer, and so fewer words share one, but also more numerous.
 PARTS = 8
-#: Different words that a task counts before it passes them on.
-_COUNTED = 1 << 19
+#: Different words that a task counts before it passes them on, and characters of a text whose words it lists at once.
+_COUNTED, _LISTED = 1 << 19, 1 << 22
+_OTHER = re.compile("[^A-Za-zÀ-ÿ]")
+
+
+def _portions(text: str) -> Iterator[str]:
+    """The text, cut outside of words if it is very long."""
+    begin = 0
+    while len(text) - begin > _LISTED and (cut := _OTHER.search(text, begin + _LISTED)):
+        yield text[begin:cut.start()]
+        begin = cut.start()
+    yield text[begin:]
 
 
 def word_counts(documents: DataFrame) -> DataFrame:
@@ -36,8 +46,8 @@ def word_counts(documents: DataFrame) -> DataFrame:
         seen: Counter[str] = Counter()
         for frame in frames:
             for text in frame["text"]:
-                if text:
-                    seen.update(m[0] for m in LETTERS.finditer(text.translate(LOWER)))
+                for portion in _portions(text or ""):
+                    seen.update(LETTERS.findall(portion.translate(LOWER)))
                 if len(seen) > _COUNTED:
                     yield pd.DataFrame(seen.items(), columns=["word", "n"])
                     seen.clear()
@@ -47,14 +57,20 @@ def word_counts(documents: DataFrame) -> DataFrame:
 
 
 def _signatures(words: DataFrame, dropped: int, size: Column) -> DataFrame:
-    """(signature, word, n): one for every choice of ``dropped`` parts, of ``size`` and the letters in the other parts."""
-    letters = F.array_sort(F.filter(F.split("word", ""), lambda c: c != ""))
-    parts = F.transform(F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda part: F.array_join(
-        F.filter("letters", lambda c: F.pmod(F.ascii(c), F.lit(PARTS)) == part), ""))
-    kept = [[p for p in range(PARTS) if p not in gone] for gone in combinations(range(PARTS), dropped)]
-    each = F.array(*(F.xxhash64(F.lit(i), "size", *(F.col("parts")[p] for p in own)) for i, own in enumerate(kept)))
-    return words.select("word", "n", size.alias("size"), letters.alias("letters")).withColumn("parts", parts).select(
-        F.explode(each).alias("signature"), "word", "n")
+    """(signature, word, n): one for every choice of ``dropped`` parts, of ``size`` and the letters in the other parts.
+
+    Letters are summed as 40-bit hashes, so their order does not matter and a letter counts as often as it occurs.
+    """
+    def total(of: Callable[[Column], Column]) -> Column:
+        return F.aggregate("letters", F.lit(0).cast("long"), lambda sum_, c: sum_ + F.when(of(c), c["code"]).otherwise(0))
+
+    letters = F.transform(F.split("word", ""), lambda c: F.struct(
+        F.pmod(F.ascii(c), F.lit(PARTS)).alias("part"), F.xxhash64(c).bitwiseAND((1 << 40) - 1).alias("code")))
+    parts = F.array(*(total(lambda c, part=part: c["part"] == part) for part in range(PARTS)))
+    summed = words.select("word", "n", size.alias("size"), letters.alias("letters")).select("word", "n", "size", parts.alias("parts"))
+    whole = summed.withColumn("whole", sum(F.col("parts")[part] for part in range(PARTS)))
+    kept = [F.col("whole") - sum(F.col("parts")[part] for part in gone) for gone in combinations(range(PARTS), dropped)]
+    return whole.select(F.explode(F.array(*(F.xxhash64(F.lit(i), "size", own) for i, own in enumerate(kept)))).alias("signature"), "word", "n")
 
 
 def near_words(words: DataFrame) -> DataFrame:
