@@ -11,7 +11,6 @@ rebuild their layers whole.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,9 +21,8 @@ from lakeledger.plans import models as M
 from lakeledger.plans import profiling as P
 from lakeledger.plans import records as REC
 from lakeledger.plans import reports as R
-from lakeledger.plans.changes import table_changes
-from lakeledger.plans.pipeline import REPORTING_DATE, lakehouse, row_counts
-from lakeledger.schemas import TABLE_KEYS
+from lakeledger.plans.pipeline import REPORTING_DATE, lakehouse, row_counts, warehouse_of
+from lakeledger.plans.refresh import RefreshedLayers
 from lakeledger.sources import landing
 from lakeledger.streaming.landing import LandingStream
 
@@ -189,20 +187,13 @@ def refresh_after_delivery(spark: SparkSession, source_dir: str,
                            first_until: dt.datetime = dt.datetime(2026, 2, 15, tzinfo=dt.timezone.utc)) -> DataFrame:
     """Bring silver and gold from the records that arrived before ``first_until`` up to date, and count the changes.
 
-    Both refreshes are stored under the same table names.  The first stays readable while the second replaces it.
+    The second refresh rewrites only the buckets of customers whom the later records touch.  The tables of the first stay
+    readable meanwhile.
     """
-    first = lakehouse(spark, landing.ParquetSource(spark, source_dir, first_until))
-    before = {"silver": first.silver(), "gold": first.gold()}
-    second = lakehouse(spark, source_dir)
-    # Built anew even if stored before, so that the last build of every table and its view hold all records.
-    second.build_bronze()
-    second.build_staging()
-    second.build_lookups()
-    after = {"silver": second.build_silver(), "gold": second.build_gold()}
-    return reduce(DataFrame.unionByName, [
-        table_changes(before[layer][name], table, TABLE_KEYS[name]).select(
-            F.lit(layer).alias("layer"), F.lit(name).alias("table_name"), "*")
-        for layer, tables in after.items() for name, table in tables.items()])
+    layers = RefreshedLayers(landing.ParquetSource(spark, source_dir), warehouse_of(spark, source_dir), REPORTING_DATE)
+    layers.refresh(first_until)
+    before = layers.state
+    return layers.changes(before, layers.refresh())
 
 
 def export_files_to_marts(spark: SparkSession, folder: str, enforce_gate: bool = True) -> DataFrame:
