@@ -24,6 +24,7 @@ from lakeledger.plans import reports as R
 from lakeledger.plans.pipeline import REPORTING_DATE, lakehouse, row_counts, warehouse_of
 from lakeledger.plans.refresh import RefreshedLayers
 from lakeledger.sources import landing
+from lakeledger.sources.files import read_json_array_files
 from lakeledger.streaming.landing import LandingStream
 
 
@@ -46,6 +47,17 @@ def bronze_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return lakehouse(spark, source_dir).build_bronze()
 
 
+def single_export_load(spark: SparkSession, path: str) -> DataFrame:
+    """Replace the bronze table by the elements of one export file of any size, a single JSON array.
+
+    A file that is not one complete array ends the run before the earlier table is replaced.
+    """
+    records = read_json_array_files(spark, path)
+    loaded_at = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    return warehouse_of(spark, path).write("bronze", "bronze", records.select(
+        (F.col("record_pos") + 1).alias("id"), "data", F.lit(loaded_at).cast("timestamp").alias("load_timestamp")))
+
+
 def stage_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return _staging(spark, source_dir)["stg_customers"]
 
