@@ -39,35 +39,31 @@ def quote_bare_scalars(text: Column) -> Column:
     return F.when(text.rlike("[\u0001\u0002]"), text).otherwise(quoted)
 
 
-CORRUPT = "_corrupt_text"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "allowNumericLeadingZeros": "false"}
+_END = "_end_of_text"
 
 
-def parse_record(text: Column, schema: T.StructType) -> Column:
-    """Parse JSON text into a struct of text leaves plus a ``_corrupt_text`` field.
+def parse_object(text: Column, schema: T.StructType) -> Column:
+    """Parse JSON text into a struct of text leaves; NULL unless the text is one strict JSON object.
 
-    A field of the wrong shape gives NULL for that field only.  Spark's reader
-    can return the leading fields of truncated text, so ``_corrupt_text`` is
-    set whenever the text was not read cleanly; :func:`is_json_object` uses it
-    to decide which rows need a strict check.
+    A field of another shape than the schema gives NULL for that field only.  Spark's reader stops after the first value
+    and can return the leading fields of truncated text.  So the text is read as the first of two elements: the second, a
+    digest of the text, only comes next if the first was read to its end and nothing else follows.
     """
-    with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
-    return F.from_json(
-        quote_bare_scalars(text), with_corrupt,
-        {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
-         "allowNumericLeadingZeros": "false", "columnNameOfCorruptRecord": CORRUPT},
-    )
-
-
-def is_json_object(text: Column, parsed: Column) -> Column:
-    """True when the text is one strict JSON object; fields may still have another shape than expected."""
-    return F.coalesce(json_kind(text) == "object", F.lit(False))
+    digest = F.crc32(text.cast("binary")).cast("string")
+    both = F.concat(F.lit("["), quote_bare_scalars(text), F.lit(f',{{"{_END}":"'), digest, F.lit('"}]'))
+    read = F.from_json(both, T.ArrayType(T.StructType([*schema.fields, T.StructField(_END, T.StringType())])), _STRICT)
+    is_object = text.rlike(r"^[ \t\n\r]*\{")
+    # Named once, so that the text is also read once.
+    return F.transform(F.array(F.struct(read.alias("read"), digest.alias("digest"), is_object.alias("is_object"))), lambda x: F.when(
+        x["is_object"] & (F.size(x["read"]) == 2) & (F.get(x["read"], F.lit(1))[_END] == x["digest"]),
+        F.get(x["read"], F.lit(0)).dropFields(_END)))[0]
 
 
 def _reads_whole(text: Column, before: str, after: str) -> Column:
     """True if the text fits between two pieces of JSON, so that the field behind it can be read."""
-    options = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "allowNumericLeadingZeros": "false"}
     wrapped = F.concat(F.lit(before), text, F.lit(after + ',"end":"1"}'))
-    return F.coalesce(F.from_json(wrapped, "end string", options)["end"] == "1", F.lit(False))
+    return F.coalesce(F.from_json(wrapped, "end string", _STRICT)["end"] == "1", F.lit(False))
 
 
 def json_kind(text: Column) -> Column:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lakeledger.functions.text import trim_spaces
+from lakeledger.functions.text import SENTINELS, trim_spaces
 
 # Grammars applied to the space-trimmed text; \z so that a final line break does not pass.
 UNSIGNED = r"^[0-9]+(\.[0-9]+)?\z"
@@ -17,9 +17,6 @@ SIGNED = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 INTEGER = r"^[+-]?[0-9]+\z"
 MONEY = r"^-?[0-9]+(\.[0-9]+)?([Ee][+-]?[0-9]+)?\z"
 
-# Placeholders for a missing value, matched by case after trimming spaces.
-SENTINELS = ["", "N/A", "NA", "null", "nan"]
-
 # Yes/no spellings, matched after trimming spaces and lower-casing.
 TRUE_WORDS = ["true", "1", "si", "y", "yes"]
 FALSE_WORDS = ["false", "0", "no", "n"]

@@ -96,8 +96,7 @@ def fct_transaction_patterns(transactions: DataFrame, customers: DataFrame, acco
 
 
 def revenue_sources(loans: DataFrame, accounts: DataFrame, transactions: DataFrame) -> DataFrame:
-    """(customer_id, channel, amount): one month's loan and card interest, completed fees."""
-    """(customer_id, channel, basis): amounts in units of 1/1200 US dollar, see :func:`basis_to_cents`."""
+    """(customer_id, channel, basis): one month's loan and card interest and completed fees, in 1/1200 US dollar."""
     loan = loans.where(F.col("outstanding_balance_usd").isNotNull() & F.col("interest_rate").isNotNull()).select(
         "customer_id", F.lit("loan").alias("channel"),
         interest_basis(F.col("outstanding_balance_usd"), F.col("interest_rate")).alias("basis"))

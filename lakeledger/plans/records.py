@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeledger.functions.bands import dpd_bucket
-from lakeledger.functions.json import is_json_object, json_kind, parse_record
+from lakeledger.functions.json import json_kind, parse_object
 from lakeledger.functions.numbers import parse_number
 from lakeledger.functions.text import trim_spaces
 from lakeledger.operators.ranking import rank_in_groups
@@ -21,10 +21,9 @@ ENTITIES = {"stg_accounts": "account", "stg_loans": "loan", "stg_transactions":
 
 def _judged(landed: DataFrame) -> DataFrame:
     id_only = T.StructType([T.StructField("customer_id", T.StringType())])
-    read = landed.select("*", parse_record(F.col("data"), id_only).alias("_raw"))
-    data = F.col("data")
-    # Only rows not read cleanly as an object pay for the strict parse.
-    kind = F.when(is_json_object(data, F.col("_raw")), F.lit("object")).otherwise(json_kind(data))
+    read = landed.select("*", parse_object(F.col("data"), id_only).alias("_raw"))
+    # Only rows that are no objects are read again, to tell what they are.
+    kind = F.when(F.col("_raw").isNotNull(), F.lit("object")).otherwise(json_kind(F.col("data")))
     cid = F.col("_raw.customer_id")
     reason = (
         F.when(kind.isNull(), F.lit("not_json"))
@@ -63,10 +62,12 @@ def key_candidates(parsed: DataFrame) -> DataFrame:
 
 
 def profile_duplicates(parsed: DataFrame) -> DataFrame:
+    """Rows, different keys and surplus rows of every entity, also of one without any."""
     per_key = key_candidates(parsed).groupBy("entity", "key").agg(F.count(F.lit(1)).alias("n"))
-    return per_key.groupBy("entity").agg(
-        F.sum("n").cast("long").alias("total_rows"),
-        F.count(F.lit(1)).cast("long").alias("distinct_keys"),
+    none = parsed.sparkSession.createDataFrame([(e, None, None) for e in ("customer", *ENTITIES.values())], "entity string, key string, n long")
+    return per_key.unionByName(none).groupBy("entity").agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("total_rows"),
+        F.count("n").cast("long").alias("distinct_keys"),
     ).withColumn("extra_rows", F.col("total_rows") - F.col("distinct_keys"))
 
 
@@ -124,8 +125,8 @@ def json_paths(bronze: DataFrame) -> DataFrame:
     and the loop stops at the first level without any.  A path that two fields of a record share counts once.
     """
     bronze.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")  # such records are objects too
-    objects = bronze.select("id", F.try_parse_json("data").alias("v")).where(
-        F.schema_of_variant("v").startswith("OBJECT"))
+    # The parser ignores what follows the first value, so the whole text is judged first.
+    objects = bronze.where(json_kind(F.col("data")) == "object").select("id", F.try_parse_json("data").alias("v")).where("v is not null")
     level = objects.selectExpr("id", "'' as prefix", "v")
     found = None
     while True:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lakeledger.functions.json import CORRUPT, is_json_object, parse_record
+from lakeledger.functions.json import parse_object
 from lakeledger.operators.dedup import keep_latest
 from lakeledger.schemas import (
     CHILD_ARRAYS,
@@ -24,10 +24,8 @@ from lakeledger.schemas import (
 
 def parse_bronze(bronze: DataFrame) -> DataFrame:
     """(id, is_object, record): the record struct, NULL for text that is not a JSON object."""
-    raw = bronze.select("id", "data", parse_record(F.col("data"), RECORD_SCHEMA).alias("raw"))
-    checked = raw.select("id", "raw", is_json_object(F.col("data"), F.col("raw")).alias("is_object"))
-    return checked.select(
-        "id", "is_object", F.when(F.col("is_object"), F.col("raw").dropFields(CORRUPT)).alias("record"))
+    read = bronze.select("id", parse_object(F.col("data"), RECORD_SCHEMA).alias("record"))
+    return read.select("id", F.col("record").isNotNull().alias("is_object"), "record")
 
 
 def customer_candidates(parsed: DataFrame) -> DataFrame:
