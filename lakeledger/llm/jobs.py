@@ -41,12 +41,16 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     """How many words a mix of all documents takes from each, with sources weighing 5, 2 and 1 in turn by name."""
-    return mix_by_source_order(_table(spark, folder, "documents"))
+    numbered = _table(spark, folder, "documents").select("doc_id", "source", "text", F.monotonically_increasing_id().alias("row"))
+    return mix_by_source_order(numbered).drop("row")
 
 
 def mix_by_source_order(documents: DataFrame) -> DataFrame:
-    """Mix documents with their sources, in order of their names and NULL last, weighing 5, 2, 1, 5, 2, 1, ..."""
-    sizes = store(documents.select("doc_id", "source", word_count().alias("size")))
+    """Mix documents (row, doc_id, source, text), their sources weighing 5, 2, 1, 5, ... in order of their names, NULL last.
+
+    ``row`` is a number of each row's own, by which the result tells repeated and missing ids apart.
+    """
+    sizes = store(documents.select("row", "doc_id", "source", word_count().alias("size")))
     sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
     ranked = global_row_number(sources, [F.col("source").asc_nulls_last()], "place")
     weights = F.element_at(F.array(F.lit(5), F.lit(2), F.lit(1)), (F.pmod(F.col("place") - 1, F.lit(3)) + 1).cast("int"))

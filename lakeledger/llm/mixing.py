@@ -52,15 +52,17 @@ def _running_sum(rows: DataFrame, group: list[str], slice_column: str, order: li
 
 
 def mix_sources(documents: DataFrame, targets: DataFrame, max_repeats: int = 3, seed: int = 42) -> DataFrame:
-    """(doc_id, source, size, source_size, target, taken) for every document: the words the mix takes from it.
+    """(doc_id, source, size, source_size, target, taken, row) for every document: the words the mix takes from it.
 
-    ``documents`` holds (doc_id, source, size), ``targets`` (source, source_size, target).  ``taken`` is the
+    ``documents`` holds (doc_id, source, size) and, if the caller has one, ``row``, a number of each row's own; without it
+    rows are numbered here, so repeated and missing ids are rows like any other.  ``targets`` holds (source, source_size, target).  ``taken`` is the
     size times the number of passes, up to ``max_repeats``, in which the document is served before the budget
     (the sum of targets) runs out; each source comes within about one document of its target.  The order is
     fixed by ``seed``, so reruns agree.  NULL is a source like any other, NULL sizes count as 0, and an empty
     table gives an empty mix.
     """
-    narrow = documents.select("doc_id", "source", F.coalesce("size", F.lit(0)).cast("long").alias("size"))
+    row = F.col("row") if "row" in documents.columns else F.monotonically_increasing_id()
+    narrow = documents.select("doc_id", "source", F.coalesce("size", F.lit(0)).cast("long").alias("size"), row.alias("row"))
     known = targets.select(F.col("source").alias("_source"), "source_size", "target")
     counts = narrow.groupBy("source").agg(F.count(F.lit(1)).alias("_rows"))
     known = known.join(counts, F.col("_source").eqNullSafe(F.col("source"))).drop("source")
@@ -68,15 +70,15 @@ def mix_sources(documents: DataFrame, targets: DataFrame, max_repeats: int = 3,
     queued = narrow.join(known, F.col("source").eqNullSafe(F.col("_source"))).drop("_source").withColumns({
         "_turn": shuffled,
         "_slice": F.floor((shuffled / F.lit(2.0 ** 64) + 0.5) * F.ceil(F.col("_rows") / SLICE_ROWS))})
-    served = store(_running_sum(queued, ["source"], "_slice", [F.col("_turn"), F.col("doc_id")], "size", "_served")
+    served = store(_running_sum(queued, ["source"], "_slice", [F.col("_turn"), F.col("doc_id"), F.col("size"), F.col("row")], "size", "_served")
                    .drop("_turn", "_slice", "_rows"))
 
     finish = (F.col("_pass") * F.col("source_size") + F.col("_served")) / F.col("target")
     entries = served.where("size > 0 and target > 0").select(
-        "doc_id", "size", "source_size", "_served", "target",
+        "row", "doc_id", "size", "source_size", "_served", "target",
         F.explode(F.sequence(F.lit(0), F.lit(max_repeats - 1))).alias("_pass")).select(
-        "doc_id", "size", "_pass", finish.alias("_finish"))
-    order = [F.col("_finish"), F.col("doc_id"), F.col("_pass")]
+        "row", "doc_id", "size", "_pass", finish.alias("_finish"))
+    order = [F.col("_finish"), F.col("doc_id"), F.col("_pass"), F.col("row")]
     # Written at once, so that each entry keeps the range it was sorted into.
     ranged = store(entries.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()))
     budget = targets.agg(F.sum("target")).first()[0] or 0.0
@@ -89,7 +91,7 @@ def mix_sources(documents: DataFrame, targets: DataFrame, max_repeats: int = 3,
     running = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     partly = split.withColumn("_upto", F.col("_end") - F.col("_sum") + F.sum("size").over(running)).where(
         F.col("_upto") <= budget)
-    columns = ["doc_id", "size"]
-    taken = whole.select(*columns).unionAll(partly.select(*columns)).groupBy("doc_id").agg(F.sum("size").alias("taken"))
-    return served.join(taken, "doc_id", "left").select(
-        "doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+    columns = ["row", "size"]
+    taken = whole.select(*columns).unionAll(partly.select(*columns)).groupBy("row").agg(F.sum("size").alias("taken"))
+    return served.join(taken, "row", "left").select(
+        "doc_id", "source", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "row")

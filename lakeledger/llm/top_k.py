@@ -18,11 +18,11 @@ DIMENSIONS = 16
 _TOGETHER = 64
 
 
-def _matrix(vectors: pd.Series, width: int) -> np.ndarray:
+def _matrix(vectors: pd.Series, width: int, kind: type = float) -> np.ndarray:
     """Whole-number vectors as columns, shorter ones filled with zeros."""
-    out = np.zeros((width, len(vectors)))
+    out = np.zeros((width, len(vectors)), kind)
     for i, v in enumerate(vectors):
-        out[:len(v), i] = v
+        out[:len(v), i] = v if kind is float else [int(x) for x in v]
     return out
 
 
@@ -33,33 +33,33 @@ def _remaining(columns: np.ndarray) -> np.ndarray:
 
 
 def best_of_block(queries: pd.DataFrame, candidates: pd.DataFrame, k: int) -> pd.DataFrame:
-    """(query_id, vec_id, score): each query's ``k`` best among the candidates, ties to the smaller vec_id."""
+    """(row, query_id, vec_id, score): each query's ``k`` best among the candidates of other ids, ties to the smaller vec_id."""
     candidates = candidates.sort_values("vec_id", kind="stable")
     width = max(1, *(len(v) for v in queries["vector"]), *(len(v) for v in candidates["vector"]))
     left, right = _matrix(queries["vector"], width), _matrix(candidates["vector"], width)
-    # Floating-point sums are exact below 2**53; longer vectors are summed as Python's whole numbers.
+    # Floating-point sums are exact below 2**53; larger ones are summed as Python's whole numbers.
     exact = np.abs(left).max() * np.abs(right).max() * width < 2 ** 53
     left_rest, right_rest = _remaining(left), _remaining(right)
     ids, result = candidates["vec_id"].to_numpy(), []
     for begin in range(0, left.shape[1], _TOGETHER):
         own = slice(begin, begin + _TOGETHER)
-        names = queries["vec_id"].to_numpy()[own]
+        names, rows = queries["vec_id"].to_numpy()[own], queries["row"].to_numpy()[own]
         alive, scores = np.arange(len(ids)), np.zeros((len(names), len(ids)))
         for block in range(len(left_rest) - 1 if exact else 0):
             dims = slice(block * DIMENSIONS, (block + 1) * DIMENSIONS)
             scores += left[dims, own].T @ right[dims, alive]
-            if len(alive) > k + 1:
+            if len(alive) > k:
                 margin = left_rest[block + 1, own, None] * right_rest[block + 1, alive] * (1 + 1e-9)
-                # One more than k, as a query's own row may be among them and does not count.
-                reached = np.partition(scores - margin, -(k + 1), axis=1)[:, -(k + 1), None]
-                kept = (scores + margin >= reached).any(0)
+                # Rows of a query's own id do not count, neither as results nor for the bound.
+                least = np.where(names[:, None] == ids[alive], -np.inf, scores - margin)
+                kept = (scores + margin >= np.partition(least, -k, axis=1)[:, -k, None]).any(0)
                 alive, scores = alive[kept], scores[:, kept]
         if not exact:
-            scores = left[:, own].T.astype(object) @ right.astype(object)
-        for name, row in zip(names, scores, strict=True):
+            scores = _matrix(queries["vector"].iloc[own], width, object).T @ _matrix(candidates["vector"], width, object)
+        for name, row, score in zip(names, rows, scores, strict=True):
             others = np.flatnonzero(ids[alive] != name)
-            best = others[np.argsort(-row[others], kind="stable")[:k]]
-            result.append(pd.DataFrame({"query_id": name, "vec_id": ids[alive[best]], "score": [int(x) for x in row[best]]}))
+            best = others[np.argsort(-score[others], kind="stable")[:k]]
+            result.append(pd.DataFrame({"row": row, "query_id": name, "vec_id": ids[alive[best]], "score": [int(x) for x in score[best]]}))
     return pd.concat(result)
 
 
@@ -67,11 +67,13 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, block_rows: int =
     """(query_id, rank, vec_id, score): the ``k`` largest inner products of each query with all other vectors.
 
     Both tables hold (vec_id, vector), the vectors as arrays of whole numbers.  Equal scores go to the smaller
-    vec_id.  NULL vectors and ids take no part; of vectors of different length the missing components count as
-    0.  With fewer than ``k`` other vectors all are returned.
+    vec_id; scores have to fit into a long.  NULL vectors and ids take no part; of vectors of different length the missing
+    components count as 0.  With fewer than ``k`` other vectors all are returned.  Rows that share an id are vectors of
+    their own, but none is a result for a query of that id; every query row has its own ranks.
     """
     vectors, queries = (t.select("vec_id", "vector").where("vec_id is not null and vector is not null")
                         for t in (vectors, queries))
+    queries = queries.withColumn("row", F.monotonically_increasing_id())
     n, m = (t.count() // block_rows + 1 for t in (vectors, queries))
 
     def blocks(table: DataFrame, own: str, parts: int, other: str, others: int) -> DataFrame:
@@ -84,10 +86,10 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, block_rows: int =
 
     def run(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         if left.empty or right.empty:
-            return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
+            return pd.DataFrame({"row": [], "query_id": [], "vec_id": [], "score": []})
         return best_of_block(left, right, k)
 
-    best = pairs.applyInPandas(run, f"query_id {kind}, vec_id {kind}, score long")
-    order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
+    best = pairs.applyInPandas(run, f"row long, query_id {kind}, vec_id {kind}, score long")
+    order = Window.partitionBy("row").orderBy(F.col("score").desc(), "vec_id")
     return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "query_id", "rank", "vec_id", "score")

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from corpus_pipeline import drop_near_copies
+from corpus_pipeline import drop_benchmark_leaks, drop_near_copies, drop_toxic, mix, run
 from lakeledger.llm import repeats
 from lakeledger.llm.decontamination import contaminated_passages
 from lakeledger.llm.language_model import END, PAD, STEP, score_texts, windows_of
@@ -104,6 +104,44 @@ def test_mix_reaches_targets(spark):
     assert mix_sources(documents.limit(0), source_targets(sources.limit(0))).count() == 0
 
 
+def test_mix_of_repeated_and_missing_ids(spark):
+    rows = [(None if i % 5 == 0 else i, ["a", "b"][i % 2], 10 + i) for i in range(80)] * 2
+    documents = spark.createDataFrame(rows, "doc_id long, source string, size long")
+    sources = documents.groupBy("source").agg({"size": "sum"}).toDF("source", "source_size").selectExpr("*", "if(source = 'a', 5, 1) as weight")
+    mixed = mix_sources(documents, source_targets(sources)).toPandas()
+    assert len(mixed) == len(rows) and (mixed["taken"] <= 3 * mixed["size"]).all() and mixed[mixed["doc_id"].isna()]["taken"].sum() > 0
+    by_source = mixed.groupby("source").agg({"taken": "sum", "target": "first"})
+    assert ((by_source["taken"] - by_source["target"]).abs() <= 90).all()
+
+
+def test_pipeline_stages_with_repeated_rows_missing_ids_and_clashing_columns(spark, tmp_path):
+    toxic, item = "vile grim " * 20, prose(30)
+    texts = [(i, prose(60)) for i in range(1, 60)] + [(None, prose(60)), (None, item), (70, item + " " + prose(9)), (71, None), (72, "")]
+    labelled = [(100 + i, prose(30) + (toxic if i % 2 else "")) for i in range(100)]
+    rows = [(i, t, "ab"[n % 2], 1.5, "x", 9) for n, (i, t) in enumerate([*texts, *labelled])]
+    documents = spark.createDataFrame(rows * 2, "doc_id long, text string, source string, severity double, grade string, repeats int")
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(100 + i, 1, i % 2) for i in range(100)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+
+    def stage(function, given):
+        kept = function(spark, given, str(tmp_path)).cache()
+        assert kept.columns[:6] == documents.columns and kept.where("severity != 1.5 or grade != 'x' or repeats != 9").count() == 0
+        return kept
+
+    clean = stage(drop_toxic, documents)
+    assert clean.count() == 2 * (len(rows) - 50)
+    single = stage(drop_near_copies, clean)
+    assert single.count() == len(rows) - 50 - 1  # of the two texts without words one stays
+    unleaked = stage(drop_benchmark_leaks, documents)
+    assert unleaked.count() == 2 * (len(rows) - 2)
+    mixed = stage(mix, documents)
+    assert mixed.count() <= 2 * len(rows) and mixed.where("mix_repeats not between 1 and 3 or text is null").count() == 0
+    assert mixed.where("doc_id is null").count() > 0
+    assert run(spark, str(tmp_path)).where("text like '%vile grim%'").count() == 0
+    assert mix(spark, documents.limit(0), str(tmp_path)).count() == 0
+
+
 def test_benchmark_passages_with_replaced_words(spark):
     item = prose(30).split()
     changed = [w if i % 9 else "other" for i, w in enumerate(item)]
@@ -176,6 +214,20 @@ def test_nearest_vectors(spark):
     assert sorted(map(tuple, found)) == expected
 
 
+def test_nearest_vectors_of_large_numbers_and_repeated_ids(spark):
+    rows = [(i % 70, [RANDOM.choice([-1, 1]) * (2 ** 30 + RANDOM.randint(0, 3)) for _ in range(3)]) for i in range(150)]
+    rows += [(20, [5, 5, i]) for i in range(30)]
+    for some in (rows, [(i, [x % 1000 for x in v]) for i, v in rows]):
+        vectors = spark.createDataFrame(some, "vec_id long, vector array<long>")
+        found = top_k(vectors, vectors.where("vec_id % 20 = 0"), k=20, block_rows=200).collect()
+        expected = []
+        for i, x in some:
+            if i % 20 == 0:
+                scores = sorted((-sum(a * b for a, b in zip(x, y, strict=True)), j) for j, y in some if j != i)
+                expected += [(i, n + 1, j, -s) for n, (s, j) in enumerate(scores[:20])]
+        assert sorted(map(tuple, found)) == sorted(expected)
+
+
 def test_language_model(spark):
     sizes = [0, 1, 31, 32, 33, 64, 100]
     first = np.cumsum([0, *sizes])
