@@ -21,6 +21,7 @@ from lakeledger.plans import models as M
 from lakeledger.plans import profiling as P
 from lakeledger.plans import records as REC
 from lakeledger.plans import reports as R
+from lakeledger.plans import servicing as SV
 from lakeledger.plans.pipeline import REPORTING_DATE, lakehouse, row_counts, warehouse_of
 from lakeledger.plans.refresh import RefreshedLayers
 from lakeledger.sources import landing
@@ -256,6 +257,27 @@ def customer_360(spark: SparkSession, source_dir: str) -> DataFrame:
     return R.customer_360(lh.silver(), lh.gold())
 
 
+# -- servicing -----------------------------------------------------------------
+
+def account_statements(spark: SparkSession, source_dir: str, statement_month: dt.date = dt.date(2025, 12, 1)) -> DataFrame:
+    """Issue every account's statement of one month; statements of other months stay as they are."""
+    lh = lakehouse(spark, source_dir)
+    statements = SV.account_statements(lh.silver()["fct_account"], lh.transactions_of(statement_month))
+    return lh.warehouse.write("account_statements", f"{statement_month:%Y%m}", statements)
+
+
+def loan_cash_flow_forecast(spark: SparkSession, source_dir: str, months: int = 12) -> DataFrame:
+    """Interest and principal that the loan book brings in each of the coming months, by loan type and status."""
+    lh = lakehouse(spark, source_dir)
+    return SV.loan_cash_flow_forecast(lh.silver()["fct_loans"], lh.source.usd_rates(), months)
+
+
+def delivery_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What became of everything that each delivered file brought."""
+    lh = lakehouse(spark, source_dir)
+    return REC.delivery_reconciliation(lh.landed(), lh.parsed_records(), lh.gold())
+
+
 # -- reports -------------------------------------------------------------------
 
 def _report(mart: str, fn):

@@ -30,6 +30,9 @@ from lakeledger.storage import WAREHOUSE_SETTING, Warehouse, files_stamp
 # Date ages and tenures are stated at, so that rebuilding gives identical tables.
 REPORTING_DATE = dt.date(2026, 1, 1)
 
+# Facts stored by month, so that a query over some months reads only these, and the date that decides.
+MONTHLY = {"fct_transactions": "date", "fct_transaction_patterns": "transaction_date"}
+
 STAGING_TABLES = ["stg_customers", "stg_accounts", "stg_loans", "stg_transactions"]
 
 
@@ -56,9 +59,10 @@ class Lakehouse:
         return f"{self.stamp}_{self.as_of:%Y%m%d}" if layer in ("silver", "gold") else self.stamp
 
     def _write(self, layer: str, name: str, df: DataFrame, partition_by: list[str] | None = None) -> DataFrame:
-        stored = self.warehouse.write(layer, name, df, partition_by, self._stamp(layer))
-        self._tables[(layer, name)] = stored
-        return stored
+        if name in MONTHLY:
+            df, partition_by = df.withColumn("month", F.trunc(MONTHLY[name], "month")).hint("rebalance", "month"), ["month"]
+        self._tables[(layer, name)] = self.warehouse.write(layer, name, df, partition_by, self._stamp(layer))
+        return self.table(layer, name)
 
     def _stored(self, layer: str, names: list[str]) -> bool:
         """Open the tables that an earlier call or session stored from the same inputs; false if one is missing."""
@@ -82,7 +86,13 @@ class Lakehouse:
             return {name: f.result() for name, f in futures.items()}
 
     def table(self, layer: str, name: str) -> DataFrame:
-        return self._tables[(layer, name)]
+        stored = self._tables[(layer, name)]
+        return stored.drop("month") if name in MONTHLY else stored
+
+    def transactions_of(self, month: dt.date) -> DataFrame:
+        """The transactions of one month, given by any of its days, read from that month's files alone."""
+        self.silver()
+        return self._tables[("silver", "fct_transactions")].where(F.col("month") == F.lit(month.replace(day=1))).drop("month")
 
     # -- layers -------------------------------------------------------------
     def build_bronze(self) -> DataFrame:

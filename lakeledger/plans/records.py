@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -118,6 +120,40 @@ def loan_delinquency_transitions(landed: DataFrame) -> DataFrame:
     return counts.withColumn("transition_share", F.col("transitions") / all_from)
 
 
+#: Mart that publishes each entity, and its key.
+PUBLISHED = {"customer": ("fct_customer_profile", "customer_id"), "account": ("fct_product_summary", "account_id"),
+             "loan": ("fct_loan_portfolio", "loan_id"), "transaction": ("fct_transaction_patterns", "transaction_id")}
+
+
+def delivery_reconciliation(landed: DataFrame, parsed: DataFrame, gold: dict[str, DataFrame]) -> DataFrame:
+    """(file_name, entity, received, no_key, superseded, not_in_mart, published): the fate of all that each file brought.
+
+    Staging keeps one element for each key, so its file is found with the key, and what a file brought beyond those
+    elements and the ones without a key was superseded.  Only keys and counts are shuffled, not the records.
+    """
+    file_of = arrival_ids(landed.select("arrived_at", "file_name", "record_pos")).select("id", "file_name")
+    arrays = {ENTITIES[table]: (f"record.{array}", STAGING_KEYS[table]) for table, array in CHILD_ARRAYS.items()}
+    received = [F.struct(F.lit("customer").alias("entity"), F.lit(1).alias("received"), F.lit(0).alias("no_key"))] + [
+        F.struct(F.lit(entity).alias("entity"), F.coalesce(F.array_size(array), F.lit(0)).alias("received"),
+                 F.coalesce(F.array_size(F.filter(f"{array}.{key}", F.isnull)), F.lit(0)).alias("no_key"))
+        for entity, (array, key) in arrays.items()]
+    brought = parsed.select("id", F.inline(F.array(*received))).join(file_of, "id").groupBy("file_name", "entity").agg(
+        F.sum("received").alias("received"), F.sum("no_key").alias("no_key"))
+
+    # Records that are no objects have a NULL customer id, as in staging.
+    customers = parsed.select(F.lit("customer").alias("entity"), F.col("record.customer_id").alias("key"), "id")
+    staged = key_candidates(parsed).where("entity != 'customer'").unionByName(customers).groupBy("entity", "key").agg(F.max("id").alias("id"))
+    marts = [gold[mart].select(F.lit(entity).alias("_entity"), F.col(key).alias("_key"), F.lit(True).alias("in_mart"))
+             for entity, (mart, key) in PUBLISHED.items()]
+    fates = staged.join(reduce(DataFrame.unionByName, marts), (F.col("entity") == F.col("_entity")) & F.col("key").eqNullSafe(F.col("_key")), "left")
+    kept = fates.join(file_of, "id").groupBy("file_name", "entity").agg(
+        F.count(F.lit(1)).alias("kept"), F.count("in_mart").alias("published"))
+    count = {name: F.coalesce(name, F.lit(0)).cast("long") for name in ("kept", "published")}
+    return brought.join(kept, ["file_name", "entity"], "left").select(
+        "file_name", "entity", "received", "no_key", (F.col("received") - F.col("no_key") - count["kept"]).alias("superseded"),
+        (count["kept"] - count["published"]).alias("not_in_mart"), count["published"].alias("published"))
+
+
 def json_paths(bronze: DataFrame) -> DataFrame:
     """Dotted field paths in the object records, at any depth, with the number of records holding each.
 
