@@ -282,7 +282,8 @@ def delivery_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _report(mart: str, fn):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        return fn(_gold(spark, source_dir)[mart])
+        lh = lakehouse(spark, source_dir)
+        return fn(lh.transaction_summary() if mart == "transaction_summary" else lh.gold()[mart])
     job.__name__ = fn.__name__
     job.__doc__ = fn.__doc__
     return job
@@ -291,16 +292,16 @@ def _report(mart: str, fn):
 balance_by_country = _report("fct_product_summary", R.balance_by_country)
 product_mix = _report("fct_product_summary", R.product_mix)
 products_per_customer = _report("fct_product_summary", R.products_per_customer)
-transactions_by_weekday = _report("fct_transaction_patterns", R.transactions_by_weekday)
-transactions_by_channel = _report("fct_transaction_patterns", R.transactions_by_channel)
+transactions_by_weekday = _report("transaction_summary", R.transactions_by_weekday)
+transactions_by_channel = _report("transaction_summary", R.transactions_by_channel)
 
 def category_spend_ranking(spark: SparkSession, source_dir: str, k: int | None = None) -> DataFrame:
     """Transaction categories by US-dollar volume: the first ``k``, or all."""
     return R.category_spend_ranking(_gold(spark, source_dir)["fct_transaction_patterns"], k)
 
 
-fee_revenue_by_channel = _report("fct_transaction_patterns", R.fee_revenue_by_channel)
-transaction_failure_rate = _report("fct_transaction_patterns", R.transaction_failure_rate)
+fee_revenue_by_channel = _report("transaction_summary", R.fee_revenue_by_channel)
+transaction_failure_rate = _report("transaction_summary", R.transaction_failure_rate)
 monthly_transaction_volume = _report("fct_transaction_patterns", R.monthly_transaction_volume)
 customers_by_risk_tier = _report("fct_customer_profile", R.customers_by_risk_tier)
 new_customers_by_month = _report("fct_customer_profile", R.new_customers_by_month)

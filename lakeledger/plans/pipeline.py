@@ -23,6 +23,7 @@ from lakeledger.operators.lookup import lookup_maps
 from lakeledger.plans import gold as G
 from lakeledger.plans import silver as S
 from lakeledger.plans.bronze import bronze_records
+from lakeledger.plans.reports import transaction_summary
 from lakeledger.plans.staging import parse_bronze, stage_all
 from lakeledger.sources.landing import ExportSource, ParquetSource
 from lakeledger.storage import WAREHOUSE_SETTING, Warehouse, files_stamp
@@ -171,6 +172,12 @@ class Lakehouse:
             self.build_gold()
         return {n: self.table("gold", n) for n in G.GOLD_TABLES}
 
+    def transaction_summary(self) -> DataFrame:
+        """Transactions by weekday, channel, type and status, stored once for the reports that need no more."""
+        if not self._stored("reports", ["transaction_summary"]):
+            self._write("reports", "transaction_summary", transaction_summary(self.gold()["fct_transaction_patterns"]))
+        return self.table("reports", "transaction_summary")
+
 
 _WAREHOUSES: dict[tuple[str, str], Warehouse] = {}
 _OPEN: dict[tuple[str, str, str, dt.date], Lakehouse] = {}

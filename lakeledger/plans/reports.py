@@ -37,9 +37,18 @@ def balance_by_country(product_summary: DataFrame) -> DataFrame:
         _count().alias("account_count"), _exact_sum("balance_usd").alias("total_balance_usd"))
 
 
-def transactions_by_weekday(patterns: DataFrame) -> DataFrame:
-    per = patterns.groupBy("day_of_week_num").agg(
-        F.max(F.rtrim(F.col("day_of_week"))).alias("day_name"), _count().alias("transaction_count"))
+def transaction_summary(patterns: DataFrame) -> DataFrame:
+    """Transactions counted and summed by weekday, channel, type and status: all that four reports need, in few rows."""
+    return patterns.groupBy("day_of_week_num", F.rtrim("day_of_week").alias("day_name"), "channel", "type", "status", "is_failed").agg(
+        _count().alias("transaction_count"), F.count("amount_usd").alias("amount_count"), _exact_sum("amount_usd").alias("amount_usd"))
+
+
+def _total(column: str = "transaction_count"):
+    return F.sum(column).cast("long")
+
+
+def transactions_by_weekday(summary: DataFrame) -> DataFrame:
+    per = summary.groupBy("day_of_week_num").agg(F.max("day_name").alias("day_name"), _total().alias("transaction_count"))
     return per.select("day_of_week_num", "day_name", "transaction_count", _share(per, "transaction_count").alias("share"))
 
 
@@ -68,10 +77,10 @@ def channel_preference_by_age(engagement: DataFrame) -> DataFrame:
         F.count_if(F.col("channel_preference") == "branch/other").cast("long").alias("branch_other"))
 
 
-def transactions_by_channel(patterns: DataFrame) -> DataFrame:
-    return patterns.groupBy("channel").agg(
-        _count().alias("transaction_count"),
-        F.avg(F.col("amount_usd").cast("double")).alias("avg_amount_usd"))
+def transactions_by_channel(summary: DataFrame) -> DataFrame:
+    return summary.groupBy("channel").agg(
+        _total().alias("transaction_count"),
+        F.try_divide(_exact_sum("amount_usd").cast("double"), F.sum("amount_count")).alias("avg_amount_usd"))
 
 
 def category_spend_ranking(patterns: DataFrame, k: int | None = None) -> DataFrame:
@@ -119,9 +128,9 @@ def revenue_by_source(revenue: DataFrame) -> DataFrame:
         F.count("customer_id").cast("long").alias("customers"))
 
 
-def fee_revenue_by_channel(patterns: DataFrame) -> DataFrame:
-    fees = patterns.where((F.col("type") == "fee") & (F.col("status") == "Completed"))
-    return fees.groupBy("channel").agg(_count().alias("fee_count"), _exact_sum("amount_usd").alias("fee_usd"))
+def fee_revenue_by_channel(summary: DataFrame) -> DataFrame:
+    fees = summary.where((F.col("type") == "fee") & (F.col("status") == "Completed"))
+    return fees.groupBy("channel").agg(_total().alias("fee_count"), _exact_sum("amount_usd").alias("fee_usd"))
 
 
 def mobile_adoption(engagement: DataFrame) -> DataFrame:
@@ -131,9 +140,9 @@ def mobile_adoption(engagement: DataFrame) -> DataFrame:
     return per.withColumn("adoption_rate", F.try_divide(F.col("mobile_users").cast("double"), F.col("customers")))
 
 
-def transaction_failure_rate(patterns: DataFrame) -> DataFrame:
-    per = patterns.groupBy("channel").agg(
-        _count().alias("total"), F.count_if(F.col("is_failed")).cast("long").alias("failed"))
+def transaction_failure_rate(summary: DataFrame) -> DataFrame:
+    failed = F.coalesce(F.sum(F.when(F.col("is_failed"), F.col("transaction_count"))), F.lit(0)).cast("long")
+    per = summary.groupBy("channel").agg(_total().alias("total"), failed.alias("failed"))
     return per.withColumn("failure_rate", F.try_divide(F.col("failed").cast("double"), F.col("total")))
 
 

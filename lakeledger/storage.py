@@ -76,6 +76,8 @@ class Warehouse:
         """Store the table as a new build, register it as the view ``<layer>_<name>`` and return a scan of it."""
         path = self.new_build(layer, name, stamp)
         df.write.partitionBy(*(partition_by or [])).parquet(path)
+        if partition_by and not sub_folders(self.spark, path, f"{partition_by[0]}="):
+            df.limit(0).write.mode("append").parquet(path)  # a table without rows has no partitions to tell its columns
         return self._scan(layer, name, path)
 
     def find(self, layer: str, name: str, stamp: str) -> DataFrame | None:
