@@ -152,13 +152,13 @@ def repeated_spans(documents: DataFrame, unit: Unit,
     """
     pieces = _pieces(documents, unit)
     distinct = store(pieces.groupBy("anchor", "piece_id").agg(
-        F.first("piece").alias("piece"), F.first("symbols").alias("symbols"), F.count(F.lit(1)).alias("copies")))
-    many = store(distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")))
+        F.first("piece").alias("piece"), F.first("symbols").alias("symbols"), F.count(F.lit(1)).alias("copies")).withColumn(
+        "bytes", F.octet_length("piece")))
+    many = store(distinct.groupBy("anchor").agg(F.count(F.lit(1)).alias("n"), F.sum("bytes").alias("bytes")))
     whole = distinct.where("copies > 1").select(
         "anchor", "piece_id", F.col("piece_id").alias("repeat"), F.lit(0).cast("long").alias("first_symbol"), "symbols")
-    usual = store(distinct.join(many.where(F.col("n").between(2, MOST_PIECES)), "anchor"))
-    size = usual.agg(F.sum(F.octet_length("piece"))).first()[0] or 0
-    blocks = size // BLOCK_BYTES + 1
+    usual = many.where(F.col("n").between(2, MOST_PIECES))
+    blocks = (usual.agg(F.sum("bytes")).first()[0] or 0) // BLOCK_BYTES + 1
 
     def block(frame: pd.DataFrame) -> pd.DataFrame:
         # A piece with copies repeats as a whole; here it only serves the others.
@@ -170,8 +170,11 @@ def repeated_spans(documents: DataFrame, unit: Unit,
                              "symbols": [f[3] for f in found]})
 
     schema = "anchor long, piece_id long, repeat long, first_symbol long, symbols long"
-    compared = usual.withColumn("block", F.pmod("anchor", F.lit(blocks))).groupBy("block").applyInPandas(block, schema)
-    counted = _by_counting(distinct.join(many.where(F.col("n") > MOST_PIECES), "anchor"), unit)
+    chosen = distinct.drop("bytes").join(usual.select("anchor"), "anchor")
+    compared = chosen.withColumn("block", F.pmod("anchor", F.lit(blocks))).groupBy("block").applyInPandas(block, schema)
+    often = many.where(F.col("n") > MOST_PIECES).select("anchor")
+    # The join brings all pieces of an anchor into one task; they are dealt out again before Python reads them.
+    counted = _by_counting(distinct.drop("bytes").join(often, "anchor").repartition("piece_id"), unit)
     spans = store(whole.unionAll(compared).unionAll(counted))
     return pieces.select("doc_id", "version", "start", "anchor", "piece_id").join(spans.hint("merge"), ["anchor", "piece_id"]).select(
         "doc_id", "version", "repeat", (F.col("start") + F.col("first_symbol")).alias("first_symbol"), "symbols")
