@@ -132,10 +132,16 @@ def _by_counting(pieces: DataFrame, unit: Unit) -> DataFrame:
     """Repeated spans of pieces whose anchors have very many of them, by counting the hashes of their runs."""
     def runs(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            for row in frame.itertuples(index=False):
-                hashes = window_hashes(unit.cut([row.piece]).hashes, unit.length)
-                yield pd.DataFrame({"anchor": row.anchor, "piece_id": row.piece_id, "run": hashes.view(np.int64),
-                                    "first_symbol": np.arange(len(hashes)), "copies": row.copies})
+            pieces = frame["piece"].tolist()
+            for part in chunks(pieces):
+                cut, own = unit.cut(pieces[part]), frame.iloc[part]
+                hashes = window_hashes(cut.hashes, unit.length)
+                places = np.arange(len(hashes))
+                places = places[places + unit.length <= np.repeat(cut.first[1:], np.diff(cut.first))[:len(hashes)]]
+                row = np.searchsorted(cut.first, places, "right") - 1
+                yield pd.DataFrame({"anchor": own["anchor"].to_numpy()[row], "piece_id": own["piece_id"].to_numpy()[row],
+                                    "run": hashes[places].view(np.int64), "first_symbol": places - cut.first[row],
+                                    "copies": own["copies"].to_numpy()[row]})
 
     each = pieces.mapInPandas(runs, "anchor long, piece_id long, run long, first_symbol long, copies long")
     often = store(each.groupBy("run").agg(F.sum("copies").alias("n")).where("n > 1").select("run"))
@@ -174,7 +180,8 @@ def repeated_spans(documents: DataFrame, unit: Unit,
     compared = chosen.withColumn("block", F.pmod("anchor", F.lit(blocks))).groupBy("block").applyInPandas(block, schema)
     often = many.where(F.col("n") > MOST_PIECES).select("anchor")
     # The join brings all pieces of an anchor into one task; they are dealt out again before Python reads them.
-    counted = _by_counting(distinct.drop("bytes").join(often, "anchor").repartition("piece_id"), unit)
+    tasks = int(distinct.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    counted = _by_counting(distinct.drop("bytes").join(often, "anchor").repartition(tasks, "piece_id"), unit)
     spans = store(whole.unionAll(compared).unionAll(counted))
     return pieces.select("doc_id", "version", "start", "anchor", "piece_id").join(spans.hint("merge"), ["anchor", "piece_id"]).select(
         "doc_id", "version", "repeat", (F.col("start") + F.col("first_symbol")).alias("first_symbol"), "symbols")
