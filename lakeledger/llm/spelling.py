@@ -27,7 +27,7 @@ LOWER = {c: c + 32 for c in range(65, 91)}
 #: Parts of the alphabet: more make signatures longer, and so fewer words share one, but also more numerous.
 PARTS = 8
 #: Different words that a task counts before it passes them on, and characters of a text whose words it lists at once.
-_COUNTED, _LISTED = 1 << 19, 1 << 22
+_COUNTED, _LISTED = 1 << 17, 1 << 22
 _OTHER = re.compile("[^A-Za-zÀ-ÿ]")
 
 
