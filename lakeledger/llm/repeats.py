@@ -30,7 +30,8 @@ from lakeledger.storage import store
 #: Pieces of one anchor that a block compares at most; beyond that their runs are counted by hash.
 MOST_PIECES = 2000
 BLOCK_BYTES = 1 << 20
-#: Bits of the position in a key that also holds the hash; a chunk may have 2**28 symbols.
+#: Symbols searched for anchors at once, and bits of a position among them in a key that also holds the hash.
+_STEP = 1 << 22
 _PLACE_BITS = 28
 
 
@@ -56,23 +57,28 @@ def cut_words(texts: list[bytes]) -> Words:
 
 
 def _anchors(symbols: np.ndarray, first: np.ndarray, unit: Unit) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(first run, number of runs, hash) of every anchor, for all runs that lie within one text."""
-    starts = len(symbols) - unit.length + 1
-    if starts <= 0:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64)
-    hashes = window_hashes(symbols, unit.key)
-    place = np.uint64((1 << _PLACE_BITS) - 1)
-    lowest = (hashes & ~place) | np.arange(len(hashes), dtype=np.uint64)
-    width, span = unit.length - unit.key + 1, 1
-    while 2 * span <= width:
-        lowest = np.minimum(lowest[:-span], lowest[span:])
-        span *= 2
-    lowest = np.minimum(lowest[:starts], lowest[width - span:width - span + starts])
-    ends = np.repeat(first[1:], np.diff(first))[:starts]
-    runs = np.flatnonzero(np.arange(starts) + unit.length <= ends)
-    chosen = (lowest[runs] & place).astype(np.int64)
-    new = np.flatnonzero(np.diff(chosen, prepend=-1))
-    return runs[new], np.diff(np.append(new, len(runs))), hashes[chosen[new]]
+    """(first run, number of runs, hash) of every anchor, for all runs that lie within one text.
+
+    Long texts are searched in steps, so memory stays small; an anchor whose runs lie in two steps is listed twice.
+    """
+    found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.uint64))]
+    place, width = np.uint64((1 << _PLACE_BITS) - 1), unit.length - unit.key + 1
+    for begin in range(0, len(symbols) - unit.length + 1, _STEP):
+        part = symbols[begin:begin + _STEP + unit.length - 1]
+        starts = len(part) - unit.length + 1
+        hashes = window_hashes(part, unit.key)
+        lowest, span = (hashes & ~place) | np.arange(len(hashes), dtype=np.uint64), 1
+        while 2 * span <= width:
+            lowest = np.minimum(lowest[:-span], lowest[span:])
+            span *= 2
+        lowest = np.minimum(lowest[:starts], lowest[width - span:width - span + starts])
+        at = np.arange(begin, begin + starts)
+        runs = np.flatnonzero(at + unit.length <= first[np.searchsorted(first, at, "right")])
+        chosen = (lowest[runs] & place).astype(np.int64)
+        new = np.flatnonzero(np.diff(chosen, prepend=-1))
+        found.append((runs[new] + begin, np.diff(np.append(new, len(runs))), hashes[chosen[new]]))
+    places, runs, hashes = (np.concatenate(parts) for parts in zip(*found, strict=True))
+    return places, runs, hashes
 
 
 def _same_text(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
@@ -107,14 +113,12 @@ def _pieces(documents: DataFrame, unit: Unit) -> DataFrame:
             texts = [encode(t) for t in frame["text"]]
             for part in chunks(texts, 1 << 19):
                 cut, own = unit.cut(texts[part]), frame.iloc[part]
-                counts = [len(p) for p in own["hits"]]
-                hits = [h for hits in own["hits"] for h in hits]
-                row = np.repeat(np.arange(len(own)), counts)
-                begin = np.array([h["place"] for h in hits], np.int64) + cut.first[row]
-                end = begin + np.array([h["runs"] for h in hits], np.int64) + unit.length - 1
+                row = np.repeat(np.arange(len(own)), own["place"].map(len))
+                begin = np.concatenate(own["place"].tolist()) + cut.first[row]
+                end = begin + np.concatenate(own["runs"].tolist()) + unit.length - 1
                 yield pd.DataFrame({
                     "doc_id": own["doc_id"].to_numpy()[row], "version": own["version"].to_numpy()[row],
-                    "start": begin - cut.first[row], "symbols": end - begin, "anchor": [h["anchor"] for h in hits],
+                    "start": begin - cut.first[row], "symbols": end - begin, "anchor": np.concatenate(own["anchor"].tolist()),
                     "piece": [cut.data[a:b] for a, b in zip(cut.starts[begin], cut.ends[end - 1], strict=True)]})
 
     found = store(documents.mapInPandas(find, f"doc_id {kind}, version long, place array<long>, runs array<long>, anchor array<long>")
@@ -122,7 +126,9 @@ def _pieces(documents: DataFrame, unit: Unit) -> DataFrame:
     each = found.select("doc_id", "version", F.explode(F.arrays_zip("place", "runs", "anchor")).alias("hit")).select(
         "doc_id", "version", "hit", F.col("hit.anchor").alias("anchor"))
     repeated = store(each.groupBy("anchor").count().where("count > 1").select("anchor"))
-    hits = each.join(repeated.hint("merge"), "anchor").groupBy("doc_id", "version").agg(F.collect_set("hit").alias("hits"))
+    # Python gets three arrays of numbers for each text: as structs, the hits of a batch would fill its memory.
+    hits = each.join(repeated.hint("merge"), "anchor").groupBy("doc_id", "version").agg(F.collect_set("hit").alias("hits")).select(
+        "doc_id", "version", "hits.place", "hits.runs", "hits.anchor")
     pieces = _same_text(documents, hits, "inner").mapInPandas(
         surround, f"doc_id {kind}, version long, start long, symbols long, anchor long, piece binary")
     return store(pieces.withColumn("piece_id", F.xxhash64("piece")))
@@ -194,17 +200,17 @@ def without_repeats(documents: DataFrame, spans: DataFrame, finish: Callable[[It
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            yield finish((doc_id, encode(text), *_merged(spans)) for doc_id, text, spans in zip(
-                frame["doc_id"], frame["text"], frame["spans"], strict=True))
+            yield finish((doc_id, encode(text), *_merged(begins, ends)) for doc_id, text, begins, ends in zip(
+                frame["doc_id"], frame["text"], frame["begin"], frame["end"], strict=True))
 
-    return _same_text(documents, merged, "left").select("doc_id", "text", "spans").mapInPandas(run, schema)
+    return _same_text(documents, merged, "left").select("doc_id", "text", "spans.begin", "spans.end").mapInPandas(run, schema)
 
 
-def _merged(spans: list[dict] | None) -> tuple[np.ndarray, np.ndarray]:
+def _merged(begins: np.ndarray | None, ends: np.ndarray | None) -> tuple[np.ndarray, np.ndarray]:
     """Spans joined where they touch or overlap."""
-    if spans is None or not len(spans):
+    if begins is None or not len(begins):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    both = np.array(sorted((s["begin"], s["end"]) for s in spans))
-    reach = np.maximum.accumulate(both[:, 1])
-    new = np.concatenate([[True], both[1:, 0] > reach[:-1]])
-    return both[new, 0], reach[np.concatenate([np.flatnonzero(new)[1:] - 1, [len(both) - 1]])]
+    order = np.argsort(begins)
+    begins, reach = begins[order], np.maximum.accumulate(ends[order])
+    new = np.concatenate([[True], begins[1:] > reach[:-1]])
+    return begins[new], reach[np.concatenate([np.flatnonzero(new)[1:] - 1, [len(begins) - 1]])]

@@ -10,7 +10,7 @@ import pytest
 import xxhash
 
 from corpus_pipeline import drop_benchmark_leaks, drop_near_copies, drop_toxic, mix, run
-from lakeledger.llm import repeats
+from lakeledger.llm import personal_data, repeats
 from lakeledger.llm.decontamination import contaminated_passages
 from lakeledger.llm.language_model import END, PAD, STEP, score_texts, windows_of
 from lakeledger.llm.mixing import mix_sources, source_targets
@@ -48,19 +48,20 @@ def without(rows, length, cut, join):
             if seen[tuple(s[a:a + length])] > 1:
                 gone[a:a + length] = b"\1" * length
         kept = join([x for x, g in zip(s, gone, strict=True) if not g])
-        out.append((i, len(s), sum(gone), hashlib.sha256(kept).hexdigest()))
+        spans = sum(g and not before for before, g in zip(b"\0" + gone, gone, strict=False))
+        out.append((i, len(s), sum(gone), spans, hashlib.sha256(kept).hexdigest()))
     return sorted(out)
 
 
-@pytest.mark.parametrize("most_pieces", [2000, 2])
-def test_repeats_are_removed(spark, monkeypatch, most_pieces):
-    monkeypatch.setattr(repeats, "MOST_PIECES", most_pieces)
+@pytest.mark.parametrize("name, value", [("MOST_PIECES", 2000), ("MOST_PIECES", 2), ("_STEP", 70)])
+def test_repeats_are_removed(spark, monkeypatch, name, value):
+    monkeypatch.setattr(repeats, name, value)
     shared = [prose(30) for _ in range(4)]
     rows = ODD + [(i, prose(5) + RANDOM.choice(shared)[RANDOM.randint(0, 30):] + prose(3) + RANDOM.choice(shared)) for i in range(60)]
-    found = remove_repeated_strings(table(spark, rows), 40).select("doc_id", "n_bytes", "n_removed", "kept_sha256")
+    found = remove_repeated_strings(table(spark, rows), 40).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
     assert sorted(map(tuple, found.collect())) == without(rows, 40, bytes, bytes)
     found = remove_repeated_sequences(table(spark, rows), 8)
-    assert sorted(map(tuple, found.collect())) == without(rows, 8, bytes.split, b" ".join)
+    assert sorted(map(tuple, found.collect())) == [(*row[:3], row[4]) for row in without(rows, 8, bytes.split, b" ".join)]
 
 
 def fingerprint(text):
@@ -175,6 +176,15 @@ def test_personal_data(spark):
     assert masked[1] == "é <email> <ip> 300.1.1.1 card <card> <phone> or call <phone> now, 7 of 12" and masked[900] is None
 
 
+def test_labels_do_not_depend_on_batches(monkeypatch):
+    # Made-up numbers, one run of them very long.
+    texts = ["or call 555-201-3344 now, 7 of 12", "555 555 0123 " * 3000, "", "id 8839201 or (555) 555-0142"]
+    model = personal_data.fit_chain()
+    together = personal_data.chain_spans(texts, model)
+    monkeypatch.setattr(personal_data, "BATCH_WORDS", 1)
+    assert together == personal_data.chain_spans(texts, model) and together[0] and together[3]
+
+
 def test_severity_on_held_out_texts(spark):
     rows = [(i, prose(40) + (" vile grim" * (i % 3 + 1) if i % 4 == 0 else "")) for i in range(600)]
     labels = spark.createDataFrame([(i, i % 4 == 0) for i in range(400)] + [(5000, None)], "doc_id long, toxic boolean")
