@@ -44,6 +44,8 @@ EXAMPLES = (
     "follow @home and @news for more", "price @ 5 each", "code x86-64 and utf-8 differ", "05/06/2023 was a day", "a1b2c3d4e5 is a key",
     "license 3.0 of 2004 applies", "sum 12345678 87654321 by hand", "build 2023.10.04 failed 2 tests", "0.25 of 1000 is 250",
 )
+#: Words that are labelled side by side; a longer run of words makes a batch of its own.
+BATCH_WORDS = 1 << 16
 _LABELS = ("other", *(f"{p}-{k}" for k in ("email", "phone") for p in ("begin", "in")))
 
 
@@ -163,12 +165,14 @@ def fit_chain(examples: tuple[str, ...] = EXAMPLES, steps: int = 200) -> ChainMo
 
 
 def _viterbi(chains: list[np.ndarray], transition: np.ndarray) -> list[np.ndarray]:
-    """Best labels of many chains of scores at once; chains of like length share a batch."""
+    """Best labels of many chains of scores at once; chains of like length share a batch, of bounded size in all."""
     result: list[np.ndarray] = [np.zeros(0, np.int64)] * len(chains)
     order = sorted(range(len(chains)), key=lambda i: -len(chains[i]))
-    for begin in range(0, len(order), 1024):
-        batch = order[begin:begin + 1024]
-        longest = len(chains[batch[0]])
+    begin = 0
+    while begin < len(order):
+        longest = len(chains[order[begin]])
+        batch = order[begin:begin + max(1, min(1024, BATCH_WORDS // longest))]
+        begin += len(batch)
         scores = np.zeros((len(batch), longest, transition.shape[0]))
         for row, i in enumerate(batch):
             scores[row, :len(chains[i])] = chains[i]
