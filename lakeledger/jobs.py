@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from lakeledger.plans import analytics as AN
 from lakeledger.plans import checks as C
 from lakeledger.plans import models as M
+from lakeledger.plans import monitoring as MON
 from lakeledger.plans import profiling as P
 from lakeledger.plans import records as REC
 from lakeledger.plans import reports as R
@@ -272,6 +273,11 @@ def loan_cash_flow_forecast(spark: SparkSession, source_dir: str, months: int =
     return SV.loan_cash_flow_forecast(lh.silver()["fct_loans"], lh.source.usd_rates(), months)
 
 
+def unusual_transactions(spark: SparkSession, source_dir: str, min_history: int = 5, factor: float = 10) -> DataFrame:
+    """Transactions far above what the same customer usually moved in the year before, for review."""
+    return MON.unusual_transactions(_silver(spark, source_dir)["fct_transactions"], min_history, factor)
+
+
 def delivery_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
     """What became of everything that each delivered file brought."""
     lh = lakehouse(spark, source_dir)
