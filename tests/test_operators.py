@@ -19,6 +19,13 @@ def test_arrival_ids_with_small_slices(spark, data_dir):
     assert [r["data"] for r in got] == [w[1] for w in want]
 
 
+def test_arrival_ids_sort_the_records_once(spark, data_dir):
+    landed = spark.read.parquet(f"{data_dir}/sf0.001/landed_records.parquet")
+    plan = arrival_ids(landed)._jdf.queryExecution().executedPlan().toString()
+    # Numbered before they meet their base offset, so the join needs no sort and no memory of its own for whole records.
+    assert "Join" in plan.split("Window [row_number()")[0]
+
+
 def test_rank_in_groups_matches_sorting(spark):
     rng = random.Random(5)
     rows = [(rng.choice(["hot", "hot", "hot", "a", "b", None]), i * 3 + rng.randint(0, 2)) for i in range(400)]
@@ -75,9 +82,7 @@ def test_lookup_csv(spark, tmp_path):
 
 
 def test_global_row_number(spark):
-    from pyspark.sql import functions as F
-
-    from lakeledger.operators.ranking import global_row_number
+        from lakeledger.operators.ranking import global_row_number
     rng = random.Random(3)
     rows = [(f"c{i:03d}" if i % 17 else None, rng.choice([None, 1.0, 2.0, 2.0, 3.5, rng.random()])) for i in range(300)]
     df = spark.createDataFrame(rows, "c string, v double")
