@@ -20,14 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeledger import __version__
-from lakeledger.operators.dedup import keep_latest
 from lakeledger.operators.lookup import lookup_maps
 from lakeledger.plans import gold as G
 from lakeledger.plans import silver as S
 from lakeledger.plans.bronze import bronze_records
 from lakeledger.plans.changes import table_changes
-from lakeledger.plans.staging import child_candidates, customer_candidates, parse_bronze
-from lakeledger.schemas import CHILD_ARRAYS, STAGING_COLUMNS, STAGING_KEYS, TABLE_KEYS
+from lakeledger.plans.staging import parse_bronze, stage_all
+from lakeledger.schemas import STAGING_KEYS, TABLE_KEYS
 from lakeledger.sources.landing import ParquetSource
 from lakeledger.storage import Warehouse, store, sub_folders
 
@@ -155,11 +154,9 @@ class RefreshedLayers:
         write("bronze/bronze", loaded.withColumn("id", F.col("id") + F.lit(before.records)), {number}, F.lit(number))
         parsed = store(parse_bronze(self.read("bronze/bronze", {number}, new)))
 
-        touched, fresh = {}, {}
+        touched, fresh, staged_anew = {}, {}, stage_all(parsed)
         for name, key in STAGING_KEYS.items():
-            candidates = (child_candidates(parsed, name) if name in CHILD_ARRAYS
-                          else customer_candidates(parsed).drop("is_object").withColumn("pos", F.lit(0)))
-            fresh[name] = store(keep_latest(candidates, [key], ["id", "pos"]).select(*STAGING_COLUMNS[name]))
+            fresh[name] = store(staged_anew[name])
             keys = fresh[name].select(F.col(key).alias("new_key"))
             touched[name] = everything if not old else self._buckets_of(fresh[name].select("customer_id").unionAll(
                 self.read(f"staging/{name}", None, old).select("customer_id", key).join(

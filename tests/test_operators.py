@@ -4,9 +4,11 @@ import random
 
 import pyarrow.parquet as pq
 
+from pyspark.sql import functions as F
+
 import bruteforce
 from lakeledger.operators.components import connected_components
-from lakeledger.operators.dedup import keep_latest
+from lakeledger.operators.dedup import keep_latest, keep_latest_placed
 from lakeledger.operators.ranking import rank_in_groups
 from lakeledger.operators.sequence import arrival_ids
 
@@ -44,6 +46,13 @@ def test_keep_latest(spark):
     assert got == {"k1": "c", None: "n2", "k2": "z"}
 
 
+def test_keep_latest_placed_sorts_no_rows_to_aggregate_them(spark):
+    rows = [("k1", 1, "a"), ("k1", 3, "b"), ("k1", 2, "c"), (None, 4, "n1"), (None, 6, "n2"), ("k2", 5, "z")]
+    kept = keep_latest_placed(spark.createDataFrame(rows, "k string, id long, v string"), "k", F.col("id"))
+    assert {tuple(r) for r in kept.collect()} == {("k1", 3, "b"), (None, 6, "n2"), ("k2", 5, "z")}
+    assert "SortAggregate" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def test_connected_components(spark):
     rng = random.Random(11)
     edges = [(f"c{rng.randint(0, 60):02d}", f"x{rng.randint(0, 40)}") for _ in range(70)]
@@ -82,7 +91,9 @@ def test_lookup_csv(spark, tmp_path):
 
 
 def test_global_row_number(spark):
-        from lakeledger.operators.ranking import global_row_number
+    from pyspark.sql import functions as F
+
+    from lakeledger.operators.ranking import global_row_number
     rng = random.Random(3)
     rows = [(f"c{i:03d}" if i % 17 else None, rng.choice([None, 1.0, 2.0, 2.0, 3.5, rng.random()])) for i in range(300)]
     df = spark.createDataFrame(rows, "c string, v double")
