@@ -31,6 +31,10 @@ def test_bare_scalars_are_quoted_as_written(spark):
     assert got == [c[1] for c in CASES]
 
 
+def test_text_is_rewritten_in_one_pass():
+    assert str(quote_bare_scalars(F.col("t"))).count("regexp_replace") == 1
+
+
 def test_invalid_text_stays_invalid(spark):
     def reject(token):
         raise ValueError(token)
