@@ -107,9 +107,10 @@ def loan_delinquency_transitions(landed: DataFrame) -> DataFrame:
     # The record's place and the digest of its text stand for the record: equal for copies, and small to shuffle.
     place = F.struct("arrived_at", "file_name", "record_pos", F.sha2("data", 256).alias("digest"))
     loans = child_candidates(parse_bronze(landed.select(place.alias("id"), "data")), "stg_loans")
-    versions = loans.groupBy("id", "loan_id").agg(F.max_by(F.struct("days_past_due"), "pos").alias("last")).select(
+    # Stored, as numbering reads them several times and would parse the records each time.
+    versions = store(loans.groupBy("id", "loan_id").agg(F.max_by(F.struct("days_past_due"), "pos").alias("last")).select(
         "id.arrived_at", "id.file_name", "id.record_pos", "loan_id",
-        dpd_bucket(parse_number(F.col("last.days_past_due"), "integer")).alias("bucket"))
+        dpd_bucket(parse_number(F.col("last.days_past_due"), "integer")).alias("bucket")))
     numbered = store(rank_in_groups(arrival_ids(versions), "loan_id", "id", "version").select("loan_id", "version", "bucket"))
     later = numbered.select("loan_id", (F.col("version") - 1).alias("version"), F.col("bucket").alias("to_bucket"))
     moves = numbered.withColumnRenamed("bucket", "from_bucket").join(later, ["loan_id", "version"])
