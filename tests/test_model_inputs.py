@@ -9,7 +9,7 @@ class Seen(Exception):
     """Carries the features that a model was to be trained on."""
 
 
-@pytest.mark.parametrize("job, fit", [("customer_behavior_clusters", "fit_clusters")])
+@pytest.mark.parametrize("job, fit", [("customer_behavior_clusters", "fit_clusters"), ("loan_delinquency_model", "fit_loan_model")])
 def test_training_does_not_join_the_marts_again(spark, data_dir, monkeypatch, job, fit):
     def stop(features):
         raise Seen(features)
