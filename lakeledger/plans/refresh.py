@@ -33,6 +33,10 @@ from lakeledger.storage import Warehouse, store, sub_folders
 
 #: Landed records for each bucket, some gigabytes of JSON.
 RECORDS_PER_BUCKET = 1_000_000
+#: Tables whose rows are written by the tasks that read them, without a shuffle: those made row by row from another
+#: table's buckets, so that each task holds few of them, and bronze, which has one bucket for each refresh.
+STAYING = {"bronze/bronze", "silver/dim_customer", "silver/dim_credit_info", "silver/dim_digital_engagement",
+           "silver/fct_account", "silver/fct_transactions", "gold/fct_customer_profile"}
 
 
 class Table(NamedTuple):
@@ -137,8 +141,10 @@ class RefreshedLayers:
             """Store the changed buckets of a table; the others stay where they are."""
             path = self.warehouse.new_build(*name.split("/"))
             dealt = rows.withColumn("bucket", self._bucket() if bucket is None else bucket)
-            # One task for each bucket, unless it is large: then Spark splits it.
-            dealt.hint("rebalance", "bucket").write.partitionBy("bucket").parquet(path)
+            if name not in STAYING:
+                # One task for each bucket, unless it is large: then Spark splits it.
+                dealt = dealt.hint("rebalance", "bucket")
+            dealt.write.partitionBy("bucket").parquet(path)
             kept = {b: folder for b, folder in tables[name].folders.items() if b not in changed} if name in tables else {}
             written = {int(folder.split("=")[1]): f"{path}/{folder}" for folder in sub_folders(self.spark, path, "bucket=")}
             tables[name], rewritten[name] = Table(rows.schema, kept | written), changed
@@ -154,9 +160,11 @@ class RefreshedLayers:
         write("bronze/bronze", loaded.withColumn("id", F.col("id") + F.lit(before.records)), {number}, F.lit(number))
         parsed = store(parse_bronze(self.read("bronze/bronze", {number}, new)))
 
-        touched, fresh, staged_anew = {}, {}, stage_all(parsed)
+        touched, fresh = {}, stage_all(parsed)
+        if old:  # read several times below; a full build only writes them
+            with ThreadPoolExecutor(len(fresh)) as pool:
+                fresh = dict(zip(fresh, pool.map(store, fresh.values()), strict=True))
         for name, key in STAGING_KEYS.items():
-            fresh[name] = store(staged_anew[name])
             keys = fresh[name].select(F.col(key).alias("new_key"))
             touched[name] = everything if not old else self._buckets_of(fresh[name].select("customer_id").unionAll(
                 self.read(f"staging/{name}", None, old).select("customer_id", key).join(

@@ -59,6 +59,22 @@ def test_table_changes_match_null_keys(spark):
     assert tuple(table_changes(before, after, ["k"]).first()) == (4, 4, 1, 1, 1)
 
 
+def _joined_columns(df):
+    """Names of the columns that the topmost join of a plan gets from its two sides."""
+    plan = df._jdf.queryExecution().optimizedPlan()
+    while "Join" not in plan.nodeName():
+        plan = plan.children().head()
+    return {side.output().apply(i).name() for side in (plan.left(), plan.right()) for i in range(side.output().size())}
+
+
+def test_table_changes_shuffle_keys_and_a_hash(spark):
+    before = spark.createDataFrame([(1, None, "a", 1), (2, "a", "b", 1), (3, None, None, 1)], "k int, v string, w string, n int")
+    after = spark.createDataFrame([(1, "a", None, 1), (2, "a", "b", 1), (3, None, None, 2)], "k int, v string, w string, n long")
+    counts = table_changes(before, after, ["k"])
+    assert tuple(counts.first()) == (3, 3, 0, 0, 2)  # 1: a value moved to another column; 2: only a type differs
+    assert _joined_columns(counts) == {"k", "n", "digest", "in_new", "old_k", "old_n", "old_digest", "in_old"}
+
+
 def test_loan_transitions_follow_arrival(spark):
     def loans(*days):
         return customer("C1", loans=[{"loan_id": "L1", "days_past_due": d} for d in days])
